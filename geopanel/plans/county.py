@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.operators import clean, crosswalk, panel
-from geopanel.plans.outputs import write_output
+from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, panel,
+                                quality, series)
+from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
+from geopanel.session import checkpoint_dir
 from geopanel.sources.csv import export_panel_csv as _export_panel_csv
 from geopanel.sources.tables import Inputs
 
@@ -161,14 +163,256 @@ def crosswalk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline counts of a crosswalk run, in one row."""
     s = Stages(spark, folder)
     facts, xw, pnl = s.facts, s.crosswalk, s.panel
-    observed = facts.agg(F.count_distinct("fips").alias("observed_codes"))
-    stable = xw.agg(F.count_distinct("new_fips").alias("stable_units"),
-                    F.count("*").alias("crosswalk_rows"))
-    rules = s.inputs.unit_rules.distinct().agg(F.count("*").alias("rules"))
-    backfilled = (xw.join(facts.select("fips", "year"), ["fips", "year"], "left_anti")
-                  .agg(F.count("*").alias("backfilled_rows")))
-    rows = pnl.agg(F.count("*").alias("panel_rows"))
-    one = observed.crossJoin(stable).crossJoin(rules).crossJoin(backfilled).crossJoin(rows)
-    return one.select(*[F.col(c).cast("long") for c in (
-        "observed_codes", "stable_units", "rules", "crosswalk_rows",
-        "backfilled_rows", "panel_rows")])
+    counts = {
+        "observed_codes": facts.agg(F.count_distinct("fips")),
+        "stable_units": xw.agg(F.count_distinct("new_fips")),
+        "rules": s.inputs.unit_rules.distinct().agg(F.count("*")),
+        "crosswalk_rows": xw.agg(F.count("*")),
+        "backfilled_rows": xw.join(facts.select("fips", "year"), ["fips", "year"], "left_anti")
+        .agg(F.count("*")),
+        "panel_rows": pnl.agg(F.count("*")),
+    }
+    return spark.range(1).select(*[df.scalar().cast("long").alias(name)
+                                   for name, df in counts.items()])
+
+
+# Coverage of codes over the years -------------------------------------------
+
+def presence_grid_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per code with a 0/1 flag per year and the years observed.
+
+    Writes the grid ordered by fips as ``presence_grid``.
+    """
+    s = Stages(spark, folder, keep=False)
+    grid = coverage.presence_grid(s.facts)
+    return write_sorted_output(spark, grid, "presence_grid", "fips")
+
+
+def periods_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct years with clean data, per code."""
+    return coverage.periods_observed(Stages(spark, folder, keep=False).facts)
+
+
+def presence_outer_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of the last old-layout year and the first new one, by side."""
+    facts = Stages(spark, folder).facts
+    return coverage.presence_outer_join(facts, str(preset.LAYOUT_CUTOVER_YEAR - 1),
+                                        str(preset.LAYOUT_CUTOVER_YEAR))
+
+
+def balance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes in the clean data, those observed every year, and the rest."""
+    return coverage.balance_summary(Stages(spark, folder).facts)
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run of missing years per code: leading, interior or trailing."""
+    return coverage.coverage_gaps(Stages(spark, folder, keep=False).facts)
+
+
+# Change notices and rules ---------------------------------------------------
+
+def change_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of codes named together on a line of the change log."""
+    return lineage.change_edges(Inputs(spark, folder).change_notices)
+
+
+def reconcile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes labelled by whether their gaps are explained by a change notice."""
+    s = Stages(spark, folder, keep=False)
+    gaps = coverage.coverage_gaps(s.facts)
+    return lineage.reconcile_changes(gaps, lineage.change_edges(s.inputs.change_notices))
+
+
+def derive_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """One stable code per group of codes linked by notices or rules."""
+    t = Inputs(spark, folder)
+    edges = lineage.change_edges(t.change_notices).select("a", "b").unionByName(
+        t.unit_rules.select(F.col("fips").alias("a"), F.col("new_fips").alias("b")))
+    preferred = t.county_shapes.select(F.concat("state", "county").alias("fips"))
+    return lineage.derive_rules(edges, preferred)
+
+
+def rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each remap rule with the names of both codes and the reason."""
+    t = Inputs(spark, folder)
+    return lineage.rule_report(t.unit_rules, t.qcew_annual)
+
+
+# A second series: population ------------------------------------------------
+
+def population_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Population and weighted mean age per (year, stable code)."""
+    s = Stages(spark, folder)
+    return series.population_panel(s.inputs.area_population, s.crosswalk)
+
+
+def collapse_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean age per (year, stable code), weighted by population."""
+    s = Stages(spark, folder)
+    mapped = series.map_series(s.inputs.area_population, s.crosswalk)
+    return series.collapse_weighted(mapped, ["year", "fips"], "mean_age", "population")
+
+
+def combine_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Employment and population side by side on stable codes."""
+    s = Stages(spark, folder)
+    pop = series.population_panel(s.inputs.area_population, s.crosswalk)
+    return series.combine_series(s.panel, pop)
+
+
+def employment_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs per 1,000 residents per (year, stable code)."""
+    s = Stages(spark, folder)
+    pop = series.population_panel(s.inputs.area_population, s.crosswalk)
+    return series.per_capita(s.panel, pop, 1000)
+
+
+def unmatched_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Population keys that the crosswalk cannot map and that would drop out."""
+    s = Stages(spark, folder)
+    return series.unmatched_keys(s.inputs.area_population, s.crosswalk)
+
+
+# Maps -----------------------------------------------------------------------
+
+def project_equal_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundaries projected to metres on the equal-area map."""
+    return maps.project_shapes(Inputs(spark, folder).county_shapes)
+
+
+def projected_unit_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected area of each boundary next to its published land area."""
+    return maps.projected_area(Inputs(spark, folder).county_shapes)
+
+
+def boundary_value_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Map-year values attached to boundaries; shapes without a value drop out."""
+    s = Stages(spark, folder)
+    return maps.boundary_value_join(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
+
+
+def naive_map_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Classed, projected map layer of the map year; merged codes are holes."""
+    s = Stages(spark, folder)
+    return maps.naive_map_layer(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
+
+
+def filled_map_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Classed, projected layer with member boundaries showing their unit's value."""
+    s = Stages(spark, folder)
+    return maps.filled_map_layer(s.inputs.county_shapes, s.panel, s.crosswalk, preset.MAP_YEAR)
+
+
+def map_hole_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundaries that are holes in the naive map and filled in the other."""
+    s = Stages(spark, folder)
+    shapes = s.inputs.county_shapes
+    naive = maps.naive_map_layer(shapes, s.panel, preset.MAP_YEAR)
+    filled = maps.filled_map_layer(shapes, s.panel, s.crosswalk, preset.MAP_YEAR)
+    return maps.map_hole_report(naive, filled)
+
+
+def quantile_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Legend limits of the naive map layer."""
+    s = Stages(spark, folder)
+    layer = maps.boundary_value_join(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
+    return maps.quantile_breaks(layer, "avg_size_estabs", preset.MAP_CLASSES)
+
+
+def quantile_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row of the naive map layer with its quantile class."""
+    s = Stages(spark, folder)
+    layer = maps.boundary_value_join(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
+    return maps.quantile_classify(layer, "avg_size_estabs", preset.MAP_CLASSES) \
+        .select("fips", "avg_size_estabs", "class")
+
+
+def map_layers_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The classed map layer for every year, each with its own limits."""
+    s = Stages(spark, folder)
+    return maps.map_layers_all_years(s.inputs.county_shapes, s.panel)
+
+
+def employment_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs per km2 of each stable unit in the map year, over its members' boundaries."""
+    s = Stages(spark, folder)
+    return maps.employment_density(s.panel, s.crosswalk, s.inputs.county_shapes, preset.MAP_YEAR)
+
+
+def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of boundaries that share an edge."""
+    return maps.boundary_adjacency(Inputs(spark, folder).county_shapes)
+
+
+# Raw-data checks and reports ------------------------------------------------
+
+def validate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing rows per format rule; failing rows go to ``raw_quarantine``.
+
+    The rows that pass are written unchanged as ``raw_checked``.
+    """
+    marked = quality.mark_rule_failures(Inputs(spark, folder).qcew_annual)
+    checkpoint_dir(spark)
+    marked = marked.checkpoint()
+    write_output(spark, marked.where(F.size("broken") > 0), "raw_quarantine")
+    write_output(spark, marked.where(F.size("broken") == 0).drop("broken"), "raw_checked")
+    return quality.rule_failure_counts(marked)
+
+
+def parse_measure_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures read as whole numbers; rows with other text go to ``measure_quarantine``."""
+    parsed, quarantined = quality.parse_measures(Inputs(spark, folder).qcew_annual)
+    write_output(spark, quarantined, "measure_quarantine")
+    return parsed
+
+
+def raw_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per data year: rows, exact repeats and record keys with several versions."""
+    return quality.duplicate_report(Inputs(spark, folder).qcew_annual)
+
+
+def late_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per data year and calendar year of arrival."""
+    return quality.arrival_report(Inputs(spark, folder).qcew_annual)
+
+
+def disclosure_suppression_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and withheld records per year and aggregation level."""
+    return quality.suppression_report(Inputs(spark, folder).qcew_annual)
+
+
+def approx_distinct_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct codes per year and aggregation level."""
+    return quality.approx_distinct_units(Inputs(spark, folder).qcew_annual)
+
+
+# Industry detail ------------------------------------------------------------
+
+def _industry_panel(s: Stages) -> DataFrame:
+    t = s.inputs
+    return industry.industry_panel(industry.industry_records(t.qcew_annual, t.row_patches),
+                                   s.crosswalk)
+
+
+def industry_detail_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums per year, stable code and industry; written as ``industry_panel``."""
+    return write_output(spark, _industry_panel(Stages(spark, folder)), "industry_panel")
+
+
+def location_quotients(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector location quotients per year and stable code."""
+    return industry.location_quotients(_industry_panel(Stages(spark, folder)))
+
+
+def approx_quantile_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quintile limits of industry average pay per year."""
+    ind = _industry_panel(Stages(spark, folder))
+    return quality.approx_quantile_limits(ind, "avg_annual_pay", ["year"], 5, 0.01)
+
+
+def impute_suppressed_employment(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry records with estimates for withheld employment and wages."""
+    t = Inputs(spark, folder)
+    return industry.impute_withheld(industry.industry_records(t.qcew_annual, t.row_patches))
+
