@@ -2,7 +2,8 @@
 
 Each ``NAME.sql`` file computes the result of the job ``NAME`` over views
 named after the input tables.  A file may include another as a subquery by
-writing ``{{other_name}}``.
+writing ``{{other_name}}``; files whose name starts with ``_`` are shared
+parts that belong to no single job.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 def names() -> list[str]:
     """Names of the jobs that have SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
-                  if p.name.endswith(".sql"))
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
 def load(name: str) -> str:
