@@ -73,3 +73,35 @@ def output_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, name: str) -> str:
     """Path of one named output table under :func:`output_dir`."""
     return f"{output_dir(spark)}/{name}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``geopanel`` importable in the Python workers of this session.
+
+    Operators that run Python on executors (archive and shapefile scans)
+    call this once per Spark context; it zips the installed package and
+    hands it to ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import geopanel
+
+    pkg_dir = os.path.dirname(os.path.abspath(geopanel.__file__))
+    root = os.path.dirname(pkg_dir)
+    fd, path = tempfile.mkstemp(prefix="geopanel-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc))
