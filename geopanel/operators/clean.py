@@ -98,19 +98,23 @@ def patch_keyed_rows(rows: DataFrame, patches: DataFrame,
     return kept.select(*[patched.alias(code) if c == code else F.col(c) for c in rows.columns])
 
 
-def clean_facts(raw: DataFrame, patches: DataFrame,
-                scope: Mapping[str, str] = preset.SCOPE,
-                states: Iterable[str] = preset.EXCLUDED_STATES,
-                suffixes: Iterable[str] = preset.PSEUDO_SUFFIXES,
-                measures: Mapping[str, str] = preset.FACT_MEASURES) -> DataFrame:
-    """The clean fact table: one row per remaining record, measures as text.
+def fact_records(raw: DataFrame,
+                 scope: Mapping[str, str] = preset.SCOPE,
+                 states: Iterable[str] = preset.EXCLUDED_STATES,
+                 suffixes: Iterable[str] = preset.PSEUDO_SUFFIXES,
+                 measures: Iterable[str] = tuple(preset.FACT_MEASURES)) -> DataFrame:
+    """Latest in-scope records: record key, ``loaded_at`` and the raw measures."""
+    scoped = exclude_codes(scope_filter(raw, scope), "area_fips", states, suffixes)
+    return latest_records(scoped, preset.RECORD_KEY, "loaded_at", list(measures))
+
 
-    Columns: fips, year, the renamed measures, state and county.  state and
-    county are taken from the code before any recode.
+def facts_from_records(records: DataFrame, patches: DataFrame,
+                       measures: Mapping[str, str] = preset.FACT_MEASURES) -> DataFrame:
+    """The clean fact table from latest records: patches applied, columns renamed.
+
+    state and county are taken from the code before any recode.
     """
-    scoped = exclude_codes(scope_filter(raw, scope), "area_fips", states, suffixes)
-    latest = latest_records(scoped, preset.RECORD_KEY, "loaded_at", list(measures))
-    with_parts = latest.select(
+    with_parts = records.select(
         "area_fips", "year",
         *[F.col(src).alias(dst) for src, dst in measures.items()],
         code_prefix("area_fips").alias("state"),
@@ -118,3 +122,16 @@ def clean_facts(raw: DataFrame, patches: DataFrame,
     patched = patch_keyed_rows(with_parts, patches, "area_fips", "year")
     return patched.select(F.col("area_fips").alias("fips"), "year",
                           *measures.values(), "state", "county")
+
+
+def clean_facts(raw: DataFrame, patches: DataFrame,
+                scope: Mapping[str, str] = preset.SCOPE,
+                states: Iterable[str] = preset.EXCLUDED_STATES,
+                suffixes: Iterable[str] = preset.PSEUDO_SUFFIXES,
+                measures: Mapping[str, str] = preset.FACT_MEASURES) -> DataFrame:
+    """The clean fact table: one row per remaining record, measures as text.
+
+    Columns: fips, year, the renamed measures, state and county.
+    """
+    records = fact_records(raw, scope, states, suffixes, tuple(measures))
+    return facts_from_records(records, patches, measures)

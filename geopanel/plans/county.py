@@ -17,8 +17,10 @@ from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, m
                                 quality, series)
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
-from geopanel.session import checkpoint_dir
+from geopanel.plans.store import PanelStore
+from geopanel.session import checkpoint_dir, output_path
 from geopanel.sources.csv import export_panel_csv as _export_panel_csv
+from geopanel.sources.csv import read_headed_csv
 from geopanel.sources.tables import Inputs
 
 
@@ -416,3 +418,70 @@ def impute_suppressed_employment(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return industry.impute_withheld(industry.industry_records(t.qcew_annual, t.row_patches))
 
+
+
+# The whole pipeline, stored -------------------------------------------------
+
+def run_pipeline(spark: SparkSession, folder: str, root: str,
+                 years=preset.YEARS, map_year: str = preset.MAP_YEAR) -> DataFrame:
+    """Raw extract to panel, keeping every stage in the store at ``root``.
+
+    Writes clean facts, presence grid, crosswalk and panel (see
+    :class:`geopanel.plans.store.PanelStore`) and the naive and filled map
+    layers of ``map_year``.  Every write replaces its table and Spark's
+    committer publishes a table only when its write succeeds, so a run
+    stopped at any point and started again leaves the same outputs as one
+    uninterrupted run.  Returns the stored panel.
+    """
+    t = Inputs(spark, folder)
+    store = PanelStore(spark, root, years)
+    store.build(t.qcew_annual, t.row_patches, t.unit_rules, t.backfill_ranges)
+    pnl, xw = store.table("panel"), store.table("crosswalk")
+    shapes = t.county_shapes
+    maps.naive_map_layer(shapes, pnl, map_year).write.mode("overwrite") \
+        .parquet(f"{store.root}/map_naive_{map_year}")
+    maps.filled_map_layer(shapes, pnl, xw, map_year).write.mode("overwrite") \
+        .parquet(f"{store.root}/map_filled_{map_year}")
+    return pnl
+
+
+def county_panel_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from raw extract to panel, stored under ``county_pipeline``."""
+    return run_pipeline(spark, folder, output_path(spark, "county_pipeline"))
+
+
+def extend_period(spark: SparkSession, folder: str, root: str, new_rows: DataFrame,
+                  last_year: int) -> DataFrame:
+    """Adds a newly released year to a stored pipeline and returns its panel.
+
+    ``new_rows`` are the raw rows of the new year.  Only the partitions of the
+    years the rows touch, and the new year, are rewritten; the grid gains the
+    new year's column.  Repeating the update changes nothing.
+    """
+    t = Inputs(spark, folder)
+    years = range(preset.FIRST_YEAR, last_year + 1)
+    store = PanelStore(spark, root, years)
+    store.merge(new_rows, t.row_patches, t.unit_rules, t.backfill_ranges, extra_years=[last_year])
+    return store.table("panel")
+
+
+def export_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel written as headed CSV, keys first, whole numbers; read back as text."""
+    return _export_panel_csv(Stages(spark, folder).panel, spark, "panel_export_csv")
+
+
+def apply_saved_files(spark: SparkSession, facts_path: str, crosswalk_path: str,
+                      shapes: DataFrame, map_year: str = preset.MAP_YEAR) -> DataFrame:
+    """Applies a crosswalk saved as headed CSV to facts saved as headed CSV.
+
+    Both are read with every column as text, so codes keep their leading
+    zeros.  Returns the panel with average establishment size, and writes the
+    naive and filled map layers of ``map_year`` as ``saved_map_naive`` and
+    ``saved_map_filled``.
+    """
+    facts = read_headed_csv(spark, facts_path, null_token="NA")
+    xw = read_headed_csv(spark, crosswalk_path, null_token="NA")
+    pnl = panel.with_avg_size(panel.panel_from_facts(facts, xw)).checkpoint()
+    write_output(spark, maps.naive_map_layer(shapes, pnl, map_year), "saved_map_naive")
+    write_output(spark, maps.filled_map_layer(shapes, pnl, xw, map_year), "saved_map_filled")
+    return pnl
