@@ -197,3 +197,83 @@ def boundary_adjacency(shapes: DataFrame) -> DataFrame:
         "ids", "i", F.explode(F.sequence(F.col("i") + 1, F.size("ids") - 1)).alias("j"))
     return pairs.select(F.element_at("ids", F.col("i") + 1).alias("a"),
                         F.element_at("ids", F.col("j") + 1).alias("b")).distinct()
+
+
+def _chain_rings(pdf):
+    """Chains one stable unit's outline segments into closed rings of vertices."""
+    import pandas as pd
+
+    unit = pdf["new_fips"].iloc[0]
+    starts: dict[tuple[float, float], list[int]] = {}
+    px, py = pdf["px"].to_numpy(), pdf["py"].to_numpy()
+    qx, qy = pdf["qx"].to_numpy(), pdf["qy"].to_numpy()
+    order = sorted(range(len(pdf)), key=lambda i: (px[i], py[i], qx[i], qy[i]))
+    for i in order:
+        starts.setdefault((px[i], py[i]), []).append(i)
+    used = [False] * len(pdf)
+    rows = []
+    ring_no = 0
+    for first in order:
+        if used[first]:
+            continue
+        ring = [(px[first], py[first])]
+        i = first
+        while True:
+            used[i] = True
+            end = (qx[i], qy[i])
+            ring.append(end)
+            if end == ring[0]:
+                break
+            nxt = [j for j in starts.get(end, []) if not used[j]]
+            if not nxt:
+                break
+            i = nxt[0]
+        for k, (x, y) in enumerate(ring):
+            rows.append((unit, ring_no, k, float(x), float(y)))
+        ring_no += 1
+    return pd.DataFrame(rows, columns=["new_fips", "ring", "vertex", "x", "y"])
+
+
+def dissolve_members(shapes: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """One outline per stable unit: the union of its member codes' boundaries.
+
+    Member boundaries are cut into directed segments, tagged with their
+    stable code.  A segment that two members of the same unit share (once in
+    each direction, as neighbours share identical edge vertices) is interior
+    and cancels; this is a group-by on the undirected segment.  The remaining
+    outline segments of each unit are chained into closed rings by a grouped
+    pandas step, one task per stable unit holding only that unit's outline,
+    and the rings are reassembled with Spark's array functions.  Returns
+    ``new_fips, members, member_count, geometry``.
+    """
+    members = crosswalk.select("fips", "new_fips").distinct()
+    s = shapes_with_fips(shapes, None).where(F.col("geometry").isNotNull()) \
+        .join(members, "fips", "inner")
+    rings = s.select("new_fips", "fips", F.explode("geometry").alias("ring"))
+    n = F.size("ring")
+    pairs = F.arrays_zip(F.slice("ring", 1, F.greatest(n - 1, F.lit(0))).alias("p"),
+                         F.slice("ring", 2, F.greatest(n - 1, F.lit(0))).alias("q"))
+    seg = rings.select("new_fips", F.explode(pairs).alias("s")).select(
+        "new_fips", F.col("s.p.x").alias("px"), F.col("s.p.y").alias("py"),
+        F.col("s.q.x").alias("qx"), F.col("s.q.y").alias("qy"))
+    seg = seg.where((F.col("px") != F.col("qx")) | (F.col("py") != F.col("qy")))
+    p = F.struct(F.col("px").alias("x"), F.col("py").alias("y"))
+    q = F.struct(F.col("qx").alias("x"), F.col("qy").alias("y"))
+    lo, hi = F.least(p, q), F.greatest(p, q)
+    counted = seg.groupBy("new_fips", lo.alias("lo"), hi.alias("hi")).agg(
+        F.count("*").alias("n"), F.first(F.struct("px", "py", "qx", "qy")).alias("d"))
+    outline = counted.where(F.col("n") == 1).select(
+        "new_fips", "d.px", "d.py", "d.qx", "d.qy")
+    flat = outline.groupBy("new_fips").applyInPandas(
+        _chain_rings, "new_fips string, ring int, vertex int, x double, y double")
+    ring_rows = flat.groupBy("new_fips", "ring").agg(
+        F.array_sort(F.collect_list(F.struct("vertex", "x", "y"))).alias("v"))
+    ring_rows = ring_rows.select(
+        "new_fips", "ring",
+        F.transform("v", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))).alias("r"))
+    geometry = ring_rows.groupBy("new_fips").agg(
+        F.array_sort(F.collect_list(F.struct("ring", "r"))).alias("g"))
+    geometry = geometry.select("new_fips", F.transform("g", lambda x: x["r"]).alias("geometry"))
+    member_lists = s.groupBy("new_fips").agg(F.sort_array(F.collect_set("fips")).alias("members"))
+    return member_lists.join(geometry, "new_fips", "left").select(
+        "new_fips", "members", F.size("members").cast("int").alias("member_count"), "geometry")

@@ -18,7 +18,7 @@ from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, m
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
-from geopanel.session import checkpoint_dir, output_path
+from geopanel.session import checkpoint_dir, output_path, ship_package
 from geopanel.sources.csv import export_panel_csv as _export_panel_csv
 from geopanel.sources.csv import read_headed_csv
 from geopanel.sources.tables import Inputs
@@ -485,3 +485,10 @@ def apply_saved_files(spark: SparkSession, facts_path: str, crosswalk_path: str,
     write_output(spark, maps.naive_map_layer(shapes, pnl, map_year), "saved_map_naive")
     write_output(spark, maps.filled_map_layer(shapes, pnl, xw, map_year), "saved_map_filled")
     return pnl
+
+
+def dissolve_member_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """One outline per stable unit, merged from its member boundaries."""
+    s = Stages(spark, folder)
+    ship_package(spark)
+    return maps.dissolve_members(s.inputs.county_shapes, s.crosswalk)
