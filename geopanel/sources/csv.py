@@ -69,9 +69,13 @@ def whole_number_text(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 def export_panel_csv(panel: DataFrame, spark: SparkSession, name: str = "panel_csv",
                      keys: Iterable[str] = ("year", "fips")) -> DataFrame:
-    """Writes the panel as headed CSV under the session's outputs and reads it back as text."""
+    """Writes the panel as headed CSV under the session's outputs and reads it back as text.
+
+    Rows are written in ascending key order across the files: ``orderBy``
+    range-partitions them, so no task sorts the whole panel.
+    """
     keys = list(keys)
     path = output_path(spark, name)
     text = whole_number_text(panel, keys)
-    write_headed_csv(text, path)
+    write_headed_csv(text.orderBy(*keys), path)
     return read_headed_csv(spark, path, text.columns, null_token=None)
