@@ -52,7 +52,7 @@ def patch_keyed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def remap_units(spark: SparkSession, folder: str) -> DataFrame:
     """Observed (fips, year) keys mapped one hop by the rules."""
-    s = Stages(spark, folder, keep=False)
+    s = Stages(spark, folder, keep=())
     return crosswalk.remap_units(s.facts, s.inputs.unit_rules)
 
 
@@ -71,7 +71,7 @@ def build_unit_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 
     Writes ``crosswalk`` and the ``reversed_backfill_ranges`` report.
     """
-    s = Stages(spark, folder, keep=False)
+    s = Stages(spark, folder, keep=())
     write_output(spark, crosswalk.reversed_ranges(s.inputs.backfill_ranges),
                  "reversed_backfill_ranges")
     return write_output(spark, crosswalk.build_crosswalk(
@@ -83,7 +83,7 @@ def apply_crosswalk_panel(spark: SparkSession, folder: str) -> DataFrame:
 
     Writes it as headed CSV (``panel_csv``), keys first, numbers without decimals.
     """
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "panel"))
     result = s.panel
     _export_panel_csv(result, spark, "panel_csv")
     return result
@@ -101,7 +101,7 @@ def period_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def reverse_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each stable unit's map-year values copied to every member code."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
     return panel.reverse_crosswalk(s.panel, s.crosswalk, preset.MAP_YEAR)
 
 
@@ -113,12 +113,12 @@ def totals_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Employment change of each stable unit from the previous year."""
-    return panel.year_over_year(Stages(spark, folder).panel, "emp")
+    return panel.year_over_year(Stages(spark, folder, keep=("facts", "panel")).panel, "emp")
 
 
 def top_growth_units(spark: SparkSession, folder: str) -> DataFrame:
     """The ten stable units with the largest employment growth, first to last year."""
-    return panel.top_growth(Stages(spark, folder).panel,
+    return panel.top_growth(Stages(spark, folder, keep=("facts", "panel")).panel,
                             str(preset.FIRST_YEAR), str(preset.LAST_YEAR), 10)
 
 
@@ -129,7 +129,7 @@ def state_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per stable unit: panel years, years with real data, and balance."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
     return panel.panel_balance(s.facts, s.crosswalk, s.panel)
 
 
@@ -141,7 +141,7 @@ def full_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def uncovered_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Years in which a remapped code has neither data nor a backfill row."""
-    s = Stages(spark, folder, keep=False)
+    s = Stages(spark, folder, keep=())
     return crosswalk.uncovered_cells(s.facts, s.inputs.unit_rules, s.inputs.backfill_ranges)
 
 
@@ -152,7 +152,7 @@ def resolve_rule_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 def stable_unit_members(spark: SparkSession, folder: str) -> DataFrame:
     """Per stable code: its member codes and the years it spans."""
-    return crosswalk.stable_unit_members(Stages(spark, folder).crosswalk)
+    return crosswalk.stable_unit_members(Stages(spark, folder, keep=()).crosswalk)
 
 
 def validate_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def validate_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 
 def crosswalk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline counts of a crosswalk run, in one row."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
     facts, xw, pnl = s.facts, s.crosswalk, s.panel
     counts = {
         "observed_codes": facts.agg(F.count_distinct("fips")),
@@ -185,19 +185,19 @@ def presence_grid_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Writes the grid ordered by fips as ``presence_grid``.
     """
-    s = Stages(spark, folder, keep=False)
+    s = Stages(spark, folder, keep=())
     grid = coverage.presence_grid(s.facts)
     return write_sorted_output(spark, grid, "presence_grid", "fips")
 
 
 def periods_observed(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct years with clean data, per code."""
-    return coverage.periods_observed(Stages(spark, folder, keep=False).facts)
+    return coverage.periods_observed(Stages(spark, folder, keep=()).facts)
 
 
 def presence_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of the last old-layout year and the first new one, by side."""
-    facts = Stages(spark, folder).facts
+    facts = Stages(spark, folder, keep=()).facts
     return coverage.presence_outer_join(facts, str(preset.LAYOUT_CUTOVER_YEAR - 1),
                                         str(preset.LAYOUT_CUTOVER_YEAR))
 
@@ -209,7 +209,7 @@ def balance_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each run of missing years per code: leading, interior or trailing."""
-    return coverage.coverage_gaps(Stages(spark, folder, keep=False).facts)
+    return coverage.coverage_gaps(Stages(spark, folder, keep=()).facts)
 
 
 # Change notices and rules ---------------------------------------------------
@@ -221,7 +221,7 @@ def change_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Codes labelled by whether their gaps are explained by a change notice."""
-    s = Stages(spark, folder, keep=False)
+    s = Stages(spark, folder, keep=())
     gaps = coverage.coverage_gaps(s.facts)
     return lineage.reconcile_changes(gaps, lineage.change_edges(s.inputs.change_notices))
 
@@ -245,34 +245,34 @@ def rule_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Population and weighted mean age per (year, stable code)."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=())
     return series.population_panel(s.inputs.area_population, s.crosswalk)
 
 
 def collapse_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Mean age per (year, stable code), weighted by population."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=())
     mapped = series.map_series(s.inputs.area_population, s.crosswalk)
     return series.collapse_weighted(mapped, ["year", "fips"], "mean_age", "population")
 
 
 def combine_series(spark: SparkSession, folder: str) -> DataFrame:
     """Employment and population side by side on stable codes."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
     pop = series.population_panel(s.inputs.area_population, s.crosswalk)
     return series.combine_series(s.panel, pop)
 
 
 def employment_per_capita(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs per 1,000 residents per (year, stable code)."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
     pop = series.population_panel(s.inputs.area_population, s.crosswalk)
     return series.per_capita(s.panel, pop, 1000)
 
 
 def unmatched_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Population keys that the crosswalk cannot map and that would drop out."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=())
     return series.unmatched_keys(s.inputs.area_population, s.crosswalk)
 
 
@@ -302,13 +302,13 @@ def naive_map_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def filled_map_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Classed, projected layer with member boundaries showing their unit's value."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
     return maps.filled_map_layer(s.inputs.county_shapes, s.panel, s.crosswalk, preset.MAP_YEAR)
 
 
 def map_hole_report(spark: SparkSession, folder: str) -> DataFrame:
     """Boundaries that are holes in the naive map and filled in the other."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk", "panel"))
     shapes = s.inputs.county_shapes
     naive = maps.naive_map_layer(shapes, s.panel, preset.MAP_YEAR)
     filled = maps.filled_map_layer(shapes, s.panel, s.crosswalk, preset.MAP_YEAR)
@@ -324,7 +324,7 @@ def quantile_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Each row of the naive map layer with its quantile class."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "panel"))
     layer = maps.boundary_value_join(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
     return maps.quantile_classify(layer, "avg_size_estabs", preset.MAP_CLASSES) \
         .select("fips", "avg_size_estabs", "class")
@@ -338,7 +338,7 @@ def map_layers_all_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def employment_density(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs per km2 of each stable unit in the map year, over its members' boundaries."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
     return maps.employment_density(s.panel, s.crosswalk, s.inputs.county_shapes, preset.MAP_YEAR)
 
 
@@ -399,17 +399,17 @@ def _industry_panel(s: Stages) -> DataFrame:
 
 def industry_detail_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Sums per year, stable code and industry; written as ``industry_panel``."""
-    return write_output(spark, _industry_panel(Stages(spark, folder)), "industry_panel")
+    return write_output(spark, _industry_panel(Stages(spark, folder, keep=())), "industry_panel")
 
 
 def location_quotients(spark: SparkSession, folder: str) -> DataFrame:
     """Sector location quotients per year and stable code."""
-    return industry.location_quotients(_industry_panel(Stages(spark, folder)))
+    return industry.location_quotients(_industry_panel(Stages(spark, folder, keep=())))
 
 
 def approx_quantile_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quintile limits of industry average pay per year."""
-    ind = _industry_panel(Stages(spark, folder))
+    ind = _industry_panel(Stages(spark, folder, keep=()))
     return quality.approx_quantile_limits(ind, "avg_annual_pay", ["year"], 5, 0.01)
 
 
@@ -489,6 +489,6 @@ def apply_saved_files(spark: SparkSession, facts_path: str, crosswalk_path: str,
 
 def dissolve_member_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """One outline per stable unit, merged from its member boundaries."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, keep=())
     ship_package(spark)
     return maps.dissolve_members(s.inputs.county_shapes, s.crosswalk)

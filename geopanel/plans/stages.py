@@ -1,10 +1,11 @@
 """The shared stages of the county pipeline, built once per job.
 
-A job that needs the clean facts, the crosswalk or the panel more than once
-asks a :class:`Stages` object for them.  Each stage is checkpointed to the
-session's reliable checkpoint folder when first built, so later stages and
-the returned result read stored rows instead of re-running the raw scan, and
-the lineage stays short when an executor is lost.
+A job asks a :class:`Stages` object for the clean facts, the crosswalk or
+the panel.  A stage that the job reads more than once is named in ``keep``
+and checkpointed to the session's reliable checkpoint folder when first
+built, so later reads use stored rows instead of re-running the raw scan,
+and the lineage stays short when an executor is lost.  The facts feed both
+the crosswalk and the panel, so they are kept by default.
 """
 
 from __future__ import annotations
@@ -23,26 +24,27 @@ from geopanel.sources.tables import Inputs
 class Stages:
     """Clean facts, crosswalk and panel of the tables in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, keep: bool = True):
+    def __init__(self, spark: SparkSession, folder: str,
+                 keep: tuple[str, ...] = ("facts",)):
         self.spark = spark
         self.inputs = Inputs(spark, folder)
-        self.keep = keep
-        if keep:
+        self.keep = set(keep)
+        if self.keep:
             checkpoint_dir(spark)
 
-    def _kept(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint() if self.keep else df
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        return df.checkpoint() if name in self.keep else df
 
     @cached_property
     def facts(self) -> DataFrame:
         t = self.inputs
-        return self._kept(clean_facts(t.qcew_annual, t.row_patches))
+        return self._kept("facts", clean_facts(t.qcew_annual, t.row_patches))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
         t = self.inputs
-        return self._kept(build_crosswalk(self.facts, t.unit_rules, t.backfill_ranges))
+        return self._kept("crosswalk", build_crosswalk(self.facts, t.unit_rules, t.backfill_ranges))
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self._kept(panel_from_facts(self.facts, self.crosswalk))
+        return self._kept("panel", panel_from_facts(self.facts, self.crosswalk))

@@ -101,8 +101,7 @@ class PanelStore:
         Without rules and backfill only records, facts, grid and events are
         kept.
         """
-        records = clean.fact_records(raw).checkpoint()
-        self._write_years(records, "records", replace_all=True)
+        self._write_years(clean.fact_records(raw), "records", replace_all=True)
         self._refresh_years(None, patches, rules, backfill, replace_all=True)
         self._refresh_grid()
         self._refresh_events()
@@ -137,28 +136,32 @@ class PanelStore:
     def _refresh_years(self, years: DataFrame | None, patches: DataFrame,
                        rules: DataFrame | None, backfill: DataFrame | None,
                        replace_all: bool) -> None:
-        records = self.table("records")
-        if years is not None:
-            records = records.join(years, "year", "left_semi")
-        facts = clean.facts_from_records(records, patches).checkpoint()
-        self._write_years(facts, "facts", replace_all)
+        """Rewrites facts, crosswalk and panel of ``years`` (all years when None).
+
+        Each table is written and then read back for the next one, so every
+        stage starts from stored rows and no stage runs twice.
+        """
+        def of_years(df: DataFrame) -> DataFrame:
+            return df if years is None else df.join(years, "year", "left_semi")
+
+        self._write_years(clean.facts_from_records(of_years(self.table("records")), patches),
+                          "facts", replace_all)
         if rules is None or backfill is None:
             return
+        facts = of_years(self.table("facts"))
         labels = preset.year_labels(self.years)
-        xw = build_crosswalk(facts, rules, backfill).where(F.col("year").isin(labels))
-        if years is not None:
-            xw = xw.join(years, "year", "left_semi")
-        xw = xw.checkpoint()
+        xw = of_years(build_crosswalk(facts, rules, backfill).where(F.col("year").isin(labels)))
         self._write_years(xw, "crosswalk", replace_all)
-        self._write_years(panel_from_facts(facts, xw), "panel", replace_all)
+        self._write_years(panel_from_facts(facts, of_years(self.table("crosswalk"))), "panel",
+                          replace_all)
 
     def _refresh_grid(self) -> None:
         """The presence grid over the store's period, from the stored facts' keys."""
         grid = coverage.presence_grid(self.table("facts").select("fips", "year"), self.years)
-        self._write_whole(grid.checkpoint(), "grid", order="fips")
+        self._write_whole(grid, "grid", order="fips")
 
     def _refresh_events(self) -> None:
         """Codes appearing or vanishing between consecutive years of the period."""
         facts = self.table("facts").select("fips", "year")
         events = coverage.code_change_events(facts, self.years)
-        self._write_whole(events.checkpoint(), "events")
+        self._write_whole(events, "events")
