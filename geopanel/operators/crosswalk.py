@@ -131,38 +131,40 @@ def uncovered_cells(facts: DataFrame, rules: DataFrame, backfill: DataFrame,
     return grid.join(covered, ["fips", "year"], "left_anti")
 
 
-def resolve_rule_chains(rules: DataFrame, max_hops: int = 64) -> DataFrame:
+def resolve_rule_chains(rules: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Follows rules from each source to the first code that is no source.
 
-    Each step is one join of the frontier with the rule table (pointer
-    doubling is not needed: chains are short and the rule table is small).
-    A chain that returns to a visited code is a cycle and fails the job.
-    Returns ``fips, final_fips, hops``.
+    Pointer doubling: every round joins the walk with itself, so each
+    source jumps to the end of its current target's walk and the number of
+    rounds grows with the logarithm of the longest chain, not its length.
+    ``hops`` counts the rules followed.  An acyclic walk follows at most as
+    many rules as there are sources; a walk that goes further has entered a
+    cycle, which fails the job.  Each round is checkpointed.  Returns
+    ``fips, final_fips, hops``.
     """
-    step = distinct_rules(rules)
-    nxt = step.select(F.col("fips").alias("_from"), F.col("new_fips").alias("_to"))
-    walk = step.select("fips", F.col("new_fips").alias("final_fips"),
-                       F.lit(1).alias("hops"),
-                       F.array("fips").alias("_seen"))
-    checkpoint_dir(rules.sparkSession)
-    for _ in range(max_hops):
-        joined = walk.join(nxt, walk["final_fips"] == nxt["_from"], "left")
-        cycle = F.array_contains(F.col("_seen"), F.col("final_fips"))
+    spark = rules.sparkSession
+    checkpoint_dir(spark)
+    walk = distinct_rules(rules).select(
+        "fips", F.col("new_fips").alias("final_fips"), F.lit(1).alias("hops")).checkpoint()
+    sources = walk.count()
+    for _ in range(max_rounds):
+        step = walk.select(F.col("fips").alias("_via"), F.col("final_fips").alias("_to"),
+                           F.col("hops").alias("_more"))
+        joined = walk.join(step, walk["final_fips"] == step["_via"], "left")
         moved = F.col("_to").isNotNull()
         walk = joined.select(
             "fips",
-            F.when(cycle, _conflict("rule chain returns to", "final_fips"))
-            .when(moved, F.col("_to"))
-            .otherwise(F.col("final_fips")).alias("final_fips"),
-            (F.col("hops") + moved.cast("int")).alias("hops"),
-            F.when(moved, F.array_append("_seen", F.col("final_fips")))
-            .otherwise(F.col("_seen")).alias("_seen"),
+            F.when(moved, F.col("_to")).otherwise(F.col("final_fips")).alias("final_fips"),
+            (F.col("hops") + F.coalesce(F.col("_more"), F.lit(0))).alias("hops"),
             moved.alias("_moved")).checkpoint()
-        if walk.where("_moved").isEmpty():
-            break
+        state = walk.agg(F.count_if("_moved").alias("moving"), F.max("hops").alias("longest")).first()
+        if state["longest"] is not None and state["longest"] > sources:
+            raise RuntimeError("rule chain returns to a code already visited")
         walk = walk.drop("_moved")
+        if not state["moving"]:
+            break
     else:
-        raise RuntimeError(f"rule chains longer than {max_hops} hops")
+        raise RuntimeError(f"rule chains did not end in {max_rounds} rounds")
     return walk.select("fips", "final_fips", F.col("hops").cast("int"))
 
 

@@ -39,9 +39,14 @@ def test_rule_chains_and_cycle(spark):
                                   schema)
     got = rows_of(crosswalk.resolve_rule_chains(rules))
     assert_same_rows(got, [("a", "d", 3), ("b", "d", 2), ("c", "d", 1), ("x", "y", 1)])
-    cyc = spark.createDataFrame([("a", "b", ""), ("b", "a", "")], schema)
-    with pytest.raises(Exception, match="returns to"):
-        crosswalk.resolve_rule_chains(cyc).collect()
+    long_chain = spark.createDataFrame([(f"{i:05d}", f"{i + 1:05d}", "") for i in range(37)], schema)
+    got = {r["fips"]: (r["final_fips"], r["hops"])
+           for r in crosswalk.resolve_rule_chains(long_chain).collect()}
+    assert got == {f"{i:05d}": ("00037", 37 - i) for i in range(37)}
+    for cycle in ([("a", "b", ""), ("b", "a", "")],
+                  [("x", "a", ""), ("a", "b", ""), ("b", "c", ""), ("c", "a", "")]):
+        with pytest.raises(Exception, match="returns to"):
+            crosswalk.resolve_rule_chains(spark.createDataFrame(cycle, schema)).collect()
 
 
 def _components_brute(edges):
