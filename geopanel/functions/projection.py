@@ -28,6 +28,46 @@ def _q_col(sin_phi: Column, e: float, e2: float) -> Column:
                        - (1 / (2 * e)) * F.log((1 - e * sin_phi) / (1 + e * sin_phi)))
 
 
+class _Center:
+    """Constants of the projection for one centre and ellipsoid (Snyder, ch. 24)."""
+
+    def __init__(self, lat0: float, lon0: float, a: float, inv_f: float | None,
+                 e2: float | None):
+        if e2 is None:
+            f = 1 / inv_f
+            e2 = 2 * f - f * f
+        self.e2 = e2
+        self.e = math.sqrt(e2)
+        phi1 = math.radians(lat0)
+        self.qp = _q(1.0, self.e, e2)
+        beta1 = math.asin(_q(math.sin(phi1), self.e, e2) / self.qp)
+        self.rq = a * math.sqrt(self.qp / 2)
+        m1 = math.cos(phi1) / math.sqrt(1 - e2 * math.sin(phi1) ** 2)
+        self.d = a * m1 / (self.rq * math.cos(beta1))
+        self.sb1, self.cb1 = math.sin(beta1), math.cos(beta1)
+        self.lon0 = math.radians(lon0)
+
+    def angles(self, lon: Column, lat: Column) -> Column:
+        """struct(dl, sb): longitude from the centre, sine of the authalic latitude."""
+        sin_phi = F.sin(F.radians(lat))
+        return F.struct((F.radians(lon) - self.lon0).alias("dl"),
+                        (_q_col(sin_phi, self.e, self.e2) / self.qp).alias("sb"))
+
+    def angles_from(self, p: Column) -> Column:
+        """As :meth:`angles`, reading ``sin(lat)`` once from a struct(dl, sp)."""
+        sp = p["sp"]
+        return F.struct(p["dl"].alias("dl"), (_q_col(sp, self.e, self.e2) / self.qp).alias("sb"))
+
+    def plane(self, a: Column) -> Column:
+        """struct(x, y) in metres from struct(dl, sb)."""
+        sb, dl = a["sb"], a["dl"]
+        cb = F.sqrt(1 - sb * sb)
+        cdl = F.cos(dl)
+        b = self.rq * F.sqrt(2 / (1 + self.sb1 * sb + self.cb1 * cb * cdl))
+        return F.struct((b * self.d * cb * F.sin(dl)).alias("x"),
+                        ((b / self.d) * (self.cb1 * sb - self.sb1 * cb * cdl)).alias("y"))
+
+
 def laea_point(lon: ColumnOrName, lat: ColumnOrName,
                lat0: float = preset.MAP_CENTER_LAT,
                lon0: float = preset.MAP_CENTER_LON,
@@ -39,37 +79,31 @@ def laea_point(lon: ColumnOrName, lat: ColumnOrName,
     The ellipsoid is given by ``a`` and either ``inv_f`` or ``e2``; the map has
     no false origin.
     """
-    if e2 is None:
-        f = 1 / inv_f
-        e2 = 2 * f - f * f
-    e = math.sqrt(e2)
-    phi1 = math.radians(lat0)
-    qp = _q(1.0, e, e2)
-    q1 = _q(math.sin(phi1), e, e2)
-    beta1 = math.asin(q1 / qp)
-    rq = a * math.sqrt(qp / 2)
-    m1 = math.cos(phi1) / math.sqrt(1 - e2 * math.sin(phi1) ** 2)
-    d = a * m1 / (rq * math.cos(beta1))
-    sin_b1, cos_b1 = math.sin(beta1), math.cos(beta1)
-
-    sin_phi = F.sin(F.radians(_col(lat)))
-    beta = F.asin(_q_col(sin_phi, e, e2) / qp)
-    dlon = F.radians(_col(lon)) - math.radians(lon0)
-    cos_dlon = F.cos(dlon)
-    b = rq * F.sqrt(2 / (1 + sin_b1 * F.sin(beta) + cos_b1 * F.cos(beta) * cos_dlon))
-    x = b * d * F.cos(beta) * F.sin(dlon)
-    y = (b / d) * (cos_b1 * F.sin(beta) - sin_b1 * F.cos(beta) * cos_dlon)
-    return F.struct(x.alias("x"), y.alias("y"))
-
-
-def project_geometry(geometry: ColumnOrName, **kwargs) -> Column:
+    c = _Center(lat0, lon0, a, inv_f, e2)
+    return c.plane(c.angles(_col(lon), _col(lat)))
+
+
+def project_geometry(geometry: ColumnOrName, lat0: float = preset.MAP_CENTER_LAT,
+                     lon0: float = preset.MAP_CENTER_LON, a: float = preset.GRS80_A,
+                     inv_f: float | None = preset.GRS80_INV_F,
+                     e2: float | None = None) -> Column:
     """Project every vertex of ``array<array<struct<x,y>>>`` rings.
 
-    Rings and vertices keep their order; a null geometry stays null.
+    Rings and vertices keep their order; a null geometry stays null.  Lambda
+    functions are evaluated without code generation or common-subexpression
+    elimination, so each vertex passes three short steps (sine of the
+    latitude, authalic latitude, plane coordinates) instead of one long
+    expression that would repeat them.
     """
-    return F.transform(
-        _col(geometry),
-        lambda ring: F.transform(ring, lambda p: laea_point(p["x"], p["y"], **kwargs)))
+    c = _Center(lat0, lon0, a, inv_f, e2)
+
+    def ring_step(step):
+        return lambda ring: F.transform(ring, step)
+
+    g = F.transform(_col(geometry), ring_step(lambda p: F.struct(
+        (F.radians(p["x"]) - c.lon0).alias("dl"), F.sin(F.radians(p["y"])).alias("sp"))))
+    g = F.transform(g, ring_step(c.angles_from))
+    return F.transform(g, ring_step(c.plane))
 
 
 def ring_signed_area(ring: Column) -> Column:

@@ -19,8 +19,7 @@ from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
 from geopanel.session import checkpoint_dir, output_path, ship_package
-from geopanel.sources.csv import export_panel_csv as _export_panel_csv
-from geopanel.sources.csv import read_headed_csv
+from geopanel.sources import csv as csv_io
 from geopanel.sources.tables import Inputs
 
 
@@ -85,7 +84,7 @@ def apply_crosswalk_panel(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = Stages(spark, folder, keep=("facts", "panel"))
     result = s.panel
-    _export_panel_csv(result, spark, "panel_csv")
+    csv_io.export_panel_csv(result, spark, "panel_csv")
     return result
 
 
@@ -467,7 +466,7 @@ def extend_period(spark: SparkSession, folder: str, root: str, new_rows: DataFra
 
 def export_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The panel written as headed CSV, keys first, whole numbers; read back as text."""
-    return _export_panel_csv(Stages(spark, folder).panel, spark, "panel_export_csv")
+    return csv_io.export_panel_csv(Stages(spark, folder).panel, spark, "panel_export_csv")
 
 
 def apply_saved_files(spark: SparkSession, facts_path: str, crosswalk_path: str,
@@ -479,8 +478,8 @@ def apply_saved_files(spark: SparkSession, facts_path: str, crosswalk_path: str,
     naive and filled map layers of ``map_year`` as ``saved_map_naive`` and
     ``saved_map_filled``.
     """
-    facts = read_headed_csv(spark, facts_path, null_token="NA")
-    xw = read_headed_csv(spark, crosswalk_path, null_token="NA")
+    facts = csv_io.read_headed_csv(spark, facts_path, null_token="NA")
+    xw = csv_io.read_headed_csv(spark, crosswalk_path, null_token="NA")
     pnl = panel.with_avg_size(panel.panel_from_facts(facts, xw)).checkpoint()
     write_output(spark, maps.naive_map_layer(shapes, pnl, map_year), "saved_map_naive")
     write_output(spark, maps.filled_map_layer(shapes, pnl, xw, map_year), "saved_map_filled")

@@ -21,7 +21,8 @@ def folder(request):
     return data_dir(request.param)
 
 
-LIBRARY_JOBS = [n for n in reference_sql.names() if hasattr(county, n)]
+LIBRARY_JOBS = [n for n in reference_sql.names()
+                if getattr(getattr(county, n, None), "__module__", None) == county.__name__]
 
 
 @pytest.mark.parametrize("name", LIBRARY_JOBS)
