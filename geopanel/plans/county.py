@@ -349,16 +349,16 @@ def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 # Raw-data checks and reports ------------------------------------------------
 
 def validate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Failing rows per format rule; failing rows go to ``raw_quarantine``.
+    """Rows breaking each format rule; failing rows go to ``raw_quarantine``.
 
-    The rows that pass are written unchanged as ``raw_checked``.
+    One scan writes the failing rows with the rules they break; the counts
+    are read from that quarantine, which holds every failure.  The rows that
+    pass are :func:`geopanel.operators.quality.passing_rows`, handed on
+    unchanged to whatever reads the extract next.
     """
-    marked = quality.mark_rule_failures(Inputs(spark, folder).qcew_annual)
-    checkpoint_dir(spark)
-    marked = marked.checkpoint()
-    write_output(spark, marked.where(F.size("broken") > 0), "raw_quarantine")
-    write_output(spark, marked.where(F.size("broken") == 0).drop("broken"), "raw_checked")
-    return quality.rule_failure_counts(marked)
+    quarantine = write_output(spark, quality.failing_rows(Inputs(spark, folder).qcew_annual),
+                              "raw_quarantine")
+    return quality.rule_failure_counts(quarantine)
 
 
 def parse_measure_text(spark: SparkSession, folder: str) -> DataFrame:
