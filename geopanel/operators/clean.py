@@ -109,19 +109,32 @@ def fact_records(raw: DataFrame,
 
 
 def facts_from_records(records: DataFrame, patches: DataFrame,
-                       measures: Mapping[str, str] = preset.FACT_MEASURES) -> DataFrame:
+                       measures: Mapping[str, str] = preset.FACT_MEASURES,
+                       carry: Iterable[str] = ()) -> DataFrame:
     """The clean fact table from latest records: patches applied, columns renamed.
 
-    state and county are taken from the code before any recode.
+    state and county are taken from the code before any recode.  Columns
+    named in ``carry`` are passed through after the fact columns.
     """
+    carry = list(carry)
     with_parts = records.select(
         "area_fips", "year",
         *[F.col(src).alias(dst) for src, dst in measures.items()],
         code_prefix("area_fips").alias("state"),
-        code_suffix("area_fips").alias("county"))
+        code_suffix("area_fips").alias("county"), *carry)
     patched = patch_keyed_rows(with_parts, patches, "area_fips", "year")
     return patched.select(F.col("area_fips").alias("fips"), "year",
-                          *measures.values(), "state", "county")
+                          *measures.values(), "state", "county", *carry)
+
+
+def patched_code(records: DataFrame, patches: DataFrame, code: str = "area_fips",
+                 year: str = "year") -> DataFrame:
+    """Adds ``patched_fips``: the code a record will carry once recode patches apply."""
+    acts = patch_actions(patches)
+    joined = records.join(acts, (F.col(code) == F.col("_pfips")) & (F.col(year) == F.col("_pyear")),
+                          "left")
+    return joined.select(*records.columns,
+                         F.coalesce(F.col("_recode"), F.col(code)).alias("patched_fips"))
 
 
 def clean_facts(raw: DataFrame, patches: DataFrame,

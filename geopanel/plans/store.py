@@ -1,96 +1,150 @@
 """Stored pipeline outputs kept current as new records arrive.
 
-A store is a folder of tables partitioned by year:
+A store is a folder of Parquet tables:
 
 * ``records``: the latest version of every in-scope record (record key,
   ``loaded_at`` and raw measures) - the state needed to merge revisions;
 * ``facts``: the clean fact table;
-* ``crosswalk`` and ``panel``: the crosswalk and the stable-unit panel;
-
-plus an unpartitioned ``grid`` (presence grid) and ``events`` (codes that
-appear or vanish).  Facts, crosswalk and panel of a year depend only on the
-records of that year, so a batch of new records rewrites just the year
-partitions it touches (dynamic partition overwrite); earlier years are never
-rebuilt.  Merging keeps the latest ``loaded_at`` per record key, so merging
-the same batch twice changes nothing, and a replayed batch after a failure
-leaves the same store.
+* ``crosswalk``: the crosswalk;
+* ``panel``: the stable-unit panel;
+* ``grid`` and ``events``: the presence grid and the codes that appear or
+  vanish between years.
+
+Rows are placed by a hash bucket ``b`` of their unit code (after patches):
+records, facts and crosswalk by (year, b), grid and events by b, and the
+panel by (year, bucket of the stable code).  Facts and crosswalk rows of a
+(year, b) depend only on the records of that (year, b), so a batch of new
+records rewrites just the partitions it touches.  The panel is maintained by
+differences: the old and new contributions of the touched facts are summed
+per (year, stable code) and added to the stored rows of those stable codes,
+so only panel partitions holding an affected (year, stable code) change.
+
+Merging keeps the latest ``loaded_at`` per record key, so merging the same
+batch twice changes nothing, and a batch replayed after a failure leaves the
+same store.  ``buckets`` sets the number of hash buckets: 1 keeps one file
+group per year; a large store uses enough buckets that a (year, bucket)
+partition stays small, which bounds the rewrite per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopanel import preset
+from geopanel.functions import ratio_whole, strict_whole_number
 from geopanel.operators import clean, coverage
 from geopanel.operators.crosswalk import build_crosswalk
-from geopanel.operators.panel import panel_from_facts
 from geopanel.session import checkpoint_dir
 
 _S = T.StringType()
+_B = T.StructField("b", T.IntegerType())
 RECORDS_SCHEMA = T.StructType(
     [T.StructField(c, _S) for c in preset.RECORD_KEY]
     + [T.StructField(c, _S) for c in preset.FACT_MEASURES]
-    + [T.StructField("loaded_at", T.TimestampNTZType())])
-FACTS_SCHEMA = T.StructType([T.StructField(c, _S) for c in preset.FACT_COLUMNS])
-CROSSWALK_SCHEMA = T.StructType([T.StructField(c, _S) for c in ("fips", "year", "new_fips")])
+    + [T.StructField("loaded_at", T.TimestampNTZType()), _B])
+FACTS_SCHEMA = T.StructType([T.StructField(c, _S) for c in preset.FACT_COLUMNS] + [_B])
+CROSSWALK_SCHEMA = T.StructType([T.StructField(c, _S) for c in ("fips", "year", "new_fips")]
+                                + [_B])
 PANEL_SCHEMA = T.StructType([
     T.StructField("year", _S), T.StructField("fips", _S), T.StructField("estabs", T.LongType()),
     T.StructField("emp", T.LongType()), T.StructField("tot_wages", T.LongType()),
-    T.StructField("avg_annual_pay", T.DoubleType())])
-EVENTS_SCHEMA = T.StructType([T.StructField(c, _S) for c in ("fips", "year", "event")])
+    T.StructField("avg_annual_pay", T.DoubleType()), _B])
+EVENTS_SCHEMA = T.StructType([T.StructField(c, _S) for c in ("fips", "year", "event")] + [_B])
 
 _SCHEMAS = {"records": RECORDS_SCHEMA, "facts": FACTS_SCHEMA, "crosswalk": CROSSWALK_SCHEMA,
             "panel": PANEL_SCHEMA, "events": EVENTS_SCHEMA}
-_COLUMN_ORDER = {"records": [f.name for f in RECORDS_SCHEMA], "facts": list(preset.FACT_COLUMNS),
-                 "crosswalk": ["fips", "year", "new_fips"],
-                 "panel": [f.name for f in PANEL_SCHEMA], "events": ["fips", "year", "event"]}
+_BY_YEAR = ("records", "facts", "crosswalk", "panel")
+_SUMS = list(preset.PANEL_SUMS)
 
 
 class PanelStore:
     """The stored tables of one pipeline under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, years: Iterable[int] = preset.YEARS):
+    def __init__(self, spark: SparkSession, root: str, years: Iterable[int] = preset.YEARS,
+                 buckets: int | None = None):
+        """``buckets`` None keeps the number a stored pipeline was built with (1 if new)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.years = list(years)
         checkpoint_dir(spark)
+        self.buckets = buckets if buckets is not None else self._stored_buckets()
+
+    def _stored_buckets(self) -> int:
+        try:
+            row = self.spark.read.parquet(self.path("settings")).first()
+        except Exception:
+            return 1
+        return int(row["buckets"]) if row is not None else 1
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table, columns in their documented order."""
+    def bucket(self, code: str | Column) -> Column:
+        """Hash bucket of a unit code."""
+        c = F.col(code) if isinstance(code, str) else code
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+
+    def stored(self, name: str) -> DataFrame:
+        """A stored table with its bucket column ``b``."""
         if name == "grid":
             return self.spark.read.parquet(self.path("grid"))
-        df = self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
-        return df.select(*_COLUMN_ORDER[name])
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+
+    def table(self, name: str) -> DataFrame:
+        """A stored table without the bucket column, columns in documented order."""
+        df = self.stored(name)
+        if name == "grid":
+            return df.drop("b")
+        if name == "events":
+            df = df.where(F.col("event").isNotNull())
+        return df.select(*[f.name for f in _SCHEMAS[name] if f.name != "b"])
 
     def ensure(self) -> None:
-        """Creates an empty ``records`` table when the store has none yet."""
+        """Creates empty tables when the store has none yet."""
         try:
             self.spark.read.schema(RECORDS_SCHEMA).parquet(self.path("records"))
         except Exception:
-            empty = self.spark.createDataFrame([], RECORDS_SCHEMA)
-            self._write_years(empty, "records", replace_all=True)
-            self._write_years(self.spark.createDataFrame([], FACTS_SCHEMA), "facts",
-                              replace_all=True)
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").write \
+                .mode("overwrite").parquet(self.path("settings"))
+            for name in _BY_YEAR:
+                self._write(self.spark.createDataFrame([], _SCHEMAS[name]), name, replace_all=True)
 
     # writing ---------------------------------------------------------------
 
-    def _write_years(self, df: DataFrame, name: str, replace_all: bool) -> None:
-        w = df.write.mode("overwrite").partitionBy("year")
+    def _write(self, df: DataFrame, name: str, replace_all: bool) -> None:
+        parts = ["year", "b"] if name in _BY_YEAR else ["b"]
+        w = df.write.mode("overwrite").partitionBy(*parts)
         if not replace_all:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.parquet(self.path(name))
 
-    def _write_whole(self, df: DataFrame, name: str, order: str | None = None) -> None:
-        if order:
-            df = df.orderBy(order)
-        df.write.mode("overwrite").parquet(self.path(name))
+    def _with_bucket(self, records: DataFrame, patches: DataFrame) -> DataFrame:
+        """Latest records with ``b``, the bucket of the code they carry after patches."""
+        recs = clean.patched_code(records, patches)
+        return recs.withColumn("b", self.bucket("patched_fips")).drop("patched_fips")
+
+    def _facts_of(self, records: DataFrame, patches: DataFrame) -> DataFrame:
+        return clean.facts_from_records(records, patches, carry=["b"])
+
+    def _crosswalk_of(self, facts: DataFrame, rules: DataFrame, backfill: DataFrame) -> DataFrame:
+        labels = preset.year_labels(self.years)
+        xw = build_crosswalk(facts, rules, backfill).where(F.col("year").isin(labels))
+        return xw.withColumn("b", self.bucket("fips"))
+
+    def _with_ratios(self, sums: DataFrame) -> DataFrame:
+        return sums.select("year", "fips", *_SUMS, ratio_whole("tot_wages", "emp")
+                           .alias("avg_annual_pay"), self.bucket("fips").alias("b"))
+
+    def _contributions(self, xw: DataFrame, facts: DataFrame, sign: int) -> DataFrame:
+        """Each crosswalk row's measures (0 without a fact) times ``sign``, by stable code."""
+        nums = facts.select("fips", "year", *[strict_whole_number(m, m).alias(m) for m in _SUMS])
+        j = xw.select("fips", "year", "new_fips").join(nums, ["fips", "year"], "left")
+        return j.select("year", F.col("new_fips").alias("fips"),
+                        *[(F.coalesce(F.col(m), F.lit(0)) * sign).alias(m) for m in _SUMS])
 
     # building --------------------------------------------------------------
 
@@ -98,70 +152,102 @@ class PanelStore:
               backfill: DataFrame | None = None) -> None:
         """Builds every table from ``raw``, replacing what the store held.
 
-        Without rules and backfill only records, facts, grid and events are
-        kept.
+        Without rules and backfill the crosswalk and panel are left empty.
+        Each table is written and read back for the next, so no stage runs
+        twice.
         """
-        self._write_years(clean.fact_records(raw), "records", replace_all=True)
-        self._refresh_years(None, patches, rules, backfill, replace_all=True)
-        self._refresh_grid()
-        self._refresh_events()
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite") \
+            .parquet(self.path("settings"))
+        self._write(self._with_bucket(clean.fact_records(raw), patches), "records",
+                    replace_all=True)
+        self._write(self._facts_of(self.stored("records"), patches), "facts", replace_all=True)
+        if rules is None or backfill is None:
+            for name in ("crosswalk", "panel"):
+                self._write(self.spark.createDataFrame([], _SCHEMAS[name]), name, replace_all=True)
+        else:
+            facts = self.stored("facts")
+            self._write(self._crosswalk_of(facts, rules, backfill), "crosswalk", replace_all=True)
+            contributions = self._contributions(self.stored("crosswalk"), facts, 1)
+            sums = contributions.groupBy("year", "fips").agg(
+                *[F.sum(m).cast("long").alias(m) for m in _SUMS])
+            self._write(self._with_ratios(sums), "panel", replace_all=True)
+        self._refresh_codes(None, replace_all=True)
 
     def merge(self, batch: DataFrame, patches: DataFrame, rules: DataFrame | None = None,
               backfill: DataFrame | None = None, extra_years: Iterable[int] = ()) -> None:
-        """Merges a batch of raw rows; rewrites only the years it touches.
+        """Merges a batch of raw rows, rewriting only the partitions it touches.
 
         A record replaces the stored version of its record key when its
-        ``loaded_at`` is later; new keys are inserted.  With rules and a
-        backfill table, crosswalk and panel of those years follow.  The grid
-        and the change events, small tables keyed by code, are recomputed
-        from the stored facts' keys.  ``extra_years`` adds years
-        to refresh, e.g. a year newly added to the period.
+        ``loaded_at`` is later; new keys are inserted.  Facts of the touched
+        (year, bucket) partitions are rebuilt from their records.  With rules
+        and backfill ranges the crosswalk of those partitions follows, and
+        the panel rows of the affected stable codes are corrected by the
+        difference between the new and the old contributions.  Grid and
+        change events are rebuilt for the touched buckets.  ``extra_years``
+        adds years whose every bucket is refreshed, e.g. a year newly added
+        to the period, so that backfill cells of that year appear.
         """
         self.ensure()
-        incoming = clean.fact_records(batch)
-        years = incoming.select("year").distinct()
-        extra = [preset.year_labels([y])[0] for y in extra_years]
+        incoming = self._with_bucket(clean.fact_records(batch), patches)
+        touched = incoming.select("year", "b").distinct()
+        extra = [(y, b) for y in preset.year_labels(extra_years) for b in range(self.buckets)]
         if extra:
-            years = years.unionByName(
-                self.spark.createDataFrame([(y,) for y in extra], "year string")).distinct()
-        years = years.checkpoint()
-        stored = self.table("records").join(years, "year", "left_semi")
-        merged = clean.latest_records(stored.unionByName(incoming), preset.RECORD_KEY,
-                                      "loaded_at", list(preset.FACT_MEASURES)).checkpoint()
-        self._write_years(merged, "records", replace_all=False)
-        self._refresh_years(years, patches, rules, backfill, replace_all=False)
-        self._refresh_grid()
-        self._refresh_events()
-
-    def _refresh_years(self, years: DataFrame | None, patches: DataFrame,
-                       rules: DataFrame | None, backfill: DataFrame | None,
-                       replace_all: bool) -> None:
-        """Rewrites facts, crosswalk and panel of ``years`` (all years when None).
-
-        Each table is written and then read back for the next one, so every
-        stage starts from stored rows and no stage runs twice.
+            touched = touched.unionByName(
+                self.spark.createDataFrame(extra, "year string, b int")).distinct()
+        touched = touched.checkpoint()
+        old_records = self.stored("records").join(touched, ["year", "b"], "left_semi")
+        latest = clean.latest_records(old_records.drop("b").unionByName(incoming.drop("b")),
+                                      preset.RECORD_KEY, "loaded_at", list(preset.FACT_MEASURES))
+        merged = self._with_bucket(latest, patches).checkpoint()
+        old_facts = self.stored("facts").join(touched, ["year", "b"], "left_semi").checkpoint()
+        new_facts = self._facts_of(merged, patches).checkpoint()
+        with_panel = rules is not None and backfill is not None
+        if with_panel:
+            old_xw = self.stored("crosswalk").join(touched, ["year", "b"], "left_semi").checkpoint()
+            new_xw = self._crosswalk_of(new_facts, rules, backfill) \
+                .join(touched, ["year", "b"], "left_semi").checkpoint()
+        self._write(merged, "records", replace_all=False)
+        self._write(new_facts, "facts", replace_all=False)
+        if with_panel:
+            self._write(new_xw, "crosswalk", replace_all=False)
+            self._apply_panel_difference(old_facts, old_xw, new_facts, new_xw)
+        self._refresh_codes(touched.select("b").distinct(), replace_all=False)
+
+    def _apply_panel_difference(self, old_facts: DataFrame, old_xw: DataFrame,
+                                new_facts: DataFrame, new_xw: DataFrame) -> None:
+        """Adds new minus old contributions to the stored panel rows they touch.
+
+        Crosswalk rows are only ever added (rules and ranges are fixed), so
+        every (year, stable code) with a difference keeps or gains a row.
         """
-        def of_years(df: DataFrame) -> DataFrame:
-            return df if years is None else df.join(years, "year", "left_semi")
-
-        self._write_years(clean.facts_from_records(of_years(self.table("records")), patches),
-                          "facts", replace_all)
-        if rules is None or backfill is None:
-            return
-        facts = of_years(self.table("facts"))
-        labels = preset.year_labels(self.years)
-        xw = of_years(build_crosswalk(facts, rules, backfill).where(F.col("year").isin(labels)))
-        self._write_years(xw, "crosswalk", replace_all)
-        self._write_years(panel_from_facts(facts, of_years(self.table("crosswalk"))), "panel",
-                          replace_all)
-
-    def _refresh_grid(self) -> None:
-        """The presence grid over the store's period, from the stored facts' keys."""
-        grid = coverage.presence_grid(self.table("facts").select("fips", "year"), self.years)
-        self._write_whole(grid, "grid", order="fips")
-
-    def _refresh_events(self) -> None:
-        """Codes appearing or vanishing between consecutive years of the period."""
-        facts = self.table("facts").select("fips", "year")
-        events = coverage.code_change_events(facts, self.years)
-        self._write_whole(events, "events")
+        delta = (self._contributions(new_xw, new_facts, 1)
+                 .unionByName(self._contributions(old_xw, old_facts, -1))
+                 .groupBy("year", "fips")
+                 .agg(*[F.sum(m).alias(f"_d_{m}") for m in _SUMS])).checkpoint()
+        affected = delta.select("year", self.bucket("fips").alias("b")).distinct()
+        old_panel = self.stored("panel").join(affected, ["year", "b"], "left_semi")
+        joined = old_panel.drop("b").join(delta, ["year", "fips"], "full")
+        sums = joined.select("year", "fips", *[
+            (F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0)))
+            .cast("long").alias(m) for m in _SUMS])
+        self._write(self._with_ratios(sums).checkpoint(), "panel", replace_all=False)
+
+    def _refresh_codes(self, buckets: DataFrame | None, replace_all: bool) -> None:
+        """Grid and change events of the codes in ``buckets`` (all when None).
+
+        Facts are partitioned by the bucket of their code, so only the
+        touched buckets' facts are read.  The grid is written in code order.
+        """
+        keys = self.stored("facts").select("fips", "year", "b")
+        if buckets is not None:
+            keys = keys.join(buckets, "b", "left_semi")
+        grid = coverage.presence_grid(keys.select("fips", "year"), self.years)
+        self._write(grid.withColumn("b", self.bucket("fips")).orderBy("fips"), "grid", replace_all)
+        events = coverage.code_change_events(keys.select("fips", "year"), self.years) \
+            .withColumn("b", self.bucket("fips"))
+        if buckets is not None:
+            # One empty marker row per touched bucket, so that a bucket whose
+            # events all vanished is still replaced.
+            events = events.unionByName(buckets.select(
+                *[F.lit(None).cast("string").alias(c) for c in ("fips", "year", "event")], "b"))
+        self._write(events, "events", replace_all)

@@ -11,6 +11,8 @@ import os
 import tempfile
 import time
 
+import pytest
+
 from geopanel.operators.clean import clean_facts
 from geopanel.operators.crosswalk import build_crosswalk
 from geopanel.operators.panel import panel_from_facts
@@ -64,10 +66,11 @@ def _batch_answer(raw, patches, rules, backfill):
     return _sorted(facts), _sorted(panel_from_facts(facts, build_crosswalk(facts, rules, backfill)))
 
 
-def test_merge_late_rows_twice_equals_batch(spark):
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_merge_late_rows_twice_equals_batch(spark, buckets):
     raw, patches, rules, backfill = _tables(spark)
     cutoff = dt.datetime(2001, 1, 1)
-    store = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), range(1999, 2002))
+    store = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), range(1999, 2002), buckets)
     store.build(raw.where(raw.loaded_at < cutoff), patches, rules, backfill)
     late = raw.where(raw.loaded_at >= cutoff)
     store.merge(late, patches, rules, backfill)
@@ -75,6 +78,10 @@ def test_merge_late_rows_twice_equals_batch(spark):
     facts, panel = _batch_answer(raw, patches, rules, backfill)
     assert _sorted(store.table("facts")) == facts
     assert _sorted(store.table("panel")) == panel
+    events = _sorted(store.table("events"))
+    assert ("01001", "2001", "disappears") in events
+    again = PanelStore(spark, store.root, range(1999, 2002))
+    assert again.buckets == buckets
 
 
 def test_stream_resumes_from_checkpoint(spark):
@@ -85,7 +92,7 @@ def test_stream_resumes_from_checkpoint(spark):
     pdf = raw.toPandas().sort_values("loaded_at")
     chunks = [pdf.iloc[i:i + 3] for i in range(0, len(pdf), 3)]
     start = time.time() - 100
-    store = PanelStore(spark, os.path.join(base, "store"), range(1999, 2002))
+    store = PanelStore(spark, os.path.join(base, "store"), range(1999, 2002), buckets=2)
 
     def arrive(i):
         staged = os.path.join(base, "staging", str(i))
