@@ -422,7 +422,8 @@ def impute_suppressed_employment(spark: SparkSession, folder: str) -> DataFrame:
 # The whole pipeline, stored -------------------------------------------------
 
 def run_pipeline(spark: SparkSession, folder: str, root: str,
-                 years=preset.YEARS, map_year: str = preset.MAP_YEAR) -> DataFrame:
+                 years=preset.YEARS, map_year: str = preset.MAP_YEAR,
+                 buckets: int | None = None) -> DataFrame:
     """Raw extract to panel, keeping every stage in the store at ``root``.
 
     Writes clean facts, presence grid, crosswalk and panel (see
@@ -430,10 +431,12 @@ def run_pipeline(spark: SparkSession, folder: str, root: str,
     layers of ``map_year``.  Every write replaces its table and Spark's
     committer publishes a table only when its write succeeds, so a run
     stopped at any point and started again leaves the same outputs as one
-    uninterrupted run.  Returns the stored panel.
+    uninterrupted run.  ``buckets`` splits each year of the stored tables
+    by a hash of the code (see :class:`~geopanel.plans.store.PanelStore`).
+    Returns the stored panel.
     """
     t = Inputs(spark, folder)
-    store = PanelStore(spark, root, years)
+    store = PanelStore(spark, root, years, buckets)
     store.build(t.qcew_annual, t.row_patches, t.unit_rules, t.backfill_ranges)
     pnl, xw = store.table("panel"), store.table("crosswalk")
     shapes = t.county_shapes

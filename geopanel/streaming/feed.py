@@ -55,13 +55,15 @@ def maintain_store(stream: DataFrame, store: PanelStore, patches: DataFrame,
 
 
 def run_feed(spark: SparkSession, source: str, tables: str, root: str, checkpoint_location: str,
-             with_panel: bool = False, files_per_batch: int = 1) -> PanelStore:
+             with_panel: bool = False, files_per_batch: int = 1,
+             buckets: int | None = None) -> PanelStore:
     """Processes every raw file that has arrived in ``source`` into the store at ``root``.
 
-    ``tables`` is the folder of the static tables (patches, rules, backfill).
-    Returns the store once the stream has caught up.
+    ``tables`` is the folder of the static tables (patches, rules, backfill);
+    ``buckets`` applies to a new store.  Returns the store once the stream
+    has caught up.
     """
-    store = PanelStore(spark, root)
+    store = PanelStore(spark, root, buckets=buckets)
     patches = read_table(spark, tables, "row_patches")
     rules = read_table(spark, tables, "unit_rules") if with_panel else None
     backfill = read_table(spark, tables, "backfill_ranges") if with_panel else None
