@@ -2,10 +2,12 @@
 
 A year manifest names, for every year, the archive to read and the CSV
 member inside it; the layout changes at a cutover year.  Only the archives
-the manifest names are listed and read, one Spark task per archive (a ZIP
-member cannot be split).  Inside the task the wanted member is decompressed
-as a stream and parsed in Arrow batches, so a task never holds the
-uncompressed file; other members of the archive are never opened.
+the manifest names are read, one Spark task per archive (a ZIP member cannot
+be split), through a Python data source whose partitions are the manifest's
+entries.  The task opens the archive where it runs (any filesystem pyarrow
+reaches), seeks to the wanted member and decompresses it as a stream parsed
+in Arrow batches, so a task holds neither the archive nor the uncompressed
+file, and other members are never opened.
 
 Columns are matched by header name, so a year whose columns come in
 another order lands in the same columns; every value stays text, an empty
@@ -14,14 +16,15 @@ field is null and a quoted empty field is the empty string.
 
 from __future__ import annotations
 
-import io
+import json
 import zipfile
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from geopanel import preset
 from geopanel.session import ship_package
@@ -55,31 +58,70 @@ def period_manifest(spark: SparkSession, first: int = preset.FIRST_YEAR,
                                  "year int, archive string, member string")
 
 
-def _member_batches(content: bytes, member: str, columns: list[str],
-                    block_size: int) -> Iterator[pa.RecordBatch]:
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        with zf.open(member) as stream:
-            reader = pacsv.open_csv(
-                stream,
-                read_options=pacsv.ReadOptions(block_size=block_size),
-                convert_options=pacsv.ConvertOptions(
-                    column_types={c: pa.string() for c in columns},
-                    include_columns=columns, include_missing_columns=True,
-                    strings_can_be_null=True, quoted_strings_can_be_null=False,
-                    null_values=[""]))
-            for batch in reader:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).cast(pa.string()) for c in columns], names=columns)
-
-
-def _reader(columns: list[str], block_size: int):
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = batch.column("content").to_pylist()
-            members = batch.column("member").to_pylist()
-            for content, member in zip(contents, members):
-                yield from _member_batches(content, member, columns, block_size)
-    return read
+def _member_batches(stream, columns: list[str], block_size: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of one CSV member, columns matched by header name."""
+    reader = pacsv.open_csv(
+        stream,
+        read_options=pacsv.ReadOptions(block_size=block_size),
+        convert_options=pacsv.ConvertOptions(
+            column_types={c: pa.string() for c in columns},
+            include_columns=columns, include_missing_columns=True,
+            strings_can_be_null=True, quoted_strings_can_be_null=False,
+            null_values=[""]))
+    for batch in reader:
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(c).cast(pa.string()) for c in columns], names=columns)
+
+
+def _open_archive(path: str):
+    """A seekable file for ``path`` on any filesystem pyarrow knows (local, HDFS, S3, ...)."""
+    if "://" in path:
+        fs, inner = pafs.FileSystem.from_uri(path)
+    else:
+        fs, inner = pafs.LocalFileSystem(), path
+    return fs.open_input_file(inner)
+
+
+class _ArchivePartition(InputPartition):
+    """One archive and the member to read from it."""
+
+    def __init__(self, path: str, member: str):
+        super().__init__((path, member))
+        self.path = path
+        self.member = member
+
+
+class _ArchiveReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.entries = json.loads(options["entries"])
+        self.columns = json.loads(options["columns"])
+        self.block_size = int(options.get("block_size", 8 << 20))
+
+    def partitions(self):
+        return [_ArchivePartition(path, member) for path, member in self.entries]
+
+    def read(self, partition):
+        with _open_archive(partition.path) as f, zipfile.ZipFile(f) as zf:
+            with zf.open(partition.member) as stream:
+                yield from _member_batches(stream, self.columns, self.block_size)
+
+
+class YearlyArchiveSource(DataSource):
+    """Spark data source ``yearly_zip_csv``: one partition per (archive, member).
+
+    Options: ``entries`` (JSON list of [archive path, member]), ``columns``
+    (JSON list of the text columns to return) and ``block_size``.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "yearly_zip_csv"
+
+    def schema(self):
+        return text_schema(json.loads(self.options["columns"]))
+
+    def reader(self, schema):
+        return _ArchiveReader(self.options)
 
 
 def read_annual_archives(spark: SparkSession, folder: str,
@@ -90,17 +132,16 @@ def read_annual_archives(spark: SparkSession, folder: str,
 
     ``manifest`` rows are (year, archive file name, member path); by default
     the US county layout of 1983-2009.  The result has ``columns``, all text,
-    one row per data line of the wanted members.
+    one row per data line of the wanted members.  Each archive is one
+    partition, opened where the task runs; a missing archive fails the job.
     """
     ship_package(spark)
+    spark.dataSource.register(YearlyArchiveSource)
     rows = list(manifest if manifest is not None else manifest_rows())
-    columns = list(columns)
     base = folder.rstrip("/")
-    paths = [f"{base}/{archive}" for _, archive, _ in rows]
-    members = spark.createDataFrame([(archive, member) for _, archive, member in rows],
-                                    "archive string, member string")
-    files = spark.read.format("binaryFile").load(paths).select(
-        F.element_at(F.split("path", "/"), -1).alias("archive"), "content")
-    wanted = files.join(members, "archive", "inner").select("content", "member")
-    return wanted.mapInArrow(_reader(columns, block_size), text_schema(columns))
-
+    entries = [[f"{base}/{archive}", member] for _, archive, member in rows]
+    return (spark.read.format(YearlyArchiveSource.name())
+            .option("entries", json.dumps(entries))
+            .option("columns", json.dumps(list(columns)))
+            .option("block_size", str(block_size))
+            .load())
