@@ -79,3 +79,87 @@ KM2_PER_SQ_MILE = 2.589988110336
 def year_labels(years=YEARS) -> list[str]:
     """Years as four-digit text, the form the extract stores them in."""
     return [f"{y:04d}" for y in years]
+
+
+# Remap rules of the US county preset, 1983-2009: (code, stable code, reason).
+US_COUNTY_RULES = (
+    ("12025", "12086", "renamed under a new code"),
+    ("31115", "31071", "merged with a neighbour"),
+    ("31117", "31113", "merged with a neighbour"),
+    ("48033", "48415", "merged with a neighbour"),
+    ("48301", "48389", "merged with a neighbour"),
+    ("51560", "51005", "merged with a neighbour"),
+    ("51780", "51083", "merged with a neighbour"),
+    ("08014", "08031", "one unit for the Denver area"),
+    ("08001", "08031", "one unit for the Denver area"),
+    ("08059", "08031", "one unit for the Denver area"),
+    ("08123", "08031", "one unit for the Denver area"),
+    ("08013", "08031", "one unit for the Denver area"),
+    ("55078", "55115", "reservation merged with a neighbour"),
+    ("51510", "51059", "independent city merged with a neighbour"),
+    ("51515", "51019", "independent city merged with a neighbour"),
+    ("51520", "51191", "independent city merged with a neighbour"),
+    ("51530", "51163", "independent city merged with a neighbour"),
+    ("51540", "51003", "independent city merged with a neighbour"),
+    ("51550", "51710", "independent city merged with a neighbour"),
+    ("51570", "51053", "independent city merged with a neighbour"),
+    ("51580", "51005", "independent city merged with a neighbour"),
+    ("51590", "51143", "independent city merged with a neighbour"),
+    ("51595", "51081", "independent city merged with a neighbour"),
+    ("51600", "51059", "independent city merged with a neighbour"),
+    ("51610", "51059", "independent city merged with a neighbour"),
+    ("51620", "51175", "independent city merged with a neighbour"),
+    ("51630", "51177", "independent city merged with a neighbour"),
+    ("51640", "51035", "independent city merged with a neighbour"),
+    ("51650", "51199", "independent city merged with a neighbour"),
+    ("51660", "51165", "independent city merged with a neighbour"),
+    ("51670", "51149", "independent city merged with a neighbour"),
+    ("51678", "51163", "independent city merged with a neighbour"),
+    ("51680", "51031", "independent city merged with a neighbour"),
+    ("51683", "51153", "independent city merged with a neighbour"),
+    ("51685", "51153", "independent city merged with a neighbour"),
+    ("51690", "51089", "independent city merged with a neighbour"),
+    ("51700", "51199", "independent city merged with a neighbour"),
+    ("51720", "51195", "independent city merged with a neighbour"),
+    ("51730", "51053", "independent city merged with a neighbour"),
+    ("51735", "51199", "independent city merged with a neighbour"),
+    ("51740", "51710", "independent city merged with a neighbour"),
+    ("51750", "51121", "independent city merged with a neighbour"),
+    ("51760", "51087", "independent city merged with a neighbour"),
+    ("51770", "51161", "independent city merged with a neighbour"),
+    ("51775", "51161", "independent city merged with a neighbour"),
+    ("51790", "51015", "independent city merged with a neighbour"),
+    ("51820", "51015", "independent city merged with a neighbour"),
+    ("51830", "51095", "independent city merged with a neighbour"),
+    ("51840", "51069", "independent city merged with a neighbour"),
+    ("24510", "24005", "city split from its surrounding county"),
+    ("29510", "29189", "city split from its surrounding county"),
+)
+
+# Backfill ranges of the US county preset: (code, stable code, first year, last year).
+US_COUNTY_BACKFILL = (
+    ("08014", "08031", 1989, 2001),
+    ("31115", "31071", 1990, 2000),
+    ("31117", "31113", 1990, 2000),
+    ("48033", "48415", 1990, 2000),
+    ("48301", "48389", 1990, 2000),
+    ("51780", "51083", 2001, 2009),
+    ("51560", "51005", 2002, 2009),
+)
+
+# Cell patches of the US county preset: (code, year, action, new code).
+US_COUNTY_PATCHES = (
+    ("55078", "1983", "delete", None),
+    ("55901", "1983", "recode", "55078"),
+)
+
+
+def us_county_tables(spark):
+    """The preset's rules, backfill ranges and patches as DataFrames."""
+    rules = spark.createDataFrame(list(US_COUNTY_RULES),
+                                  "fips string, new_fips string, reason string")
+    backfill = spark.createDataFrame(list(US_COUNTY_BACKFILL),
+                                     "fips string, new_fips string, first_year int, last_year int")
+    patches = spark.createDataFrame(list(US_COUNTY_PATCHES),
+                                    "fips string, year string, action string, new_fips string")
+    return rules, backfill, patches
