@@ -199,3 +199,30 @@ def validate_crosswalk(facts: DataFrame, rules: DataFrame, backfill: DataFrame)
                .join(facts.select("fips", "year"), ["fips", "year"], "left_semi")
                .select(F.lit("backfill_overlap").alias("kind"), "fips", "year"))
     return chain.unionByName(unobserved).unionByName(rev).unionByName(overlap)
+
+
+def rule_coverage(facts: DataFrame, rules: DataFrame, backfill: DataFrame,
+                  years: Iterable[int] = preset.YEARS) -> DataFrame:
+    """Per rule: in how many years of the period its source has data, a backfill row, or neither.
+
+    A reviewer reads it next to the backfill ranges: a source with years in
+    neither column loses the rows of any other series that still uses it.
+    Returns ``fips, new_fips, years_observed, years_backfilled, years_uncovered,
+    first_observed, last_observed``.
+    """
+    years = list(years)
+    labels = preset.year_labels(years)
+    grid = distinct_rules(rules).select("fips", "new_fips", F.explode(F.array(
+        *[F.lit(y) for y in labels])).alias("year"))
+    observed = facts.select("fips", "year").distinct().withColumn("_obs", F.lit(True))
+    filled = _expand_ranges(backfill).select("fips", "year").distinct() \
+        .withColumn("_bf", F.lit(True))
+    cells = grid.join(observed, ["fips", "year"], "left").join(filled, ["fips", "year"], "left")
+    obs = F.coalesce(F.col("_obs"), F.lit(False))
+    bf = F.coalesce(F.col("_bf"), F.lit(False)) & ~obs
+    return cells.groupBy("fips", "new_fips").agg(
+        F.count_if(obs).cast("int").alias("years_observed"),
+        F.count_if(bf).cast("int").alias("years_backfilled"),
+        F.count_if(~obs & ~bf).cast("int").alias("years_uncovered"),
+        F.min(F.when(obs, F.col("year"))).alias("first_observed"),
+        F.max(F.when(obs, F.col("year"))).alias("last_observed"))

@@ -494,3 +494,9 @@ def dissolve_member_shapes(spark: SparkSession, folder: str) -> DataFrame:
     s = Stages(spark, folder, keep=())
     ship_package(spark)
     return maps.dissolve_members(s.inputs.county_shapes, s.crosswalk)
+
+
+def rule_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per remap rule: years its source is observed, backfilled, or neither."""
+    s = Stages(spark, folder, keep=())
+    return crosswalk.rule_coverage(s.facts, s.inputs.unit_rules, s.inputs.backfill_ranges)
