@@ -89,3 +89,29 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert grid.count("Join") == plan.count("Join")
+
+
+node = st.integers(0, 30).map(lambda i: f"{i:05d}")
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(node, node), min_size=1, max_size=40))
+def test_components_match_union_find(spark, edges):
+    from geopanel.operators import lineage
+    from tests.test_operators import _components_brute
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r["node"]: r["component"] for r in lineage.connected_components(df).collect()}
+    assert got == _components_brute(edges)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(st.sampled_from(["a", "b", "c", "d"]),
+                       st.sets(st.integers(1983, 2009), min_size=1, max_size=27), min_size=1))
+def test_coverage_gaps_match_brute_force(spark, observed):
+    from geopanel.operators import coverage
+    from tests.test_operators import _gaps_brute
+    from tests.conftest import assert_same_rows
+    rows = [(f, str(y)) for f, ys in observed.items() for y in ys]
+    facts = spark.createDataFrame(rows, "fips string, year string")
+    got = [tuple(r) for r in coverage.coverage_gaps(facts).collect()]
+    assert_same_rows(got, _gaps_brute(observed))
