@@ -14,10 +14,10 @@ Rows are placed by a hash bucket ``b`` of their unit code (after patches):
 records, facts and crosswalk by (year, b), grid and events by b, and the
 panel by (year, bucket of the stable code).  Facts and crosswalk rows of a
 (year, b) depend only on the records of that (year, b), so a batch of new
-records rewrites just the partitions it touches.  The panel is maintained by
-differences: the old and new contributions of the touched facts are summed
-per (year, stable code) and added to the stored rows of those stable codes,
-so only panel partitions holding an affected (year, stable code) change.
+records rewrites just the partitions it touches.  Panel rows are recomputed
+only for the stable codes that a touched crosswalk row maps to, from the
+stored facts of their members, so only panel partitions holding an affected
+(year, stable code) change.
 
 Merging keeps the latest ``loaded_at`` per record key, so merging the same
 batch twice changes nothing, and a batch replayed after a failure leaves the
@@ -181,8 +181,7 @@ class PanelStore:
         ``loaded_at`` is later; new keys are inserted.  Facts of the touched
         (year, bucket) partitions are rebuilt from their records.  With rules
         and backfill ranges the crosswalk of those partitions follows, and
-        the panel rows of the affected stable codes are corrected by the
-        difference between the new and the old contributions.  Grid and
+        the panel rows of the stable codes they map to are recomputed.  Grid and
         change events are rebuilt for the touched buckets.  ``extra_years``
         adds years whose every bucket is refreshed, e.g. a year newly added
         to the period, so that backfill cells of that year appear.
@@ -199,38 +198,40 @@ class PanelStore:
         latest = clean.latest_records(old_records.drop("b").unionByName(incoming.drop("b")),
                                       preset.RECORD_KEY, "loaded_at", list(preset.FACT_MEASURES))
         merged = self._with_bucket(latest, patches).checkpoint()
-        old_facts = self.stored("facts").join(touched, ["year", "b"], "left_semi").checkpoint()
         new_facts = self._facts_of(merged, patches).checkpoint()
         with_panel = rules is not None and backfill is not None
         if with_panel:
-            old_xw = self.stored("crosswalk").join(touched, ["year", "b"], "left_semi").checkpoint()
             new_xw = self._crosswalk_of(new_facts, rules, backfill) \
                 .join(touched, ["year", "b"], "left_semi").checkpoint()
         self._write(merged, "records", replace_all=False)
         self._write(new_facts, "facts", replace_all=False)
         if with_panel:
             self._write(new_xw, "crosswalk", replace_all=False)
-            self._apply_panel_difference(old_facts, old_xw, new_facts, new_xw)
+            self._refresh_panel(new_xw)
         self._refresh_codes(touched.select("b").distinct(), replace_all=False)
 
-    def _apply_panel_difference(self, old_facts: DataFrame, old_xw: DataFrame,
-                                new_facts: DataFrame, new_xw: DataFrame) -> None:
-        """Adds new minus old contributions to the stored panel rows they touch.
+    def _refresh_panel(self, touched_xw: DataFrame) -> None:
+        """Recomputes the panel rows of every stable code with a touched crosswalk row.
 
-        Crosswalk rows are only ever added (rules and ranges are fixed), so
-        every (year, stable code) with a difference keeps or gains a row.
+        The members of those stable codes are found in the stored crosswalk,
+        their facts read with partition pruning on (year, bucket), and the
+        sums rebuilt from stored state; the other rows of the affected panel
+        partitions are carried over.  Recomputing from stored state (rather
+        than adding differences) makes a replayed batch converge to the same
+        panel whatever step a failure interrupted.
         """
-        delta = (self._contributions(new_xw, new_facts, 1)
-                 .unionByName(self._contributions(old_xw, old_facts, -1))
-                 .groupBy("year", "fips")
-                 .agg(*[F.sum(m).alias(f"_d_{m}") for m in _SUMS])).checkpoint()
-        affected = delta.select("year", self.bucket("fips").alias("b")).distinct()
-        old_panel = self.stored("panel").join(affected, ["year", "b"], "left_semi")
-        joined = old_panel.drop("b").join(delta, ["year", "fips"], "full")
-        sums = joined.select("year", "fips", *[
-            (F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0)))
-            .cast("long").alias(m) for m in _SUMS])
-        self._write(self._with_ratios(sums).checkpoint(), "panel", replace_all=False)
+        affected = touched_xw.select("year", "new_fips").distinct().checkpoint()
+        members = self.stored("crosswalk").join(affected, ["year", "new_fips"], "left_semi")
+        member_facts = self.stored("facts").join(members.select("fips", "year", "b"),
+                                                 ["fips", "year", "b"], "left_semi")
+        contributions = self._contributions(members, member_facts, 1)
+        sums = contributions.groupBy("year", "fips").agg(
+            *[F.sum(m).cast("long").alias(m) for m in _SUMS])
+        fresh = self._with_ratios(sums)
+        parts = fresh.select("year", "b").distinct()
+        kept = (self.stored("panel").join(parts, ["year", "b"], "left_semi")
+                .join(affected.withColumnRenamed("new_fips", "fips"), ["year", "fips"], "left_anti"))
+        self._write(kept.unionByName(fresh).checkpoint(), "panel", replace_all=False)
 
     def _refresh_codes(self, buckets: DataFrame | None, replace_all: bool) -> None:
         """Grid and change events of the codes in ``buckets`` (all when None).

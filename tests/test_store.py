@@ -115,3 +115,18 @@ def test_stream_resumes_from_checkpoint(spark):
     facts, panel = _batch_answer(raw, patches, rules, backfill)
     assert _sorted(store.table("facts")) == facts
     assert _sorted(store.table("panel")) == panel
+
+
+def test_replay_after_a_stop_between_facts_and_panel(spark):
+    raw, patches, rules, backfill = _tables(spark)
+    cutoff = dt.datetime(2001, 1, 1)
+    store = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), range(1999, 2002), buckets=2)
+    store.build(raw.where(raw.loaded_at < cutoff), patches, rules, backfill)
+    late = raw.where(raw.loaded_at >= cutoff)
+    # A stop after records and facts were written but before crosswalk and panel:
+    # the same batch merged without rules, then replayed in full.
+    store.merge(late, patches)
+    store.merge(late, patches, rules, backfill)
+    facts, panel = _batch_answer(raw, patches, rules, backfill)
+    assert _sorted(store.table("facts")) == facts
+    assert _sorted(store.table("panel")) == panel
