@@ -415,7 +415,9 @@ def approx_quantile_breaks(spark: SparkSession, folder: str) -> DataFrame:
 def impute_suppressed_employment(spark: SparkSession, folder: str) -> DataFrame:
     """Industry records with estimates for withheld employment and wages."""
     t = Inputs(spark, folder)
-    return industry.impute_withheld(industry.industry_records(t.qcew_annual, t.row_patches))
+    checkpoint_dir(spark)
+    records = industry.industry_records(t.qcew_annual, t.row_patches).checkpoint()
+    return industry.impute_withheld(records)
 
 
 

@@ -174,3 +174,30 @@ def test_checked_errors_are_spark_errors(spark):
     got = spark.createDataFrame([("2.5",), ("3.5",), ("12.0",), ("x",), (None,)], "t string") \
         .select(parse_whole_number("t")).collect()
     assert [r[0] for r in got] == [2, 4, 12, None, None]
+
+
+def test_impute_withheld_by_rate_levels(spark):
+    from geopanel.operators import industry
+    # Made-up industry records; "N" marks withheld values, delivered as zeros.
+    rows = [
+        ("01001", "2000", "11", "", 2, 20, 2000),
+        ("01001", "2001", "11", "N", 3, 0, 0),      # neighbours 2000 and 2002
+        ("01001", "2002", "11", "", 2, 40, 8000),
+        ("01003", "2001", "11", "", 4, 8, 800),
+        ("01005", "2001", "22", "N", 5, 0, 0),      # only the state level has 22 in 2001
+        ("01007", "2001", "22", "", 1, 7, 70),
+        ("02001", "1999", "33", "N", 1, 0, 0),      # no disclosed data anywhere
+    ]
+    df = spark.createDataFrame(rows, "fips string, year string, industry_code string, "
+                                     "disclosure_code string, estabs long, emp long, tot_wages long")
+    out = {(r["fips"], r["year"]): r for r in industry.impute_withheld(df).collect()}
+    assert out[("01001", "2000")]["method"] == "reported"
+    assert out[("01001", "2000")]["emp_estimate"] == 20
+    a = out[("01001", "2001")]
+    assert a["method"] == "neighbour_years" and a["emp_estimate"] == 45    # 3 * 60 / 4
+    assert a["wages_estimate"] == 7500                                     # 45 * 10000 / 60
+    b = out[("01005", "2001")]
+    assert b["method"] == "state_industry" and b["emp_estimate"] == 35    # 5 * 7 / 1
+    c = out[("02001", "1999")]
+    assert c["method"] is None and c["emp_estimate"] is None
+    assert len(out) == len(rows)
