@@ -22,6 +22,7 @@ from geopanel import preset
 from geopanel.functions import (classify_by_limits, code_concat, has_any_prefix,
                                 project_geometry, ratio_whole, ring_signed_area)
 from geopanel.operators.panel import period_slice, reverse_crosswalk
+from geopanel.session import ship_package
 
 
 def shapes_with_fips(shapes: DataFrame,
@@ -246,6 +247,7 @@ def dissolve_members(shapes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     and the rings are reassembled with Spark's array functions.  Returns
     ``new_fips, members, member_count, geometry``.
     """
+    ship_package(shapes.sparkSession)
     members = crosswalk.select("fips", "new_fips").distinct()
     s = shapes_with_fips(shapes, None).where(F.col("geometry").isNotNull()) \
         .join(members, "fips", "inner")
