@@ -5,23 +5,30 @@ dBASE table (``.dbf``) with one attribute row per record, all sharing one
 file stem.  The layout follows the *ESRI Shapefile Technical Description*
 (ESRI, July 1998).
 
-Main files and attribute files are parsed independently, one Spark task per
-file, into rows keyed by (stem, record number); the two are then joined on
-that key.  File contents never cross a shuffle, only parsed rows do.
-Polygon records become ``array<array<struct<x double, y double>>>`` with one
-ring per part, vertices in file order; null-shape records give null.
+The reader is a Spark data source whose partitions are ranges of record
+numbers.  The index gives every record's offset in the main file and the
+dBASE table has fixed-length records, so a task seeks straight to its range
+in both files and reads nothing else; a large set is read by many tasks and
+no file is ever held whole.  Files are opened where the task runs, through
+the filesystems pyarrow knows.  Polygon records become
+``array<array<struct<x double, y double>>>`` with one ring per part,
+vertices in file order; null-shape records give null; records marked deleted
+in the dBASE table are skipped.
 """
 
 from __future__ import annotations
 
+import json
 import struct
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from geopanel.session import ship_package
 
@@ -42,44 +49,30 @@ COUNTY_ATTRIBUTES = {"GEO_ID": "geo_id", "STATE": "state", "COUNTY": "county",
 COUNTY_TYPES = {"census_area": "double"}
 
 
-def _stem(path_col: str = "path") -> F.Column:
-    return F.regexp_replace(F.col(path_col), r"\.[A-Za-z]+$", "")
-
-
-def parse_shp(content: bytes) -> tuple[list[int], list[np.ndarray | None], list[np.ndarray | None]]:
-    """Record numbers, part starts and (n, 2) vertex arrays of one main file."""
-    code, = struct.unpack(">i", content[0:4])
-    if code != 9994:
-        raise ValueError("not a shapefile main file")
-    length = struct.unpack(">i", content[24:28])[0] * 2
-    pos = 100
-    numbers, parts, points = [], [], []
-    while pos + 8 <= min(length, len(content)):
-        number, words = struct.unpack(">ii", content[pos:pos + 8])
-        body = content[pos + 8:pos + 8 + words * 2]
-        pos += 8 + words * 2
-        shape_type, = struct.unpack("<i", body[0:4])
-        numbers.append(number)
-        if shape_type == NULL_SHAPE:
-            parts.append(None)
-            points.append(None)
-            continue
-        if shape_type not in (POLYGON, POLYLINE):
-            raise ValueError(f"unsupported shape type {shape_type}")
-        n_parts, n_points = struct.unpack("<ii", body[36:44])
-        starts = np.frombuffer(body, dtype="<i4", count=n_parts, offset=44)
-        xy = np.frombuffer(body, dtype="<f8", count=2 * n_points,
-                           offset=44 + 4 * n_parts).reshape(n_points, 2)
-        parts.append(starts.astype(np.int64))
-        points.append(xy)
-    return numbers, parts, points
-
-
-def _rings_array(parts: list, points: list) -> pa.Array:
-    record_offsets = [0]
-    ring_offsets = [0]
-    xs, ys = [], []
-    valid = []
+def _fs(path: str) -> tuple[pafs.FileSystem, str]:
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def parse_record(body: bytes) -> tuple[np.ndarray | None, np.ndarray | None]:
+    """Part starts and an (n, 2) vertex array of one shape record; None for a null shape."""
+    shape_type, = struct.unpack("<i", body[0:4])
+    if shape_type == NULL_SHAPE:
+        return None, None
+    if shape_type not in (POLYGON, POLYLINE):
+        raise ValueError(f"unsupported shape type {shape_type}")
+    n_parts, n_points = struct.unpack("<ii", body[36:44])
+    starts = np.frombuffer(body, dtype="<i4", count=n_parts, offset=44).astype(np.int64)
+    xy = np.frombuffer(body, dtype="<f8", count=2 * n_points,
+                       offset=44 + 4 * n_parts).reshape(n_points, 2)
+    return starts, xy
+
+
+def rings_array(parts: list, points: list) -> pa.Array:
+    """An Arrow list<list<struct<x, y>>> array from per-record part starts and vertices."""
+    record_offsets, ring_offsets = [0], [0]
+    xs, ys, valid = [], [], []
     n_vertices = 0
     for starts, xy in zip(parts, points):
         if starts is None:
@@ -88,7 +81,7 @@ def _rings_array(parts: list, points: list) -> pa.Array:
             continue
         valid.append(True)
         bounds = list(starts) + [len(xy)]
-        for a, b in zip(bounds[:-1], bounds[1:]):
+        for b in bounds[1:]:
             ring_offsets.append(n_vertices + b)
         n_vertices += len(xy)
         xs.append(xy[:, 0])
@@ -98,91 +91,130 @@ def _rings_array(parts: list, points: list) -> pa.Array:
     y = np.concatenate(ys) if ys else np.zeros(0)
     pts = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], fields=list(_POINT))
     rings = pa.ListArray.from_arrays(pa.array(ring_offsets, pa.int32()), pts)
-    mask = pa.array([not v for v in valid])
+    mask = pa.array([not v for v in valid], type=pa.bool_())
     return pa.ListArray.from_arrays(pa.array(record_offsets, pa.int32()), rings, mask=mask)
 
 
-def _shp_reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for stem, content in zip(batch.column("stem").to_pylist(),
-                                 batch.column("content").to_pylist()):
-            numbers, parts, points = parse_shp(content)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([stem] * len(numbers), pa.string()), pa.array(numbers, pa.int32()),
-                 _rings_array(parts, points).cast(_RINGS)],
-                names=["stem", "recno", "geometry"])
-
-
-def parse_dbf(content: bytes, fields: list[str], encoding: str = "utf-8") -> list[list[str | None]]:
-    """Values of ``fields`` for every non-deleted record, as stripped text."""
-    n_records, header_len, record_len = struct.unpack("<IHH", content[4:12])
-    layout = {}
-    offset = 1
-    pos = 32
-    while content[pos] != 0x0D:
-        raw_name = content[pos:pos + 11].split(b"\x00")[0].decode("ascii")
-        width = content[pos + 16]
-        layout[raw_name.upper()] = (offset, width)
+def _dbf_layout(head: bytes) -> tuple[int, int, int, dict[str, tuple[int, int]]]:
+    n_records, header_len, record_len = struct.unpack("<IHH", head[4:12])
+    layout, offset, pos = {}, 1, 32
+    while head[pos] != 0x0D:
+        name = head[pos:pos + 11].split(b"\x00")[0].decode("ascii").upper()
+        width = head[pos + 16]
+        layout[name] = (offset, width)
         offset += width
         pos += 32
-    out: list[list[str | None]] = [[] for _ in fields]
-    numbers: list[int] = []
-    for i in range(n_records):
-        rec = content[header_len + i * record_len: header_len + (i + 1) * record_len]
-        if rec[:1] == b"*":
-            continue
-        numbers.append(i + 1)
-        for j, f in enumerate(fields):
-            if f.upper() not in layout:
-                out[j].append(None)
+    return n_records, header_len, record_len, layout
+
+
+class _RecordRange(InputPartition):
+    """Records ``start`` (inclusive) to ``end`` (exclusive), 0-based, of one set."""
+
+    def __init__(self, stem: str, start: int, end: int):
+        super().__init__((stem, start, end))
+        self.stem, self.start, self.end = stem, start, end
+
+
+class _ShapefileReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.folder = options["path"].rstrip("/")
+        self.fields = json.loads(options["fields"])
+        self.encoding = options.get("encoding", "utf-8")
+        self.per_partition = int(options.get("records_per_partition", 100_000))
+
+    def partitions(self):
+        fs, base = _fs(self.folder)
+        infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+        stems = sorted(i.path[:-4] for i in infos if i.path.lower().endswith(".shp"))
+        out = []
+        for stem in stems:
+            with fs.open_input_file(stem + ".shx") as f:
+                words, = struct.unpack(">i", f.read(28)[24:28])
+            n = (words * 2 - 100) // 8
+            for start in range(0, max(n, 1), self.per_partition):
+                out.append(_RecordRange(stem, start, min(n, start + self.per_partition)))
+        return out
+
+    def read(self, partition: _RecordRange) -> Iterator[pa.RecordBatch]:
+        fs, _ = _fs(self.folder)
+        count = partition.end - partition.start
+        if count <= 0:
+            return
+        with fs.open_input_file(partition.stem + ".shx") as f:
+            f.seek(100 + 8 * partition.start)
+            index = np.frombuffer(f.read(8 * count), dtype=">i4").reshape(count, 2)
+        parts, points = [], []
+        with fs.open_input_file(partition.stem + ".shp") as f:
+            for offset, words in index:
+                f.seek(int(offset) * 2 + 8)
+                starts, xy = parse_record(f.read(int(words) * 2))
+                parts.append(starts)
+                points.append(xy)
+        with fs.open_input_file(partition.stem + ".dbf") as f:
+            header_len, = struct.unpack("<H", f.read(10)[8:10])
+            f.seek(0)
+            _, header_len, record_len, layout = _dbf_layout(f.read(header_len))
+            f.seek(header_len + record_len * partition.start)
+            block = f.read(record_len * count)
+        keep, values = [], [[] for _ in self.fields]
+        for i in range(count):
+            rec = block[i * record_len:(i + 1) * record_len]
+            if rec[:1] == b"*":
                 continue
-            a, w = layout[f.upper()]
-            text = rec[a:a + w].decode(encoding).strip()
-            out[j].append(text if text else None)
-    return [numbers] + out
+            keep.append(i)
+            for j, name in enumerate(self.fields):
+                if name.upper() not in layout:
+                    values[j].append(None)
+                    continue
+                a, w = layout[name.upper()]
+                text = rec[a:a + w].decode(self.encoding).strip()
+                values[j].append(text or None)
+        geometry = rings_array([parts[i] for i in keep], [points[i] for i in keep]).cast(_RINGS)
+        arrays = [pa.array(v, pa.string()) for v in values] + [geometry]
+        yield pa.RecordBatch.from_arrays(arrays, names=[*self.fields, "geometry"])
+
+
+class ShapefileSource(DataSource):
+    """Spark data source ``esri_shapefile``: shapefile sets under ``path``.
+
+    Options: ``fields`` (JSON list of dBASE field names, returned as text),
+    ``records_per_partition`` and ``encoding`` of the dBASE text.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "esri_shapefile"
 
+    def schema(self):
+        fields = json.loads(self.options["fields"])
+        return T.StructType([T.StructField(f, T.StringType()) for f in fields]
+                            + [T.StructField("geometry", GEOMETRY_TYPE)])
 
-def _dbf_reader(fields: list[str], encoding: str):
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for stem, content in zip(batch.column("stem").to_pylist(),
-                                     batch.column("content").to_pylist()):
-                numbers, *values = parse_dbf(content, fields, encoding)
-                arrays = [pa.array([stem] * len(numbers), pa.string()),
-                          pa.array(numbers, pa.int32())]
-                arrays += [pa.array(v, pa.string()) for v in values]
-                yield pa.RecordBatch.from_arrays(arrays, names=["stem", "recno", *fields])
-    return read
+    def reader(self, schema):
+        return _ShapefileReader(self.options)
 
 
 def read_shapefiles(spark: SparkSession, folder: str,
                     attributes: Mapping[str, str] = COUNTY_ATTRIBUTES,
                     types: Mapping[str, str] = COUNTY_TYPES,
-                    encoding: str = "utf-8") -> DataFrame:
-    """All shapefile sets under ``folder``: one row per record.
+                    encoding: str = "utf-8",
+                    records_per_partition: int = 100_000) -> DataFrame:
+    """All shapefile sets under ``folder``: one row per (not deleted) record.
 
     ``attributes`` maps dBASE field names to output columns (text unless
     ``types`` names another type); ``geometry`` holds the rings.
     """
     ship_package(spark)
-    fields = list(attributes)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    shp = (files.option("pathGlobFilter", "*.shp").load(folder)
-           .select(_stem().alias("stem"), "content")
-           .mapInArrow(_shp_reader, T.StructType([
-               T.StructField("stem", T.StringType()), T.StructField("recno", T.IntegerType()),
-               T.StructField("geometry", GEOMETRY_TYPE)])))
-    dbf_schema = T.StructType([T.StructField("stem", T.StringType()),
-                               T.StructField("recno", T.IntegerType())]
-                              + [T.StructField(f, T.StringType()) for f in fields])
-    dbf = (files.option("pathGlobFilter", "*.dbf").load(folder)
-           .select(_stem().alias("stem"), "content")
-           .mapInArrow(_dbf_reader(fields, encoding), dbf_schema))
-    joined = dbf.join(shp, ["stem", "recno"], "full")
+    spark.dataSource.register(ShapefileSource)
+    raw = (spark.read.format(ShapefileSource.name())
+           .option("fields", json.dumps(list(attributes)))
+           .option("encoding", encoding)
+           .option("records_per_partition", str(records_per_partition))
+           .load(folder))
     cols = []
-    for f, name in attributes.items():
-        c = F.col(f)
+    for field, name in attributes.items():
+        c = F.col(field)
         if name in types:
             c = c.cast(types[name])
         cols.append(c.alias(name))
-    return joined.select(*cols, "geometry")
+    return raw.select(*cols, "geometry")

@@ -55,20 +55,29 @@ def test_shapefile_laid_out_by_hand(spark):
     folder = tempfile.mkdtemp(prefix="shp-")
     ring_a = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (0.0, 0.0)]
     ring_b = [(1.0, 1.0), (1.0, 2.0), (2.0, 2.0), (1.0, 1.0)]
-    records = [_polygon([ring_a, ring_b]), struct.pack("<i", 0)]
-    shp = b""
+    records = [_polygon([ring_a, ring_b]), struct.pack("<i", 0), _polygon([ring_b])]
+    shp, shx, offset = b"", b"", 50
     for i, body in enumerate(records, start=1):
         shp += struct.pack(">2i", i, len(body) // 2) + body
+        # Index entry: offset and content length of the record, in 16-bit words.
+        shx += struct.pack(">2i", offset, len(body) // 2)
+        offset += 4 + len(body) // 2
     with open(os.path.join(folder, "part.shp"), "wb") as f:
         f.write(_shp_header(50 + len(shp) // 2) + shp)
+    with open(os.path.join(folder, "part.shx"), "wb") as f:
+        f.write(_shp_header(50 + len(shx) // 2) + shx)
     with open(os.path.join(folder, "part.dbf"), "wb") as f:
         f.write(_dbf([(False, ["g1", "01", "001", "One", "County", "12.5"]),
-                      (False, ["g2", "01", "002", "Two", "city", "0.25"])]))
-    rows = {r["geo_id"]: r for r in read_shapefiles(spark, folder).collect()}
-    assert rows["g1"]["census_area"] == 12.5 and rows["g2"]["lsad"] == "city"
-    assert rows["g2"]["geometry"] is None
-    got = [[(p["x"], p["y"]) for p in ring] for ring in rows["g1"]["geometry"]]
-    assert got == [ring_a, ring_b]
+                      (False, ["g2", "01", "002", "Two", "city", "0.25"]),
+                      (True, ["g3", "01", "003", "Gone", "County", "1"])]))
+    for per_partition in (100, 1):
+        df = read_shapefiles(spark, folder, records_per_partition=per_partition)
+        rows = {r["geo_id"]: r for r in df.collect()}
+        assert set(rows) == {"g1", "g2"}
+        assert rows["g1"]["census_area"] == 12.5 and rows["g2"]["lsad"] == "city"
+        assert rows["g2"]["geometry"] is None
+        got = [[(p["x"], p["y"]) for p in ring] for ring in rows["g1"]["geometry"]]
+        assert got == [ring_a, ring_b]
 
 
 def _member(rows, header) -> str:
