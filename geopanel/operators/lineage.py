@@ -74,16 +74,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     number of rounds logarithmic in the component size rather than its
     diameter.  Each step is a group-by and a join, with no per-node lists;
     each round is checkpointed to keep the lineage short.  The loop ends when
-    every link points at a code that points nowhere, i.e. every component is
-    a star around its smallest code.  Returns ``node, component``.
+    every code points at exactly one code and that code points nowhere, i.e.
+    every component is a star around its smallest code.  Returns
+    ``node, component``.
     """
     checkpoint_dir(edges.sparkSession)
     e = _undirected(edges).checkpoint()
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
-        unsettled = e.alias("x").join(e.select(F.col("u").alias("t")),
-                                      F.col("x.v") == F.col("t"), "left_semi")
-        if unsettled.isEmpty():
+        chained = e.alias("x").join(e.select(F.col("u").alias("t")),
+                                    F.col("x.v") == F.col("t"), "left_semi")
+        split = e.groupBy("u").agg(F.count_distinct("v").alias("k")).where(F.col("k") > 1)
+        if chained.isEmpty() and split.isEmpty():
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

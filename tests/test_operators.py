@@ -201,3 +201,11 @@ def test_impute_withheld_by_rate_levels(spark):
     c = out[("02001", "1999")]
     assert c["method"] is None and c["emp_estimate"] is None
     assert len(out) == len(rows)
+
+
+def test_components_of_a_bridged_pair_of_stars(spark):
+    # Found by a property test: one code linked to two otherwise separate groups.
+    edges = [("00000", "00021"), ("00001", "00022"), ("00020", "00021"), ("00020", "00022")]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r["node"]: r["component"] for r in lineage.connected_components(df).collect()}
+    assert got == {n: "00000" for n in ("00000", "00001", "00020", "00021", "00022")}
