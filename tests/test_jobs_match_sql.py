@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from geopanel.plans import county
-from geopanel.plans import sql as reference_sql
+from geopanel.plans import sql as job_sql
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of
 
 FOLDERS = ("sf0.001", "odd")
@@ -21,7 +21,7 @@ def folder(request):
     return data_dir(request.param)
 
 
-LIBRARY_JOBS = [n for n in reference_sql.names()
+LIBRARY_JOBS = [n for n in job_sql.names()
                 if getattr(getattr(county, n, None), "__module__", None) == county.__name__]
 
 
@@ -29,5 +29,5 @@ LIBRARY_JOBS = [n for n in reference_sql.names()
 def test_job_matches_sql(spark, folder, name):
     job = getattr(county, name)
     got = rows_of(job(spark, folder))
-    expected = duck(folder).execute(reference_sql.load(name)).fetchall()
+    expected = duck(folder).execute(job_sql.load(name)).fetchall()
     assert_same_rows(got, expected, digits=4)
