@@ -45,3 +45,18 @@ def test_quantile_limits_within_rank_error(spark, name):
             lo = values[max(0, int(p - 0.01 * n) if p - 0.01 * n >= 0 else 0)]
             hi = values[min(n - 1, int(-(-(p + 0.01 * n) // 1)))]
             assert lo <= upper <= hi
+
+
+def test_quantile_sketch_rank_error_on_many_values(spark):
+    from pyspark.sql import functions as F
+
+    from geopanel.operators import quality
+    n = 200_000
+    values = spark.range(n).select(F.lit("2000").alias("year"),
+                                   ((F.col("id") * 7919) % n).cast("double").alias("v"))
+    got = {r["class"]: r["upper"] for r in quality.approx_quantile_limits(values, "v").collect()}
+    # The values are a permutation of 0..n-1, so a value is its own rank.
+    for c in range(4):
+        p = (n - 1) * (c + 1) / 5
+        assert abs(got[c] - p) <= 0.01 * n
+    assert got[4] == n - 1
