@@ -209,3 +209,35 @@ def test_components_of_a_bridged_pair_of_stars(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r["node"]: r["component"] for r in lineage.connected_components(df).collect()}
     assert got == {n: "00000" for n in ("00000", "00001", "00020", "00021", "00022")}
+
+
+def test_hot_record_key_and_hot_stable_unit(spark):
+    from pyspark.sql import functions as F
+
+    from geopanel.operators import clean, panel
+    # Made-up raw rows: one record key delivered in 10,000 versions, and 2,000
+    # codes (states 10 to 13, counties 001-500) that all map to one stable code.
+    versions = spark.range(10_000).select(
+        F.lit("01001").alias("area_fips"), F.lit("5").alias("own_code"),
+        F.lit("10").alias("industry_code"), F.lit("71").alias("agglvl_code"),
+        F.lit("0").alias("size_code"), F.lit("2000").alias("year"), F.lit("A").alias("qtr"),
+        F.col("id").cast("string").alias("annual_avg_estabs_count"),
+        F.col("id").cast("string").alias("annual_avg_emplvl"),
+        F.lit("1").alias("total_annual_wages"),
+        F.lit(None).cast("string").alias("annual_avg_wkly_wage"),
+        F.lit(None).cast("string").alias("avg_annual_pay"),
+        (F.lit("2001-01-01").cast("timestamp_ntz") + F.make_interval(secs=F.col("id")))
+        .alias("loaded_at"))
+    members = spark.range(2_000).select(
+        F.format_string("%02d%03d", F.col("id") % 4 + 10, (F.col("id") / 4).cast("int") + 1)
+        .alias("area_fips"))
+    member_rows = versions.drop("area_fips").limit(1).crossJoin(members)
+    raw = versions.unionByName(member_rows.select(*versions.columns))
+    patches = spark.createDataFrame([], "fips string, year string, action string, new_fips string")
+    facts = clean.clean_facts(raw, patches)
+    hot = facts.where("fips = '01001'").first()
+    assert hot["emp"] == "9999"
+    xw = facts.select("fips", "year", F.when(F.col("fips").startswith("1"), F.lit("19999"))
+                      .otherwise(F.col("fips")).alias("new_fips"))
+    p = {r["fips"]: r for r in panel.panel_from_facts(facts, xw).collect()}
+    assert p["19999"]["tot_wages"] == 2_000
