@@ -1,16 +1,48 @@
-"""Text jobs over a folder of Parquet tables, each a function of (spark, folder)."""
+"""Text jobs over a folder of Parquet tables, each a function of (spark, folder).
+
+Tokenizer files are looked up in the folder that the environment variable
+TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from geopanel.llm import near_dedup
+from geopanel.llm import bpe, fingerprints, near_dedup, packing, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it is the one to keep."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def neighbour_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, of an edited copy, and how alike neighbours are."""
+    return fingerprints.neighbour_comparison(_table(spark, folder, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to byte-level BPE tokens and decoded again, as digests."""
+    return bpe.round_trip_digests(_table(spark, folder, "documents"),
+                                  _tokenizer_file("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document placed in training sequences of 1,024 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    vocabulary, by_bytes = token_counts.read_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.token_counts(_table(spark, folder, "documents"), vocabulary, by_bytes)
