@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geopanel.llm import bpe, fingerprints, near_dedup, packing, token_counts
+from geopanel.llm import (bpe, fingerprints, language, near_dedup, packing, quality, token_counts,
+                          topk, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +48,31 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     vocabulary, by_bytes = token_counts.read_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
     return token_counts.token_counts(_table(spark, folder, "documents"), vocabulary, by_bytes)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade and top-grade probability of every document, and whether to keep it."""
+    docs = _table(spark, folder, "documents")
+    model = quality.train(docs, quality.checks_passed(_table(spark, folder, "labels")), top_grade=2)
+    return quality.grade(docs, model).withColumn("kept", F.col("top_probability") >= 0.5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned without a fifth of them held out."""
+    docs = _table(spark, folder, "documents")
+    model = language.train(docs.where(~language.is_held_out()))
+    return language.identify(docs, model).withColumn("held_out", language.is_held_out())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    return topk.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def web_archive_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain-text records for every stored page.
+
+    The pages carry no capture date, so their records state the epoch.
+    """
+    responses = warc.page_responses(_table(spark, folder, "pages"), "1970-01-01T00:00:00Z")
+    return warc.derive_records(responses)
