@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.llm import (bpe, fingerprints, language, near_dedup, packing, quality, token_counts,
-                          topk, warc)
+from geopanel.llm import (bpe, fingerprints, language, near_dedup, packing, quality,
+                          substring_dedup, token_counts, topk, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,7 +54,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade and top-grade probability of every document, and whether to keep it."""
     docs = _table(spark, folder, "documents")
     model = quality.train(docs, quality.checks_passed(_table(spark, folder, "labels")), top_grade=2)
-    return quality.grade(docs, model).withColumn("kept", F.col("top_probability") >= 0.5)
+    return quality.grade(docs, model).withColumn("kept", F.col("top_probability")
+                                                 >= quality.LEAST_PROBABILITY)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +77,8 @@ def web_archive_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """
     responses = warc.page_responses(_table(spark, folder, "pages"), "1970-01-01T00:00:00Z")
     return warc.derive_records(responses)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 20 repeated words are removed."""
+    return substring_dedup.kept_word_digests(_table(spark, folder, "documents"))

@@ -27,6 +27,8 @@ from geopanel.session import ship_package
 SLOTS = 1 << 14
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
+# Texts in more than one language score around 0.5; below this, a text is in none.
+LEAST_SCORE = 0.4
 _SEGMENT = 1 << 20
 _TEXTS_AT_ONCE = 256
 
@@ -118,26 +120,37 @@ def train(labelled: DataFrame, per_language: int = 300, landmarks: int = 256) ->
     return fit(presence, [r["lang"] for r in rows], landmarks)
 
 
+def _languages(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    """The language and score of each text."""
+    found = [UNDETERMINED] * len(texts)
+    scores = np.zeros(len(texts))
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        part = [k for k in range(start, min(start + _TEXTS_AT_ONCE, len(texts)))
+                if model.languages and has_letter(texts[k])]
+        if part:
+            s = model.scores(np.array([gram_presence(texts[k]) for k in part], dtype=np.float32))
+            for k, best in zip(part, s.argmax(axis=1), strict=True):
+                found[k] = model.languages[best]
+            scores[part] = np.clip((s.max(axis=1) + 1) / 2, 0, 1)
+    return found, scores
+
+
 def _predict(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, _TEXTS_AT_ONCE):
-                batch = whole.slice(start, _TEXTS_AT_ONCE)
-                found = [UNDETERMINED] * batch.num_rows
-                scores = np.zeros(batch.num_rows)
-                texts = [(k, t) for k, t in enumerate(batch.column(1).to_pylist())
-                         if model.languages and has_letter(t)]
-                if texts:
-                    presence = np.array([gram_presence(t) for _, t in texts], dtype=np.float32)
-                    s = model.scores(presence)
-                    best = s.argmax(axis=1)
-                    for (k, _), b, value in zip(texts, best, s.max(axis=1), strict=True):
-                        found[k] = model.languages[b]
-                        scores[k] = min(1.0, max(0.0, (float(value) + 1) / 2))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(found, pa.string()), pa.array(scores)],
-                    ["doc_id", "lang_pred", "score"])
+        for batch in batches:
+            found, scores = _languages(shared.value, batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(found, pa.string()), pa.array(scores)],
+                ["doc_id", "lang_pred", "score"])
+    return run
+
+
+def _select(shared, least: float, text: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, scores = _languages(shared.value, batch.column(text).to_pylist())
+            known = np.array([f != UNDETERMINED for f in found], dtype=bool)
+            yield batch.filter(pa.array(known & (scores >= least)))
     return run
 
 
@@ -154,6 +167,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "lang_pred string, score double")
 
 
+def select(docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text some language claims with ``least`` or more."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(_select(shared, least, docs.columns.index("text")), docs.schema)
+
+
 def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> F.Column:
     """Whether a document belongs to the fold that training never sees."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0

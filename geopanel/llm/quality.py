@@ -22,6 +22,7 @@ from geopanel.llm.sampling import sample_per_label
 from geopanel.session import ship_package
 
 SLOT_BITS = 18
+LEAST_PROBABILITY = 0.5
 # Slots from here on hold measures of form instead of words.
 _FORM = 1 << SLOT_BITS
 _FORM_STEPS = 8
@@ -85,7 +86,7 @@ class QualityModel:
 
 
 def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, penalty: float = 0.002,
-        rounds: int = 300, rate: float = 0.1, least_deviation: float = 5.0) -> QualityModel:
+        rounds: int = 300, rate: float = 0.1, least_deviation: float = 4.0) -> QualityModel:
     """Maximum likelihood with a ridge penalty, by gradient steps scaled per weight (Adam).
 
     Only slots that tell something about the grade get a weight: the mean grade
@@ -164,20 +165,31 @@ def train(docs: DataFrame, ratings: DataFrame, top_grade: int,
                np.array([r["grade"] for r in rows]), top_grade + 1)
 
 
+def _above(model: QualityModel, texts: pa.Array) -> np.ndarray:
+    """A row per text: the probability that its grade is above each threshold."""
+    nothing = np.empty(0, np.uint8)
+    rows = [model.above(features(d if d is not None else nothing)) for d in hashing.byte_views(texts)]
+    return np.array(rows).reshape(len(texts), -1)
+
+
 def _grade(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        nothing = np.empty(0, np.uint8)
         for batch in batches:
-            above = np.array([model.above(features(d if d is not None else nothing))
-                              for d in hashing.byte_views(batch.column(1))]) \
-                .reshape(batch.num_rows, -1)
+            above = _above(shared.value, batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
                 ["doc_id", "expected_grade", "top_probability"])
     return run
 
 
+def _select(shared, least: float, text: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            above = _above(shared.value, batch.column(text))
+            yield batch.filter(pa.array(above[:, -1] >= least))
+    return run
+
+
 def grade(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id``, ``expected_grade`` and ``top_probability``, a row per input row.
 
@@ -190,6 +202,13 @@ def grade(docs: DataFrame, model: QualityModel) -> DataFrame:
         "expected_grade double, top_probability double")
 
 
+def select(docs: DataFrame, model: QualityModel, least: float = LEAST_PROBABILITY) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose top-grade probability is at least ``least``."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(_select(shared, least, docs.columns.index("text")), docs.schema)
+
+
 def checks_passed(labels: DataFrame) -> DataFrame:
     """Grades from 0 to 2: one for good quality, one for not being toxic.
 
