@@ -85,8 +85,8 @@ class QualityModel:
         return _sigmoid(self.weights[slots].sum() - self.thresholds)
 
 
-def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, penalty: float = 0.002,
-        rounds: int = 300, rate: float = 0.1, least_deviation: float = 4.0) -> QualityModel:
+def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, penalty: float = 0.005,
+        rounds: int = 300, rate: float = 0.1, least_deviation: float = 5.0) -> QualityModel:
     """Maximum likelihood with a ridge penalty, by gradient steps scaled per weight (Adam).
 
     Only slots that tell something about the grade get a weight: the mean grade
