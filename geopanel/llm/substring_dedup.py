@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from geopanel.llm import hashing
 from geopanel.session import checkpoint_dir, ship_package
@@ -246,8 +247,8 @@ def _marked(rows: DataFrame, items: Callable, exact: bool, choose: Callable) ->
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
     """Where each document repeats earlier text.
 
-    ``docs`` has ``doc_id`` and ``text``.  Returns all its columns and
-    ``places``: the word positions, as packed unsigned 32-bit numbers, at which
+    ``docs`` has ``doc_id`` and ``text``.  Returns each row as ``document``, a
+    struct of all its columns, and ``places``: the word positions, as packed unsigned 32-bit numbers, at which
     a passage of ``passage`` words starts that also starts earlier (in a
     smaller doc_id, or before in the same document); null where there is none.
     Rows that repeat a doc_id are ordered by their text's hash, and rows that
@@ -258,16 +259,15 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFram
     checkpoint_dir(spark)
     ship_package(spark)
     size = passage // 2
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": F.xxhash64("text")})
-    texts = keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"),
-                         F.col("text").cast("string")) \
+    keyed = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.xxhash64("text").alias("text_key"))
+    texts = keyed.select("doc_id", "text_key", F.col("document.text").cast("string").alias("text")) \
         .where("doc_id is not null and text is not null")
     hits = _marked(texts, _anchors(size, passage), False, _anchored).checkpoint()
     near = texts.join(hits, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places")
     repeats = _marked(near, _passages(size, passage), True, _repeated) \
-        .groupBy("doc_id", "text_key").agg(F.first("places").alias("places")) \
-        .toDF("_id", "_key", "places")
-    return keyed.join(repeats, ["_id", "_key"], "left").select(*docs.columns, "places")
+        .groupBy("doc_id", "text_key").agg(F.first("places").alias("places"))
+    return keyed.join(repeats, ["doc_id", "text_key"], "left").select("document", "places")
 
 
 def repeated_words(places: bytes | None, n_words: int, passage: int) -> np.ndarray:
@@ -304,7 +304,8 @@ def kept_word_digests(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFram
     kept words joined by one space), a row per input row.  Null texts have no
     words.
     """
-    marked = repeated_passages(docs.select("doc_id", F.col("text").cast("string")), passage)
+    marked = repeated_passages(docs.select("doc_id", F.col("text").cast("string")), passage) \
+        .select("document.*", "places")
     key = docs.schema["doc_id"].dataType.simpleString()
     return marked.mapInArrow(_digests(passage), f"doc_id {key}, n_words long, n_removed long, "
                              "kept_sha256 string")
@@ -326,10 +327,8 @@ def _shortened(passage: int):
                 bounds = np.append(starts, len(data))
                 edges = np.concatenate([[0], bounds[gone], [len(data)]]).reshape(-1, 2)
                 texts.append(b"".join(data[a:b].tobytes() for a, b in edges))
-            rest = [batch.column(k) for k in range(2, batch.num_columns)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.binary()).cast(pa.string()), *rest],
-                ["text", *batch.schema.names[2:]])
+                [pa.array(texts, pa.binary()).cast(pa.string()), batch.column(2)], ["text", "rest"])
     return run
 
 
@@ -339,8 +338,10 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
     Text that repeats nothing keeps its white space.  A document of which
     nothing is left stays, with an empty text.
     """
-    marked = repeated_passages(docs, passage)
-    rest = [c for c in docs.columns if c != "text"]
-    ordered = marked.select(F.col("text").cast("string"), "places", *rest)
-    schema = ordered.drop("places").schema
-    return ordered.mapInArrow(_shortened(passage), schema).select(*docs.columns)
+    rest = StructType([f for f in docs.schema if f.name != "text"])
+    parts = repeated_passages(docs, passage).select(
+        F.col("document.text").cast("string").alias("text"), "places",
+        F.struct(*[F.col("document").getField(c).alias(c) for c in rest.names]).alias("rest"))
+    schema = StructType([StructField("text", StringType()), StructField("rest", rest)])
+    return parts.mapInArrow(_shortened(passage), schema).select(*[
+        F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns])

@@ -157,9 +157,9 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 20, scale: int = 64)
     ship_package(spark)
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v)
                       & (F.abs(v) < F.lit(float("inf"))))
-    rows = vectors.withColumn("wanted", is_query) \
-        .select(F.col("vec_id").cast("long").alias("vec_id"),
-                F.col("embedding").cast("array<double>").alias("embedding"), "wanted") \
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                          F.col("embedding").cast("array<double>").alias("embedding"),
+                          is_query.alias("wanted")) \
         .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite) \
         .groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("wanted").alias("wanted"))
     size = rows.agg(F.count("*").alias("all"), F.count_if("wanted").alias("wanted")).first()
