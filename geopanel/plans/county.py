@@ -458,14 +458,14 @@ def extend_period(spark: SparkSession, folder: str, root: str, new_rows: DataFra
                   last_year: int) -> DataFrame:
     """Adds a newly released year to a stored pipeline and returns its panel.
 
-    ``new_rows`` are the raw rows of the new year.  Only the partitions of the
-    years the rows touch, and the new year, are rewritten; the grid gains the
-    new year's column.  Repeating the update changes nothing.
+    ``new_rows`` are the raw rows of the new year.  Stored records and facts of
+    other years stay as they are; the grid gains the new year's column.
+    Repeating the update changes nothing.
     """
     t = Inputs(spark, folder)
     years = range(preset.FIRST_YEAR, last_year + 1)
     store = PanelStore(spark, root, years)
-    store.merge(new_rows, t.row_patches, t.unit_rules, t.backfill_ranges, extra_years=[last_year])
+    store.merge(new_rows, t.row_patches, t.unit_rules, t.backfill_ranges)
     return store.table("panel")
 
 

@@ -1,33 +1,32 @@
-"""Stored pipeline outputs kept current as new records arrive.
+"""Stored pipeline outputs kept current as new records arrive or rules change.
 
 A store is a folder of Parquet tables:
 
 * ``records``: the latest version of every in-scope record (record key,
   ``loaded_at`` and raw measures) - the state needed to merge revisions;
 * ``facts``: the clean fact table;
-* ``crosswalk``: the crosswalk;
-* ``panel``: the stable-unit panel;
+* ``crosswalk`` and ``panel``, with the ``rules`` and ``backfill`` ranges they
+  were made with;
 * ``grid`` and ``events``: the presence grid and the codes that appear or
   vanish between years.
 
-Rows are placed by a hash bucket ``b`` of their unit code (after patches):
-records, facts and crosswalk by (year, b), grid and events by b, and the
-panel by (year, bucket of the stable code).  Facts and crosswalk rows of a
-(year, b) depend only on the records of that (year, b), so a batch of new
-records rewrites just the partitions it touches.  Panel rows are recomputed
-only for the stable codes that a touched crosswalk row maps to, from the
-stored facts of their members, so only panel partitions holding an affected
-(year, stable code) change.
-
-Merging keeps the latest ``loaded_at`` per record key, so merging the same
-batch twice changes nothing, and a batch replayed after a failure leaves the
-same store.  ``buckets`` sets the number of hash buckets: 1 keeps one file
-group per year; a large store uses enough buckets that a (year, bucket)
-partition stays small, which bounds the rewrite per batch.
+Every update writes what it changes into new folders and then publishes one
+small file that names the folders in use.  Readers follow the newest such file,
+so they see the tables before an update or after it, never a mix, and an update
+that stops half-way leaves the store as it was.
+
+Records and facts are split by year and a hash bucket ``b`` of the unit code
+(after patches); a batch rewrites only the splits it touches.  The other tables
+hold at most a row per code and year.  Their unaffected rows are carried over:
+a panel row is recomputed only when a crosswalk row that maps to it, or a fact
+below it, has changed.  That comparison is with the stored tables, so it also
+covers changed rules, and merging the same batch twice changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,30 +34,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopanel import preset
-from geopanel.functions import ratio_whole, strict_whole_number
 from geopanel.operators import clean, coverage
 from geopanel.operators.crosswalk import build_crosswalk
+from geopanel.operators.panel import panel_from_facts
 from geopanel.session import checkpoint_dir
+from geopanel.sources.files import SharedFiles
 
 _S = T.StringType()
-_B = T.StructField("b", T.IntegerType())
-RECORDS_SCHEMA = T.StructType(
-    [T.StructField(c, _S) for c in preset.RECORD_KEY]
-    + [T.StructField(c, _S) for c in preset.FACT_MEASURES]
-    + [T.StructField("loaded_at", T.TimestampNTZType()), _B])
-FACTS_SCHEMA = T.StructType([T.StructField(c, _S) for c in preset.FACT_COLUMNS] + [_B])
-CROSSWALK_SCHEMA = T.StructType([T.StructField(c, _S) for c in ("fips", "year", "new_fips")]
-                                + [_B])
-PANEL_SCHEMA = T.StructType([
-    T.StructField("year", _S), T.StructField("fips", _S), T.StructField("estabs", T.LongType()),
-    T.StructField("emp", T.LongType()), T.StructField("tot_wages", T.LongType()),
-    T.StructField("avg_annual_pay", T.DoubleType()), _B])
-EVENTS_SCHEMA = T.StructType([T.StructField(c, _S) for c in ("fips", "year", "event")] + [_B])
-
-_SCHEMAS = {"records": RECORDS_SCHEMA, "facts": FACTS_SCHEMA, "crosswalk": CROSSWALK_SCHEMA,
-            "panel": PANEL_SCHEMA, "events": EVENTS_SCHEMA}
-_BY_YEAR = ("records", "facts", "crosswalk", "panel")
-_SUMS = list(preset.PANEL_SUMS)
+_SPLIT = [T.StructField("b", T.IntegerType())]
+_SCHEMAS = {
+    "records": T.StructType([T.StructField(c, _S) for c in preset.RECORD_KEY]
+                            + [T.StructField(c, _S) for c in preset.FACT_MEASURES]
+                            + [T.StructField("loaded_at", T.TimestampNTZType())]),
+    "facts": T.StructType([T.StructField(c, _S) for c in preset.FACT_COLUMNS]),
+    "crosswalk": T.StructType([T.StructField(c, _S) for c in ("fips", "year", "new_fips")]),
+    "panel": T.StructType([
+        T.StructField("year", _S), T.StructField("fips", _S), T.StructField("estabs", T.LongType()),
+        T.StructField("emp", T.LongType()), T.StructField("tot_wages", T.LongType()),
+        T.StructField("avg_annual_pay", T.DoubleType())]),
+    "events": T.StructType([T.StructField(c, _S) for c in ("fips", "year", "event")]),
+    "rules": T.StructType([T.StructField(c, _S) for c in ("fips", "new_fips")]),
+    "backfill": T.StructType([T.StructField("fips", _S), T.StructField("new_fips", _S),
+                              T.StructField("first_year", T.IntegerType()),
+                              T.StructField("last_year", T.IntegerType())]),
+}
+# Tables stored in one split per (year, b).
+_SPLIT_TABLES = ("records", "facts")
 
 
 class PanelStore:
@@ -66,189 +67,193 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, root: str, years: Iterable[int] = preset.YEARS,
                  buckets: int | None = None):
-        """``buckets`` None keeps the number a stored pipeline was built with (1 if new)."""
+        """``years`` are the grid's columns; ``buckets`` applies when the store is built anew."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.years = list(years)
+        self.files = SharedFiles(spark)
         checkpoint_dir(spark)
-        self.buckets = buckets if buckets is not None else self._stored_buckets()
-
-    def _stored_buckets(self) -> int:
-        try:
-            row = self.spark.read.parquet(self.path("settings")).first()
-        except Exception:
-            return 1
-        return int(row["buckets"]) if row is not None else 1
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def bucket(self, code: str | Column) -> Column:
-        """Hash bucket of a unit code."""
-        c = F.col(code) if isinstance(code, str) else code
-        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+        self.state = self._published()
+        self.buckets = self.state.get("buckets") or buckets or 1
+        self._wanted_buckets = buckets
+        self._made: set[str] = set()
+
+    # what is published -----------------------------------------------------
+
+    def _published(self) -> dict:
+        """The folders in use; an empty store when none was ever published."""
+        found = [n for n in self.files.names(f"{self.root}/published") if n.endswith(".json")]
+        if not found:
+            return {"number": 0, "tables": {}}
+        return json.loads(self.files.read_text(f"{self.root}/published/{found[-1]}"))
+
+    def _publish(self, tables: dict) -> None:
+        """Puts ``tables`` (folders by table and split) in use, all at once."""
+        before, number = self.state, self.state["number"] + 1
+        state = {"number": number, "buckets": self.buckets, "tables": tables}
+        path = f"{self.root}/published/{number:012d}.json"
+        self.files.publish_text(path, json.dumps(state))
+        self.state = state
+        self._tidy(before)
+
+    def _folders(self, state: dict) -> set[str]:
+        return {f"{self.root}/{name}/version={version}/{split}".rstrip("/")
+                for name, splits in state["tables"].items() for split, version in splits.items()}
+
+    def _tidy(self, before: dict) -> None:
+        """Removes folders this object made that neither the last nor this state uses."""
+        for folder in self._made - self._folders(before) - self._folders(self.state):
+            self.files.remove(folder)
+            self._made.discard(folder)
+
+    def has(self, name: str) -> bool:
+        """Whether the store keeps this table."""
+        return name in self.state["tables"]
+
+    # reading ---------------------------------------------------------------
+
+    def _read(self, name: str, splits: dict[str, str]) -> DataFrame:
+        base = f"{self.root}/{name}"
+        paths = [f"{base}/version={v}/{split}".rstrip("/") for split, v in sorted(splits.items())]
+        if name == "grid":
+            return self.spark.read.parquet(*paths)
+        fields = _SCHEMAS[name].fields + (_SPLIT if name in _SPLIT_TABLES else [])
+        if not paths:
+            return self.spark.createDataFrame([], T.StructType(fields))
+        return self.spark.read.schema(T.StructType([*fields, T.StructField("version", _S)])) \
+            .option("basePath", base).parquet(*paths).select(*[f.name for f in fields])
 
     def stored(self, name: str) -> DataFrame:
-        """A stored table with its bucket column ``b``."""
-        if name == "grid":
-            return self.spark.read.parquet(self.path("grid"))
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        """A stored table; records and facts with their bucket ``b``."""
+        return self._read(name, self.state["tables"].get(name, {}))
 
     def table(self, name: str) -> DataFrame:
-        """A stored table without the bucket column, columns in documented order."""
+        """A stored table, columns in documented order."""
         df = self.stored(name)
-        if name == "grid":
-            return df.drop("b")
-        if name == "events":
-            df = df.where(F.col("event").isNotNull())
-        return df.select(*[f.name for f in _SCHEMAS[name] if f.name != "b"])
-
-    def ensure(self) -> None:
-        """Creates empty tables when the store has none yet."""
-        try:
-            self.spark.read.schema(RECORDS_SCHEMA).parquet(self.path("records"))
-        except Exception:
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").write \
-                .mode("overwrite").parquet(self.path("settings"))
-            for name in _BY_YEAR:
-                self._write(self.spark.createDataFrame([], _SCHEMAS[name]), name, replace_all=True)
+        return df if name == "grid" else df.select(*_SCHEMAS[name].names)
 
     # writing ---------------------------------------------------------------
 
-    def _write(self, df: DataFrame, name: str, replace_all: bool) -> None:
-        parts = ["year", "b"] if name in _BY_YEAR else ["b"]
-        w = df.write.mode("overwrite").partitionBy(*parts)
-        if not replace_all:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.parquet(self.path(name))
+    def _write(self, df: DataFrame, name: str, version: str) -> dict[str, str]:
+        """Writes a table, or some splits of one, and returns the folders it made."""
+        folder = f"{self.root}/{name}/version={version}"
+        if name not in (*_SPLIT_TABLES, "incoming"):
+            df.write.parquet(folder)
+            self._made.add(folder)
+            return {"": version}
+        df.write.partitionBy("year", "b").parquet(folder)
+        splits = [f"{y}/{b}" for y in self.files.names(folder) if y.startswith("year=")
+                  for b in self.files.names(f"{folder}/{y}")]
+        self._made |= {f"{folder}/{s}" for s in splits}
+        return dict.fromkeys(splits, version)
+
+    def bucket(self, code: str | Column) -> Column:
+        """Hash bucket of a unit code."""
+        c = F.col(code) if isinstance(code, str) else code
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
 
     def _with_bucket(self, records: DataFrame, patches: DataFrame) -> DataFrame:
         """Latest records with ``b``, the bucket of the code they carry after patches."""
         recs = clean.patched_code(records, patches)
         return recs.withColumn("b", self.bucket("patched_fips")).drop("patched_fips")
 
-    def _facts_of(self, records: DataFrame, patches: DataFrame) -> DataFrame:
-        return clean.facts_from_records(records, patches, carry=["b"])
-
-    def _crosswalk_of(self, facts: DataFrame, rules: DataFrame, backfill: DataFrame) -> DataFrame:
-        labels = preset.year_labels(self.years)
-        xw = build_crosswalk(facts, rules, backfill).where(F.col("year").isin(labels))
-        return xw.withColumn("b", self.bucket("fips"))
+    def _reports(self, tables: dict, version: str) -> None:
+        """Writes grid (in code order) and change events of the facts in ``tables``."""
+        keys = self._read("facts", tables["facts"]).select("fips", "year")
+        grid = coverage.presence_grid(keys, self.years)
+        tables["grid"] = self._write(grid.orderBy("fips"), "grid", version)
+        tables["events"] = self._write(coverage.code_change_events(keys, self.years), "events",
+                                       version)
 
-    def _with_ratios(self, sums: DataFrame) -> DataFrame:
-        return sums.select("year", "fips", *_SUMS, ratio_whole("tot_wages", "emp")
-                           .alias("avg_annual_pay"), self.bucket("fips").alias("b"))
+    def _harmonize(self, tables: dict, version: str, rules: DataFrame, backfill: DataFrame,
+                   changed: DataFrame | None) -> None:
+        """Brings crosswalk and panel in line with the facts in ``tables`` and the rules.
 
-    def _contributions(self, xw: DataFrame, facts: DataFrame, sign: int) -> DataFrame:
-        """Each crosswalk row's measures (0 without a fact) times ``sign``, by stable code."""
-        nums = facts.select("fips", "year", *[strict_whole_number(m, m).alias(m) for m in _SUMS])
-        j = xw.select("fips", "year", "new_fips").join(nums, ["fips", "year"], "left")
-        return j.select("year", F.col("new_fips").alias("fips"),
-                        *[(F.coalesce(F.col(m), F.lit(0)) * sign).alias(m) for m in _SUMS])
-
-    # building --------------------------------------------------------------
+        ``changed`` names the (year, b) splits whose facts may have changed.
+        """
+        rules = rules.select("fips", "new_fips").distinct()
+        backfill = backfill.select(*[F.col(f.name).cast(f.dataType) for f in _SCHEMAS["backfill"]]) \
+            .distinct()
+        tables["rules"] = self._write(rules, "rules", version)
+        tables["backfill"] = self._write(backfill, "backfill", version)
+        facts = self._read("facts", tables["facts"])
+        old_crosswalk, old_panel = self.stored("crosswalk"), self.stored("panel")
+        tables["crosswalk"] = self._write(build_crosswalk(facts, rules, backfill), "crosswalk",
+                                          version)
+        crosswalk = self._read("crosswalk", tables["crosswalk"])
+        if not self.has("panel"):
+            tables["panel"] = self._write(panel_from_facts(facts, crosswalk), "panel", version)
+            return
+        both = crosswalk.join(old_crosswalk.withColumnRenamed("new_fips", "old_fips"),
+                              ["fips", "year"], "full")
+        moved = ~F.col("new_fips").eqNullSafe(F.col("old_fips"))
+        if changed is not None:
+            both = both.withColumn("b", self.bucket("fips")) \
+                .join(changed.withColumn("touched", F.lit(True)), ["year", "b"], "left")
+            moved = moved | F.col("touched").isNotNull()
+        affected = both.where(moved) \
+            .select("year", F.explode(F.array("new_fips", "old_fips")).alias("fips")) \
+            .where(F.col("fips").isNotNull()).distinct().checkpoint()
+        members = crosswalk.join(affected.withColumnRenamed("fips", "new_fips"),
+                                 ["year", "new_fips"], "left_semi")
+        kept = old_panel.join(affected, ["year", "fips"], "left_anti")
+        tables["panel"] = self._write(kept.unionByName(panel_from_facts(facts, members)), "panel",
+                                      version)
 
     def build(self, raw: DataFrame, patches: DataFrame, rules: DataFrame | None = None,
               backfill: DataFrame | None = None) -> None:
         """Builds every table from ``raw``, replacing what the store held.
 
-        Without rules and backfill the crosswalk and panel are left empty.
-        Each table is written and read back for the next, so no stage runs
-        twice.
+        Without rules and backfill ranges the store keeps no crosswalk or panel.
+        Each table is written and read back for the next, so no stage runs twice.
         """
-        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite") \
-            .parquet(self.path("settings"))
-        self._write(self._with_bucket(clean.fact_records(raw), patches), "records",
-                    replace_all=True)
-        self._write(self._facts_of(self.stored("records"), patches), "facts", replace_all=True)
-        if rules is None or backfill is None:
-            for name in ("crosswalk", "panel"):
-                self._write(self.spark.createDataFrame([], _SCHEMAS[name]), name, replace_all=True)
-        else:
-            facts = self.stored("facts")
-            self._write(self._crosswalk_of(facts, rules, backfill), "crosswalk", replace_all=True)
-            contributions = self._contributions(self.stored("crosswalk"), facts, 1)
-            sums = contributions.groupBy("year", "fips").agg(
-                *[F.sum(m).cast("long").alias(m) for m in _SUMS])
-            self._write(self._with_ratios(sums), "panel", replace_all=True)
-        self._refresh_codes(None, replace_all=True)
+        self.buckets = self._wanted_buckets or self.buckets
+        before, self.state = self.state, self.state | {"tables": {}}
+        try:
+            self._update(clean.fact_records(raw), patches, rules, backfill)
+        except BaseException:
+            self.state = before
+            raise
 
     def merge(self, batch: DataFrame, patches: DataFrame, rules: DataFrame | None = None,
-              backfill: DataFrame | None = None, extra_years: Iterable[int] = ()) -> None:
-        """Merges a batch of raw rows, rewriting only the partitions it touches.
+              backfill: DataFrame | None = None) -> None:
+        """Merges a batch of raw rows.
 
         A record replaces the stored version of its record key when its
-        ``loaded_at`` is later; new keys are inserted.  Facts of the touched
-        (year, bucket) partitions are rebuilt from their records.  With rules
-        and backfill ranges the crosswalk of those partitions follows, and
-        the panel rows of the stable codes they map to are recomputed.  Grid and
-        change events are rebuilt for the touched buckets.  ``extra_years``
-        adds years whose every bucket is refreshed, e.g. a year newly added
-        to the period, so that backfill cells of that year appear.
-        """
-        self.ensure()
-        incoming = self._with_bucket(clean.fact_records(batch), patches)
-        touched = incoming.select("year", "b").distinct()
-        extra = [(y, b) for y in preset.year_labels(extra_years) for b in range(self.buckets)]
-        if extra:
-            touched = touched.unionByName(
-                self.spark.createDataFrame(extra, "year string, b int")).distinct()
-        touched = touched.checkpoint()
-        old_records = self.stored("records").join(touched, ["year", "b"], "left_semi")
-        latest = clean.latest_records(old_records.drop("b").unionByName(incoming.drop("b")),
-                                      preset.RECORD_KEY, "loaded_at", list(preset.FACT_MEASURES))
-        merged = self._with_bucket(latest, patches).checkpoint()
-        new_facts = self._facts_of(merged, patches).checkpoint()
-        with_panel = rules is not None and backfill is not None
-        if with_panel:
-            new_xw = self._crosswalk_of(new_facts, rules, backfill) \
-                .join(touched, ["year", "b"], "left_semi").checkpoint()
-        self._write(merged, "records", replace_all=False)
-        self._write(new_facts, "facts", replace_all=False)
-        if with_panel:
-            self._write(new_xw, "crosswalk", replace_all=False)
-            self._refresh_panel(new_xw)
-        self._refresh_codes(touched.select("b").distinct(), replace_all=False)
-
-    def _refresh_panel(self, touched_xw: DataFrame) -> None:
-        """Recomputes the panel rows of every stable code with a touched crosswalk row.
-
-        The members of those stable codes are found in the stored crosswalk,
-        their facts read with partition pruning on (year, bucket), and the
-        sums rebuilt from stored state; the other rows of the affected panel
-        partitions are carried over.  Recomputing from stored state (rather
-        than adding differences) makes a replayed batch converge to the same
-        panel whatever step a failure interrupted.
-        """
-        affected = touched_xw.select("year", "new_fips").distinct().checkpoint()
-        members = self.stored("crosswalk").join(affected, ["year", "new_fips"], "left_semi")
-        member_facts = self.stored("facts").join(members.select("fips", "year", "b"),
-                                                 ["fips", "year", "b"], "left_semi")
-        contributions = self._contributions(members, member_facts, 1)
-        sums = contributions.groupBy("year", "fips").agg(
-            *[F.sum(m).cast("long").alias(m) for m in _SUMS])
-        fresh = self._with_ratios(sums)
-        parts = fresh.select("year", "b").distinct()
-        kept = (self.stored("panel").join(parts, ["year", "b"], "left_semi")
-                .join(affected.withColumnRenamed("new_fips", "fips"), ["year", "fips"], "left_anti"))
-        self._write(kept.unionByName(fresh).checkpoint(), "panel", replace_all=False)
-
-    def _refresh_codes(self, buckets: DataFrame | None, replace_all: bool) -> None:
-        """Grid and change events of the codes in ``buckets`` (all when None).
-
-        Facts are partitioned by the bucket of their code, so only the
-        touched buckets' facts are read.  The grid is written in code order.
+        ``loaded_at`` is later; new keys are inserted.  Without rules and
+        backfill ranges, those the store was last updated with apply.
         """
-        keys = self.stored("facts").select("fips", "year", "b")
-        if buckets is not None:
-            keys = keys.join(buckets, "b", "left_semi")
-        grid = coverage.presence_grid(keys.select("fips", "year"), self.years)
-        self._write(grid.withColumn("b", self.bucket("fips")).orderBy("fips"), "grid", replace_all)
-        events = coverage.code_change_events(keys.select("fips", "year"), self.years) \
-            .withColumn("b", self.bucket("fips"))
-        if buckets is not None:
-            # One empty marker row per touched bucket, so that a bucket whose
-            # events all vanished is still replaced.
-            events = events.unionByName(buckets.select(
-                *[F.lit(None).cast("string").alias(c) for c in ("fips", "year", "event")], "b"))
-        self._write(events, "events", replace_all)
+        self._update(clean.fact_records(batch), patches, rules, backfill)
+
+    def change_rules(self, rules: DataFrame, backfill: DataFrame) -> None:
+        """Applies other rules and backfill ranges to the stored facts."""
+        version, tables = uuid.uuid4().hex, dict(self.state["tables"])
+        self._harmonize(tables, version, rules, backfill, None)
+        self._publish(tables)
+
+    def _update(self, incoming: DataFrame, patches: DataFrame, rules: DataFrame | None,
+                backfill: DataFrame | None) -> None:
+        version, tables = uuid.uuid4().hex, dict(self.state["tables"])
+        arrived = self._write(self._with_bucket(incoming, patches), "incoming", version)
+        batch = self.spark.read.schema(T.StructType(_SCHEMAS["records"].fields + _SPLIT)) \
+            .parquet(f"{self.root}/incoming/version={version}")
+        for name in _SPLIT_TABLES:
+            tables.setdefault(name, {})
+        old = {s: v for s, v in tables["records"].items() if s in arrived}
+        merged = batch
+        if old:
+            latest = clean.latest_records(
+                self._read("records", old).unionByName(batch), [*preset.RECORD_KEY, "b"], "loaded_at",
+                list(preset.FACT_MEASURES))
+            merged = latest.select(*batch.columns)
+        written = self._write(merged, "records", version)
+        tables["records"] = tables["records"] | written
+        facts = clean.facts_from_records(self._read("records", written), patches, carry=["b"])
+        untouched = {s: v for s, v in tables["facts"].items() if s not in arrived}
+        tables["facts"] = untouched | self._write(facts, "facts", version)
+        if rules is None and self.has("rules"):
+            rules, backfill = self.stored("rules"), self.stored("backfill")
+        if rules is not None and backfill is not None:
+            self._harmonize(tables, version, rules, backfill, batch.select("year", "b").distinct())
+        self._reports(tables, version)
+        self._publish(tables)

@@ -37,16 +37,13 @@ def maintain_store(stream: DataFrame, store: PanelStore, patches: DataFrame,
                    available_now: bool = True) -> StreamingQuery:
     """Starts a query that merges every micro-batch of raw rows into ``store``.
 
-    With rules and backfill ranges the crosswalk and panel of the touched
-    years follow each batch; otherwise only records, facts, grid and change
-    events are kept.  ``available_now`` processes what has arrived and stops.
+    With rules and backfill ranges the crosswalk and panel follow each batch;
+    otherwise only records, facts, grid and change events are kept.
+    ``available_now`` processes what has arrived and stops.
     """
-    store.ensure()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The first batch also lays down years that only backfill ranges cover.
-        extra = store.years if batch_id == 0 else ()
-        store.merge(batch, patches, rules, backfill, extra_years=extra)
+        store.merge(batch, patches, rules, backfill)
 
     writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_location))

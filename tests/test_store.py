@@ -130,3 +130,79 @@ def test_replay_after_a_stop_between_facts_and_panel(spark):
     facts, panel = _batch_answer(raw, patches, rules, backfill)
     assert _sorted(store.table("facts")) == facts
     assert _sorted(store.table("panel")) == panel
+
+
+def _built(spark, buckets=2, years=range(1999, 2002)):
+    raw, patches, rules, backfill = _tables(spark)
+    store = PanelStore(spark, tempfile.mkdtemp(prefix="store-"), years, buckets)
+    store.build(raw, patches, rules, backfill)
+    return store, raw, patches, rules, backfill
+
+
+def test_backfill_years_outside_the_grid_stay(spark):
+    store, raw, patches, rules, _ = _built(spark)
+    longer = spark.createDataFrame([("01003", "01001", 1997, 2011)],
+                                   "fips string, new_fips string, first_year int, last_year int")
+    store.build(raw, patches, rules, longer)
+    facts, panel = _batch_answer(raw, patches, rules, longer)
+    assert _sorted(store.table("panel")) == panel
+    assert {"1997", "2011"} <= {r["year"] for r in store.table("crosswalk").collect()}
+    codes = [r["fips"] for r in store.table("grid").collect()]
+    assert codes == sorted(codes) and len(codes) == len({f[0] for f in facts})
+
+
+def test_changed_rules_never_count_a_unit_twice(spark):
+    store, raw, patches, rules, backfill = _built(spark)
+    first = _sorted(store.table("panel"))
+    other = spark.createDataFrame([("01001", "01005", "made up")],
+                                  "fips string, new_fips string, reason string")
+    nothing = backfill.limit(0)
+    for _ in range(2):
+        store.change_rules(other, nothing)
+        assert _sorted(store.table("panel")) == _batch_answer(raw, patches, other, nothing)[1]
+    # Later records follow the stored rules.
+    late = spark.createDataFrame([_row("01001", "2001", "4", "40", dt.datetime(2005, 1, 1))],
+                                 RAW_SCHEMA)
+    store.merge(late, patches)
+    assert _sorted(store.table("panel")) \
+        == _batch_answer(raw.unionByName(late), patches, other, nothing)[1]
+    store.build(raw, patches, rules, backfill)
+    assert _sorted(store.table("panel")) == first
+
+
+def test_a_stop_at_any_write_leaves_the_last_state(spark, monkeypatch):
+    store, raw, patches, rules, backfill = _built(spark)
+    late = spark.createDataFrame([_row("01003", "2000", "50", "500", dt.datetime(2005, 1, 1))],
+                                 RAW_SCHEMA)
+    before = {name: _sorted(store.table(name)) for name in ("facts", "crosswalk", "panel")}
+    write, tables = PanelStore._write, []
+
+    def stopping(self, df, name, version):
+        if name == stop_at:
+            raise RuntimeError("stopped")
+        tables.append(name)
+        return write(self, df, name, version)
+
+    monkeypatch.setattr(PanelStore, "_write", stopping)
+    for stop_at in ("records", "facts", "crosswalk", "panel", "events"):
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.merge(late, patches, rules, backfill)
+        again = PanelStore(spark, store.root, store.years)
+        assert {name: _sorted(again.table(name)) for name in before} == before
+    monkeypatch.undo()
+    again.merge(late, patches, rules, backfill)
+    assert _sorted(again.table("panel")) \
+        == _batch_answer(raw.unionByName(late), patches, rules, backfill)[1]
+
+
+def test_an_unreadable_store_is_not_taken_for_an_empty_one(spark, monkeypatch):
+    store, *_ = _built(spark, buckets=3)
+
+    def failing(self, folder):
+        raise OSError("listing failed")
+
+    monkeypatch.setattr("geopanel.sources.files.SharedFiles.names", failing)
+    with pytest.raises(OSError, match="listing failed"):
+        PanelStore(spark, store.root)
+    monkeypatch.undo()
+    assert PanelStore(spark, store.root).buckets == 3
