@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel import preset
 from geopanel.functions import (classify_by_limits, code_concat, has_any_prefix,
-                                project_geometry, ratio_whole, ring_signed_area)
+                                project_geometry, ratio_whole, ring_signed_area, year_text)
 from geopanel.operators.panel import period_slice, reverse_crosswalk
 from geopanel.session import ship_package
 
@@ -123,19 +124,20 @@ def map_layers_all_years(shapes: DataFrame, panel: DataFrame,
                          k: int = preset.MAP_CLASSES) -> DataFrame:
     """The naive layer for every period, each with its own limits.
 
-    Boundaries are projected once and then joined to every period's values;
-    the limits of all periods come out of one grouped aggregation and join
-    back on the period.
+    Values are classed on rows without geometry: the limits of all periods come
+    out of one grouped aggregation and join back on the period.  Boundaries,
+    projected once, are attached last and by their own id.
     """
-    projected = shapes_with_fips(shapes).select(
-        "fips", project_geometry("geometry").alias("geometry"))
+    drawn = shapes_with_fips(shapes)
     values = panel.select("year", "fips", ratio_whole("emp", "estabs").alias("avg_size_estabs"))
-    layer = values.join(projected, "fips", "inner")
+    layer = values.join(drawn.select("fips", "geo_id"), "fips", "inner")
     limits = quantile_limits(layer, "avg_size_estabs", k, ["year"])
-    classed = layer.join(limits, "year", "left")
-    return classed.select("year", "fips", "avg_size_estabs",
-                          classify_by_limits("avg_size_estabs", "limits").alias("class"),
-                          "geometry")
+    classed = layer.join(limits, "year", "left").select(
+        "year", "fips", "geo_id", "avg_size_estabs",
+        classify_by_limits("avg_size_estabs", "limits").alias("class"))
+    projected = drawn.select("geo_id", project_geometry("geometry").alias("geometry"))
+    return classed.join(projected, "geo_id").select("year", "fips", "avg_size_estabs", "class",
+                                                    "geometry")
 
 
 def project_shapes(shapes: DataFrame) -> DataFrame:
@@ -143,24 +145,26 @@ def project_shapes(shapes: DataFrame) -> DataFrame:
     return shapes.select("geo_id", project_geometry("geometry").alias("geometry"))
 
 
-def projected_area(shapes: DataFrame) -> DataFrame:
+def projected_area(shapes: DataFrame, *carry: str) -> DataFrame:
     """Area of each boundary on the equal-area projection, and its published area.
 
+    Columns in ``carry`` are passed through after those.
+
     Signed ring areas are summed, so counter-clockwise rings (holes) subtract.
     """
     p = shapes.where(F.col("geometry").isNotNull()).select(
-        "geo_id", "census_area", project_geometry("geometry").alias("g"))
+        "geo_id", "census_area", project_geometry("geometry").alias("g"), *carry)
     areas = F.transform("g", ring_signed_area)
     total = F.aggregate(areas, F.lit(0.0), lambda acc, a: acc + a)
     return p.select("geo_id", (total / 1e6).alias("area_km2"),
-                    (F.col("census_area") * preset.KM2_PER_SQ_MILE).alias("census_km2"))
+                    (F.col("census_area") * preset.KM2_PER_SQ_MILE).alias("census_km2"),
+                    *carry)
 
 
 def employment_density(panel: DataFrame, crosswalk: DataFrame, shapes: DataFrame,
                        period: str = preset.MAP_YEAR) -> DataFrame:
     """Jobs per km2 of each stable unit, over the boundaries of its members."""
-    areas = projected_area(shapes).join(
-        shapes.select("geo_id", code_concat("state", "county").alias("fips")), "geo_id")
+    areas = projected_area(shapes_with_fips(shapes, None), "fips")
     members = period_slice(crosswalk, period).select("fips", "new_fips").distinct()
     unit_area = (members.join(areas, "fips", "inner")
                  .groupBy("new_fips").agg(F.sum("area_km2").alias("area_km2")))
@@ -200,82 +204,162 @@ def boundary_adjacency(shapes: DataFrame) -> DataFrame:
                         F.element_at("ids", F.col("j") + 1).alias("b")).distinct()
 
 
-def _chain_rings(pdf):
-    """Chains one stable unit's outline segments into closed rings of vertices."""
-    import pandas as pd
+def _split_at_vertices(segments: np.ndarray) -> np.ndarray:
+    """Cuts every segment at the vertices that lie on it.
 
-    unit = pdf["new_fips"].iloc[0]
-    starts: dict[tuple[float, float], list[int]] = {}
-    px, py = pdf["px"].to_numpy(), pdf["py"].to_numpy()
-    qx, qy = pdf["qx"].to_numpy(), pdf["qy"].to_numpy()
-    order = sorted(range(len(pdf)), key=lambda i: (px[i], py[i], qx[i], qy[i]))
-    for i in order:
-        starts.setdefault((px[i], py[i]), []).append(i)
-    used = [False] * len(pdf)
-    rows = []
-    ring_no = 0
-    for first in order:
+    ``segments`` has rows (px, py, qx, qy).  Neighbours then meet in equal
+    segments even where only one of them has a vertex.
+    """
+    points = np.unique(np.concatenate([segments[:, :2], segments[:, 2:]]), axis=0)
+    out = []
+    for px, py, qx, qy in segments:
+        # Points are sorted by x, so only those between the two ends are looked at.
+        a = np.searchsorted(points[:, 0], min(px, qx))
+        b = np.searchsorted(points[:, 0], max(px, qx), side="right")
+        x, y = points[a:b, 0], points[a:b, 1]
+        dx, dy = qx - px, qy - py
+        length = dx * dx + dy * dy
+        along = ((x - px) * dx + (y - py) * dy) / length
+        off = np.abs((x - px) * dy - (y - py) * dx)
+        on = (along > 0) & (along < 1) & (off <= 1e-9 * length)
+        stops = points[a:b][on][np.argsort(along[on])]
+        chain = np.vstack([[px, py], stops, [qx, qy]])
+        out.append(np.hstack([chain[:-1], chain[1:]]))
+    return np.concatenate(out)
+
+
+def _inside(x: float, y: float, ring: np.ndarray) -> bool:
+    """Whether a point lies in a closed ring (crossings of a ray to the right)."""
+    (ax, ay), (bx, by) = ring[:-1].T, ring[1:].T
+    crosses = (ay > y) != (by > y)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        at = ax + (y - ay) * (bx - ax) / (by - ay)
+    return bool(np.count_nonzero(crosses & (at > x)) % 2)
+
+
+def _oriented(rings: list[np.ndarray]) -> list[np.ndarray]:
+    """Outer rings clockwise, holes counter-clockwise, whatever way they were chained."""
+    out = []
+    for k, ring in enumerate(rings):
+        mid = (ring[0] + ring[1]) / 2
+        hole = sum(_inside(*mid, other) for j, other in enumerate(rings) if j != k) % 2
+        area = np.sum(ring[:-1, 0] * ring[1:, 1] - ring[1:, 0] * ring[:-1, 1])
+        out.append(ring if (area > 0) == bool(hole) else ring[::-1])
+    return out
+
+
+def outline_rings(segments: np.ndarray) -> list[np.ndarray]:
+    """Closed rings around the area that the boundaries in ``segments`` cover together.
+
+    A stretch that two boundaries share is interior and cancels, in whatever
+    direction each runs.  Raises an error when the rest doesn't close.
+    """
+    cut = _split_at_vertices(segments)
+    ends = np.sort(np.ascontiguousarray(cut).view([("x", "f8"), ("y", "f8")]).reshape(-1, 2), axis=1)
+    pairs, times = np.unique(ends.view("f8").reshape(-1, 4), axis=0, return_counts=True)
+    left = pairs[times % 2 == 1]
+    at: dict[tuple[float, float], list[int]] = {}
+    for i, (px, py, qx, qy) in enumerate(left.tolist()):
+        at.setdefault((px, py), []).append(i)
+        at.setdefault((qx, qy), []).append(i)
+    used = np.zeros(len(left), dtype=bool)
+    rings = []
+    for first in range(len(left)):
         if used[first]:
             continue
-        ring = [(px[first], py[first])]
-        i = first
-        while True:
+        start, end = tuple(left[first, :2].tolist()), tuple(left[first, 2:].tolist())
+        used[first] = True
+        ring = [start, end]
+        while end != start:
+            i = next((i for i in at[end] if not used[i]), None)
+            if i is None:
+                raise ValueError(f"the outline is open at {end}")
             used[i] = True
-            end = (qx[i], qy[i])
+            p, q = tuple(left[i, :2].tolist()), tuple(left[i, 2:].tolist())
+            end = q if p == end else p
             ring.append(end)
-            if end == ring[0]:
-                break
-            nxt = [j for j in starts.get(end, []) if not used[j]]
-            if not nxt:
-                break
-            i = nxt[0]
-        for k, (x, y) in enumerate(ring):
-            rows.append((unit, ring_no, k, float(x), float(y)))
-        ring_no += 1
-    return pd.DataFrame(rows, columns=["new_fips", "ring", "vertex", "x", "y"])
+        rings.append(np.array(ring))
+    return _oriented(rings)
+
+
+def _merged_outline(pdf):
+    """One merged unit's outline as a geometry value."""
+    import pandas as pd
+
+    rings = outline_rings(pdf[["px", "py", "qx", "qy"]].to_numpy())
+    return pd.DataFrame({"new_fips": [pdf["new_fips"].iloc[0]], "geometry": [
+        [[{"x": x, "y": y} for x, y in ring.tolist()] for ring in rings]]})
 
 
 def dissolve_members(shapes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One outline per stable unit: the union of its member codes' boundaries.
 
-    Member boundaries are cut into directed segments, tagged with their
-    stable code.  A segment that two members of the same unit share (once in
-    each direction, as neighbours share identical edge vertices) is interior
-    and cancels; this is a group-by on the undirected segment.  The remaining
-    outline segments of each unit are chained into closed rings by a grouped
-    pandas step, one task per stable unit holding only that unit's outline,
-    and the rings are reassembled with Spark's array functions.  Returns
-    ``new_fips, members, member_count, geometry``.
+    A unit with one boundary keeps it as it is.  The boundaries of merged units
+    are cut into segments.  Those that two members share exactly cancel in a
+    group-by; what is left of each unit is merged in a task of its own (see
+    :func:`outline_rings`).  Returns ``new_fips, members, member_count, geometry``.
     """
     ship_package(shapes.sparkSession)
     members = crosswalk.select("fips", "new_fips").distinct()
     s = shapes_with_fips(shapes, None).where(F.col("geometry").isNotNull()) \
         .join(members, "fips", "inner")
-    rings = s.select("new_fips", "fips", F.explode("geometry").alias("ring"))
+    units = s.groupBy("new_fips").agg(F.sort_array(F.collect_set("fips")).alias("members"),
+                                      F.count("*").alias("boundaries"))
+    alone = s.join(units.where("boundaries = 1").select("new_fips"), "new_fips", "left_semi")
+    several = s.join(units.where("boundaries > 1").select("new_fips"), "new_fips", "left_semi")
+    rings = several.select("new_fips", F.explode("geometry").alias("ring"))
     n = F.size("ring")
     pairs = F.arrays_zip(F.slice("ring", 1, F.greatest(n - 1, F.lit(0))).alias("p"),
                          F.slice("ring", 2, F.greatest(n - 1, F.lit(0))).alias("q"))
-    seg = rings.select("new_fips", F.explode(pairs).alias("s")).select(
-        "new_fips", F.col("s.p.x").alias("px"), F.col("s.p.y").alias("py"),
-        F.col("s.q.x").alias("qx"), F.col("s.q.y").alias("qy"))
-    seg = seg.where((F.col("px") != F.col("qx")) | (F.col("py") != F.col("qy")))
-    p = F.struct(F.col("px").alias("x"), F.col("py").alias("y"))
-    q = F.struct(F.col("qx").alias("x"), F.col("qy").alias("y"))
-    lo, hi = F.least(p, q), F.greatest(p, q)
-    counted = seg.groupBy("new_fips", lo.alias("lo"), hi.alias("hi")).agg(
-        F.count("*").alias("n"), F.first(F.struct("px", "py", "qx", "qy")).alias("d"))
-    outline = counted.where(F.col("n") == 1).select(
-        "new_fips", "d.px", "d.py", "d.qx", "d.qy")
-    flat = outline.groupBy("new_fips").applyInPandas(
-        _chain_rings, "new_fips string, ring int, vertex int, x double, y double")
-    ring_rows = flat.groupBy("new_fips", "ring").agg(
-        F.array_sort(F.collect_list(F.struct("vertex", "x", "y"))).alias("v"))
-    ring_rows = ring_rows.select(
-        "new_fips", "ring",
-        F.transform("v", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))).alias("r"))
-    geometry = ring_rows.groupBy("new_fips").agg(
-        F.array_sort(F.collect_list(F.struct("ring", "r"))).alias("g"))
-    geometry = geometry.select("new_fips", F.transform("g", lambda x: x["r"]).alias("geometry"))
-    member_lists = s.groupBy("new_fips").agg(F.sort_array(F.collect_set("fips")).alias("members"))
-    return member_lists.join(geometry, "new_fips", "left").select(
+    seg = rings.select("new_fips", F.explode(pairs).alias("s")).where("s.p <> s.q")
+    left = seg.groupBy("new_fips", F.least("s.p", "s.q").alias("lo"),
+                       F.greatest("s.p", "s.q").alias("hi")) \
+        .agg(F.count("*").alias("n")).where("n % 2 = 1") \
+        .select("new_fips", F.col("lo.x").alias("px"), F.col("lo.y").alias("py"),
+                F.col("hi.x").alias("qx"), F.col("hi.y").alias("qy"))
+    merged = left.groupBy("new_fips").applyInPandas(
+        _merged_outline, "new_fips string, geometry array<array<struct<x:double,y:double>>>")
+    outlines = alone.select("new_fips", "geometry").unionByName(merged)
+    return units.join(outlines, "new_fips", "left").select(
         "new_fips", "members", F.size("members").cast("int").alias("member_count"), "geometry")
+
+
+def boundaries_by_year(versions: DataFrame) -> DataFrame:
+    """``fips``, ``year`` and the ``version_id`` of the boundary in force.
+
+    Of several, the one that began last counts, then the smallest id.
+    """
+    v = versions.where("first_year <= last_year").select(
+        code_concat("state", "county").alias("fips"), "version_id", "first_year",
+        F.explode(F.sequence("first_year", "last_year")).alias("y"))
+    best = F.min_by("version_id", F.struct(-F.col("first_year"), "version_id"))
+    return v.groupBy("fips", year_text("y").alias("year")).agg(best.alias("version_id"))
+
+
+def weighted_reverse_crosswalk(panel: DataFrame, crosswalk: DataFrame, population: DataFrame,
+                               versions: DataFrame) -> DataFrame:
+    """Splits each stable unit's totals over its member codes by population.
+
+    A member weighs its population of the year, or the latest earlier one when
+    that is null, or nothing without a row.  Members of a unit without any
+    weight get equal shares.  Each row has the member's boundary of that year,
+    null when there is none.  The members' values add up to the panel row.
+    """
+    known = F.last("population", ignorenulls=True).over(
+        Window.partitionBy("fips").orderBy("year").rowsBetween(Window.unboundedPreceding, 0))
+    weights = population.select("fips", "year", "population").distinct().select(
+        "fips", year_text("year").alias("year"), known.alias("weight"))
+    members = crosswalk.select("fips", "year", "new_fips").join(weights, ["fips", "year"], "left") \
+        .fillna(0, ["weight"])
+    totals = members.groupBy("year", "new_fips").agg(F.sum("weight").alias("total"),
+                                                     F.count("*").alias("members"))
+    values = panel.select("year", F.col("fips").alias("new_fips"), "estabs", "emp", "tot_wages")
+    share = F.when(F.col("total") != 0, F.col("weight") / F.col("total")).otherwise(1 / F.col("members"))
+    split = members.join(totals.join(values, ["year", "new_fips"]), ["year", "new_fips"]) \
+        .withColumn("share", share)
+    drawn = versions.select("version_id", project_geometry("geometry").alias("geometry"))
+    return split.join(boundaries_by_year(versions), ["fips", "year"], "left") \
+        .join(drawn, "version_id", "left") \
+        .select("year", "new_fips", "fips", "share",
+                *[(F.col("share") * F.col(c)).alias(c) for c in ("estabs", "emp", "tot_wages")],
+                "geometry")

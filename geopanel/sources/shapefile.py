@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,7 @@ class _ShapefileReader(DataSourceReader):
         self.fields = json.loads(options["fields"])
         self.encoding = options.get("encoding", "utf-8")
         self.per_partition = int(options.get("records_per_partition", 100_000))
+        self.batch_bytes = int(options.get("batch_bytes", 64 << 20))
 
     def partitions(self):
         fs, base = _fs(self.folder)
@@ -143,18 +145,27 @@ class _ShapefileReader(DataSourceReader):
         with fs.open_input_file(partition.stem + ".shx") as f:
             f.seek(100 + 8 * partition.start)
             index = np.frombuffer(f.read(8 * count), dtype=">i4").reshape(count, 2)
+        # A batch ends where its shapes pass the wanted size.
+        filled = np.cumsum(index[:, 1].astype(np.int64) * 2) // self.batch_bytes
+        edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), count]
+        for a, b in pairwise(edges):
+            yield self._batch(fs, partition.stem, partition.start + a, index[a:b])
+
+    def _batch(self, fs, stem: str, start: int, index: np.ndarray) -> pa.RecordBatch:
+        """The records from ``start`` on whose places in the geometry file ``index`` gives."""
+        count = len(index)
         parts, points = [], []
-        with fs.open_input_file(partition.stem + ".shp") as f:
+        with fs.open_input_file(stem + ".shp") as f:
             for offset, words in index:
                 f.seek(int(offset) * 2 + 8)
                 starts, xy = parse_record(f.read(int(words) * 2))
                 parts.append(starts)
                 points.append(xy)
-        with fs.open_input_file(partition.stem + ".dbf") as f:
+        with fs.open_input_file(stem + ".dbf") as f:
             header_len, = struct.unpack("<H", f.read(10)[8:10])
             f.seek(0)
             _, header_len, record_len, layout = _dbf_layout(f.read(header_len))
-            f.seek(header_len + record_len * partition.start)
+            f.seek(header_len + record_len * start)
             block = f.read(record_len * count)
         keep, values = [], [[] for _ in self.fields]
         for i in range(count):
@@ -171,7 +182,7 @@ class _ShapefileReader(DataSourceReader):
                 values[j].append(text or None)
         geometry = rings_array([parts[i] for i in keep], [points[i] for i in keep]).cast(_RINGS)
         arrays = [pa.array(v, pa.string()) for v in values] + [geometry]
-        yield pa.RecordBatch.from_arrays(arrays, names=[*self.fields, "geometry"])
+        return pa.RecordBatch.from_arrays(arrays, names=[*self.fields, "geometry"])
 
 
 class ShapefileSource(DataSource):
