@@ -54,8 +54,3 @@ def has_any_suffix(code: ColumnOrName, suffixes: Iterable[str]) -> Column:
 def year_text(year: ColumnOrName) -> Column:
     """A whole-number year as four-digit text, the form facts store it in."""
     return F.format_string("%04d", _col(year).cast("int"))
-
-
-def period_label(year: ColumnOrName, prefix: str = "") -> Column:
-    """A year as text with an optional prefix, e.g. ``fips_1983``."""
-    return F.concat(F.lit(prefix), _col(year).cast("string"))

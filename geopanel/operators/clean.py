@@ -63,23 +63,49 @@ def latest_records(raw: DataFrame, key: Iterable[str] = preset.RECORD_KEY,
     return out.select(*key, *[F.col("_v")[c].alias(c) for c in rest], order)
 
 
+def sole_records(raw: DataFrame, key: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """One row per record key of an extract that has one version of each record.
+
+    Exact repeats count once; two different rows for one key fail the job,
+    since nothing tells which is the later.
+    """
+    key, columns = list(key), list(columns)
+    content = F.xxhash64(*[c for c in raw.columns if c not in key])
+    rows = raw.groupBy(*key).agg(F.min(F.struct(*columns)).alias("_v"), F.min(content).alias("_lo"),
+                                 F.max(content).alias("_hi"))
+    clash = F.raise_error(F.concat(F.lit("two different rows for record "),
+                                   F.concat_ws(" ", *key))).cast("string")
+    first, *rest = key
+    return rows.select(F.when(F.col("_lo") != F.col("_hi"), clash).otherwise(F.col(first)).alias(first),
+                       *rest, *[F.col("_v")[c].alias(c) for c in columns])
+
+
 def patch_actions(patches: DataFrame) -> DataFrame:
     """One row per patched cell (fips, year): whether it is deleted, and its recode.
 
-    Repeated patches act once.  Two recodes of one cell to different codes
-    fail the job rather than pick one.
+    Repeated patches act once.  ``_recode`` and ``_other`` differ when two
+    patches recode the cell to different codes (see :func:`_recoded`).
     """
     recode = F.when(F.col("action") == "recode", F.col("new_fips"))
     agg = (patches.groupBy("fips", "year")
            .agg(F.max((F.col("action") == "delete").cast("int")).alias("_del"),
                 F.min(recode).alias("_lo"), F.max(recode).alias("_hi")))
-    conflict = F.raise_error(F.concat(
-        F.lit("conflicting recode patches for "), F.col("fips"), F.lit(" "), F.col("year")))
     return agg.select(
         F.col("fips").alias("_pfips"), F.col("year").alias("_pyear"),
-        (F.col("_del") == 1).alias("_delete"),
-        F.when(F.col("_lo") != F.col("_hi"), conflict.cast("string"))
-        .otherwise(F.col("_lo")).alias("_recode"))
+        (F.col("_del") == 1).alias("_delete"), F.col("_lo").alias("_recode"),
+        F.col("_hi").alias("_other"))
+
+
+def _recoded(code: str) -> Column:
+    """The code a row carries after its patches.
+
+    A row whose cell has two different recodes fails the job rather than pick
+    one; patches of cells that no row has do nothing.
+    """
+    conflict = F.raise_error(F.concat(
+        F.lit("conflicting recode patches for "), F.col("_pfips"), F.lit(" "), F.col("_pyear")))
+    return F.when(F.col("_recode") != F.col("_other"), conflict.cast("string")) \
+        .otherwise(F.coalesce(F.col("_recode"), F.col(code)))
 
 
 def patch_keyed_rows(rows: DataFrame, patches: DataFrame,
@@ -94,7 +120,7 @@ def patch_keyed_rows(rows: DataFrame, patches: DataFrame,
     joined = rows.join(acts, (F.col(code) == F.col("_pfips")) & (F.col(year) == F.col("_pyear")),
                        "left")
     kept = joined.where(~F.coalesce(F.col("_delete"), F.lit(False)))
-    patched = F.coalesce(F.col("_recode"), F.col(code))
+    patched = _recoded(code)
     return kept.select(*[patched.alias(code) if c == code else F.col(c) for c in rows.columns])
 
 
@@ -103,8 +129,14 @@ def fact_records(raw: DataFrame,
                  states: Iterable[str] = preset.EXCLUDED_STATES,
                  suffixes: Iterable[str] = preset.PSEUDO_SUFFIXES,
                  measures: Iterable[str] = tuple(preset.FACT_MEASURES)) -> DataFrame:
-    """Latest in-scope records: record key, ``loaded_at`` and the raw measures."""
+    """Latest in-scope records: record key, ``loaded_at`` and the raw measures.
+
+    An extract without arrival times must hold one version of each record
+    (see :func:`sole_records`).
+    """
     scoped = exclude_codes(scope_filter(raw, scope), "area_fips", states, suffixes)
+    if "loaded_at" not in raw.columns:
+        return sole_records(scoped, preset.RECORD_KEY, measures)
     return latest_records(scoped, preset.RECORD_KEY, "loaded_at", list(measures))
 
 
@@ -134,7 +166,8 @@ def patched_code(records: DataFrame, patches: DataFrame, code: str = "area_fips"
     joined = records.join(acts, (F.col(code) == F.col("_pfips")) & (F.col(year) == F.col("_pyear")),
                           "left")
     return joined.select(*records.columns,
-                         F.coalesce(F.col("_recode"), F.col(code)).alias("patched_fips"))
+                         F.when(F.coalesce("_delete", F.lit(False)), F.col(code))
+                         .otherwise(_recoded(code)).alias("patched_fips"))
 
 
 def clean_facts(raw: DataFrame, patches: DataFrame,

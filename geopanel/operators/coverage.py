@@ -20,9 +20,12 @@ from geopanel import preset
 
 
 def observed_keys(facts: DataFrame, years: Iterable[int] = preset.YEARS) -> DataFrame:
-    """Distinct (fips, year) of the facts within the period, with the year as int."""
+    """Distinct (fips, year) of the facts within the period, with the year as int.
+
+    A year that is not a number lies in no period.
+    """
     years = list(years)
-    y = F.col("year").cast("int")
+    y = F.col("year").try_cast("int")
     return (facts.where(y.between(min(years), max(years)))
             .select("fips", y.alias("y")).distinct())
 
@@ -83,7 +86,8 @@ def coverage_gaps(facts: DataFrame, years: Iterable[int] = preset.YEARS) -> Data
     kind is ``leading`` when the run starts in the first year, ``trailing``
     when it ends in the last, else ``interior``.  A window over each code's
     observed years (at most one row per year) finds the interior runs; the
-    first and last observed years give the leading and trailing ones.
+    first and last observed years give the leading and trailing ones.  A code
+    seen only outside the period has one leading run over all of it.
     """
     years = list(years)
     first, last = min(years), max(years)
@@ -99,7 +103,10 @@ def coverage_gaps(facts: DataFrame, years: Iterable[int] = preset.YEARS) -> Data
         .select("fips", F.lit(first).alias("first"), (F.col("y") - 1).alias("last"), "n")
     trailing = marked.where(F.col("next").isNull() & (F.col("y") < last)) \
         .select("fips", (F.col("y") + 1).alias("first"), F.lit(last).alias("last"), "n")
-    runs = interior.unionByName(leading).unionByName(trailing)
+    absent = facts.select("fips").distinct().join(keys, "fips", "left_anti").select(
+        "fips", F.lit(first).alias("first"), F.lit(last).alias("last"),
+        F.lit(0).cast("long").alias("n"))
+    runs = interior.unionByName(leading).unionByName(trailing).unionByName(absent)
     kind = (F.when(F.col("first") == first, "leading")
             .when(F.col("last") == last, "trailing").otherwise("interior"))
     return runs.select("fips", F.col("first").cast("int"), F.col("last").cast("int"),

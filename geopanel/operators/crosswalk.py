@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from geopanel import preset
 from geopanel.functions import year_text
+from geopanel.operators.lineage import notice_codes
 from geopanel.session import checkpoint_dir
 
 
@@ -226,3 +227,40 @@ def rule_coverage(facts: DataFrame, rules: DataFrame, backfill: DataFrame,
         F.count_if(~obs & ~bf).cast("int").alias("years_uncovered"),
         F.min(F.when(obs, F.col("year"))).alias("first_observed"),
         F.max(F.when(obs, F.col("year"))).alias("last_observed"))
+
+
+def rules_for_period(facts: DataFrame, rules: DataFrame, notices: DataFrame,
+                     years: Iterable[int], always: str = preset.CITY_REASON) -> DataFrame:
+    """The remap rules that a sub-period needs.
+
+    A target and all codes that map to it form a group.  A group's rules apply
+    when something happened to it in the period: a member has facts in some of
+    the years but not all, or a notice of a decade that overlaps the period names
+    two or more members.  Rules with the reason ``always`` apply in any case.
+    """
+    years = list(years)
+    r = rules.select("fips", "new_fips", "reason").distinct()
+    member = r.select("new_fips", F.explode(F.array("fips", "new_fips")).alias("fips")).distinct()
+    seen = facts.where(F.col("year").isin(preset.year_labels(years))) \
+        .groupBy("fips").agg(F.count_distinct("year").alias("n"))
+    broken = member.join(seen.where(F.col("n") < len(years)), "fips").select("new_fips")
+    decade = F.regexp_extract("decade", r"^(\d{4})", 1).try_cast("int")
+    named = notices.where(decade.between(min(years) - 9, max(years))) \
+        .select("notice_id", F.explode(notice_codes("text")).alias("fips")).join(member, "fips") \
+        .groupBy("notice_id", "new_fips").agg(F.count_distinct("fips").alias("n")) \
+        .where("n >= 2").select("new_fips")
+    changed = broken.unionByName(named).distinct().withColumn("_changed", F.lit(True))
+    return r.join(changed, "new_fips", "left") \
+        .where(F.col("_changed") | (F.col("reason") == always)).select("fips", "new_fips", "reason")
+
+
+def crosswalk_for_period(facts: DataFrame, rules: DataFrame, backfill: DataFrame,
+                         years: Iterable[int]) -> DataFrame:
+    """The crosswalk of a sub-period under the rules given for it.
+
+    Backfill ranges count only for codes that one of the rules remaps.
+    """
+    labels = preset.year_labels(years)
+    ranges = backfill.join(rules.select("fips").distinct(), "fips", "left_semi")
+    return build_crosswalk(facts.where(F.col("year").isin(labels)), rules, ranges) \
+        .where(F.col("year").isin(labels))

@@ -63,15 +63,17 @@ def location_quotients(ind_panel: DataFrame, sector_digits: int = 2) -> DataFram
     """Sector location quotients per (year, stable code, sector).
 
     lq = (e / unit total) / (sector total / all total) within the year; null
-    when a divisor is 0.  The three totals are aggregations joined back.
+    when a divisor is 0.  The totals are aggregations joined back.  Those of
+    sectors have at most a row per year and ``sector_digits``-digit code, a
+    bound that doesn't grow with the data, so they are broadcast.
     """
     rows = ind_panel.where(F.length("industry_code") == sector_digits) \
         .select("year", "fips", "industry_code", "emp")
     unit = rows.groupBy("year", "fips").agg(F.sum("emp").alias("unit_total"))
     sector = rows.groupBy("year", "industry_code").agg(F.sum("emp").alias("sector_total"))
     total = rows.groupBy("year").agg(F.sum("emp").alias("all_total"))
-    j = rows.join(unit, ["year", "fips"]).join(sector, ["year", "industry_code"]) \
-        .join(total, "year")
+    shares = sector.join(total, "year")
+    j = rows.join(unit, ["year", "fips"]).join(F.broadcast(shares), ["year", "industry_code"])
     share = F.when(F.col("unit_total") != 0, F.col("emp") / F.col("unit_total"))
     base = F.when(F.col("all_total") != 0, F.col("sector_total") / F.col("all_total"))
     lq = F.when(base != 0, share / base)

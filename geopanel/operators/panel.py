@@ -132,10 +132,11 @@ def state_year_rollup(panel: DataFrame, measures: Iterable[str] = preset.PANEL_S
 def totals_conservation(facts: DataFrame, panel: DataFrame, measure: str = "tot_wages") -> DataFrame:
     """Per fact year: the measure's total in the facts and in the panel.
 
-    Returns ``year, facts_wages, panel_wages, equal``.
+    Nulls add nothing, so a year without any value totals 0.  Returns
+    ``year, facts_wages, panel_wages, equal``.
     """
-    f = (facts.groupBy("year")
-         .agg(F.sum(strict_whole_number(measure, measure)).alias("facts_wages")))
+    f = facts.groupBy("year").agg(F.coalesce(
+        F.sum(strict_whole_number(measure, measure)), F.lit(0)).alias("facts_wages"))
     p = panel.groupBy("year").agg(F.sum(measure).alias("panel_wages"))
     j = f.join(p, "year", "left")
     return j.select("year", F.col("facts_wages").cast("long"), F.col("panel_wages").cast("long"),

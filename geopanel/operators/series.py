@@ -8,13 +8,13 @@ merged with a weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.functions import year_text
+from geopanel.functions import strict_whole_number, year_text
 
 
 def series_in_period(series: DataFrame, years: Iterable[int] = preset.YEARS) -> DataFrame:
@@ -93,3 +93,27 @@ def per_capita(panel: DataFrame, pop: DataFrame, per: int = 1000) -> DataFrame:
                                                  ["year", "fips"], "inner")
     rate = F.when(F.col("population") != 0, per * F.col("emp") / F.col("population"))
     return j.select("year", "fips", "emp", "population", rate.alias(f"emp_per_{per}"))
+
+
+def harmonize(series: DataFrame, crosswalk: DataFrame, sums: Iterable[str],
+              averages: Mapping[str, str], code: str = "fips",
+              year: str = "year") -> tuple[DataFrame, DataFrame]:
+    """Any yearly series on stable codes, and the rows the crosswalk cannot map.
+
+    ``sums`` names the columns to add up, as whole numbers; ``averages`` maps
+    each column to average to the column that weighs it.  Both may be number
+    text.  The result has a row per (year, stable code) with a mapped row:
+    ``year, fips``, then the named columns.
+    """
+    sums = list(sums)
+    x = crosswalk.select(F.col("fips").alias("_code"), F.col("year").alias("_year"), "new_fips")
+    matches = (F.col(code) == F.col("_code")) & (F.col(year) == F.col("_year"))
+    pairs = [(f"_v{k}", f"_w{k}", v, w) for k, (v, w) in enumerate(averages.items())]
+    numbers = series.join(x, matches).select(
+        F.col("_year").alias("year"), F.col("new_fips").alias("fips"),
+        *[strict_whole_number(c, c).alias(c) for c in sums],
+        *[F.col(c).cast("double").alias(name) for v, w, a, b in pairs for name, c in ((v, a), (w, b))])
+    merged = numbers.groupBy("year", "fips").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums],
+        *[weighted_mean(v, w).alias(name) for v, w, name, _ in pairs])
+    return merged, series.join(x, matches, "left_anti")

@@ -20,6 +20,7 @@ from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
 from geopanel.session import checkpoint_dir, output_path
 from geopanel.sources import csv as csv_io
+from geopanel.sources.archives import read_annual_archives
 from geopanel.sources.tables import Inputs
 
 
@@ -95,12 +96,12 @@ def unit_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The panel rows of the map year."""
-    return panel.period_slice(Stages(spark, folder).panel, preset.MAP_YEAR)
+    return panel.period_slice(Stages(spark, folder, years=[preset.MAP_YEAR]).panel, preset.MAP_YEAR)
 
 
 def reverse_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each stable unit's map-year values copied to every member code."""
-    s = Stages(spark, folder, keep=("facts", "crosswalk"))
+    s = Stages(spark, folder, keep=("facts", "crosswalk"), years=[preset.MAP_YEAR])
     return panel.reverse_crosswalk(s.panel, s.crosswalk, preset.MAP_YEAR)
 
 
@@ -117,8 +118,9 @@ def panel_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_growth_units(spark: SparkSession, folder: str) -> DataFrame:
     """The ten stable units with the largest employment growth, first to last year."""
-    return panel.top_growth(Stages(spark, folder, keep=("facts", "panel")).panel,
-                            str(preset.FIRST_YEAR), str(preset.LAST_YEAR), 10)
+    ends = [str(preset.FIRST_YEAR), str(preset.LAST_YEAR)]
+    s = Stages(spark, folder, keep=("facts", "panel"), years=ends)
+    return panel.top_growth(s.panel, *ends, 10)
 
 
 def state_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,25 +291,25 @@ def projected_unit_area(spark: SparkSession, folder: str) -> DataFrame:
 
 def boundary_value_join(spark: SparkSession, folder: str) -> DataFrame:
     """Map-year values attached to boundaries; shapes without a value drop out."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, years=[preset.MAP_YEAR])
     return maps.boundary_value_join(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
 
 
 def naive_map_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Classed, projected map layer of the map year; merged codes are holes."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, years=[preset.MAP_YEAR])
     return maps.naive_map_layer(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
 
 
 def filled_map_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Classed, projected layer with member boundaries showing their unit's value."""
-    s = Stages(spark, folder, keep=("facts", "crosswalk"))
+    s = Stages(spark, folder, keep=("facts", "crosswalk"), years=[preset.MAP_YEAR])
     return maps.filled_map_layer(s.inputs.county_shapes, s.panel, s.crosswalk, preset.MAP_YEAR)
 
 
 def map_hole_report(spark: SparkSession, folder: str) -> DataFrame:
     """Boundaries that are holes in the naive map and filled in the other."""
-    s = Stages(spark, folder, keep=("facts", "crosswalk", "panel"))
+    s = Stages(spark, folder, keep=("facts", "crosswalk", "panel"), years=[preset.MAP_YEAR])
     shapes = s.inputs.county_shapes
     naive = maps.naive_map_layer(shapes, s.panel, preset.MAP_YEAR)
     filled = maps.filled_map_layer(shapes, s.panel, s.crosswalk, preset.MAP_YEAR)
@@ -316,14 +318,14 @@ def map_hole_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Legend limits of the naive map layer."""
-    s = Stages(spark, folder)
+    s = Stages(spark, folder, years=[preset.MAP_YEAR])
     layer = maps.boundary_value_join(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
     return maps.quantile_breaks(layer, "avg_size_estabs", preset.MAP_CLASSES)
 
 
 def quantile_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Each row of the naive map layer with its quantile class."""
-    s = Stages(spark, folder, keep=("facts", "panel"))
+    s = Stages(spark, folder, keep=("facts", "panel"), years=[preset.MAP_YEAR])
     layer = maps.boundary_value_join(s.inputs.county_shapes, s.panel, preset.MAP_YEAR)
     return maps.quantile_classify(layer, "avg_size_estabs", preset.MAP_CLASSES) \
         .select("fips", "avg_size_estabs", "class")
@@ -337,7 +339,7 @@ def map_layers_all_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def employment_density(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs per km2 of each stable unit in the map year, over its members' boundaries."""
-    s = Stages(spark, folder, keep=("facts", "crosswalk"))
+    s = Stages(spark, folder, keep=("facts", "crosswalk"), years=[preset.MAP_YEAR])
     return maps.employment_density(s.panel, s.crosswalk, s.inputs.county_shapes, preset.MAP_YEAR)
 
 
@@ -351,11 +353,11 @@ def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 def validate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each format rule; failing rows go to ``raw_quarantine``.
 
-    One scan writes the failing rows with the rules they break; the counts
-    are read from that quarantine, which holds every failure.  The rows that
-    pass are :func:`geopanel.operators.quality.passing_rows`, handed on
-    unchanged to whatever reads the extract next.
+    The failing rows are written with the rules they break, and the counts are
+    read from that quarantine.  The rows that pass go, unchanged, to
+    ``raw_checked`` for whatever reads the extract next.
     """
+    write_output(spark, quality.passing_rows(Inputs(spark, folder).qcew_annual), "raw_checked")
     quarantine = write_output(spark, quality.failing_rows(Inputs(spark, folder).qcew_annual),
                               "raw_quarantine")
     return quality.rule_failure_counts(quarantine)
@@ -501,3 +503,71 @@ def rule_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per remap rule: years its source is observed, backfilled, or neither."""
     s = Stages(spark, folder, keep=())
     return crosswalk.rule_coverage(s.facts, s.inputs.unit_rules, s.inputs.backfill_ranges)
+
+
+# Other series, periods and sources ------------------------------------------
+
+def harmonize_any_series(spark: SparkSession, folder: str) -> DataFrame:
+    """All-owners county totals on stable codes: wages summed, weekly wage averaged.
+
+    Rows that the crosswalk cannot map go to ``unmatched_series_rows``.
+    """
+    s = Stages(spark, folder, keep=())
+    t = s.inputs
+    sums = ["total_annual_wages", "taxable_annual_wages"]
+    averages = {"annual_avg_wkly_wage": "annual_avg_emplvl"}
+    rows = clean.latest_records(
+        clean.scope_filter(t.qcew_annual, {"own_code": "0", "agglvl_code": "70"}),
+        columns=[*sums, *averages, *averages.values()])
+    merged, unmatched = series.harmonize(clean.patch_keyed_rows(rows, t.row_patches), s.crosswalk,
+                                         sums, averages, code="area_fips")
+    write_output(spark, unmatched, "unmatched_series_rows")
+    return merged
+
+
+def crosswalk_by_period(spark: SparkSession, folder: str,
+                        years=range(1990, preset.LAST_YEAR + 1)) -> DataFrame:
+    """A crosswalk for part of the period, merging only units that changed in it.
+
+    Writes it as ``period_crosswalk``, and the rules it left out as
+    ``rules_left_out``.
+    """
+    s = Stages(spark, folder)
+    t = s.inputs
+    rules = crosswalk.rules_for_period(s.facts, t.unit_rules, t.change_notices, years).checkpoint()
+    write_output(spark, t.unit_rules.distinct().join(rules, ["fips", "new_fips", "reason"],
+                                                     "left_anti"), "rules_left_out")
+    return write_output(spark, crosswalk.crosswalk_for_period(s.facts, rules, t.backfill_ranges, years),
+                        "period_crosswalk")
+
+
+def weighted_reverse_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stable unit's totals split over its members by population, on each year's boundaries."""
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
+    return maps.weighted_reverse_crosswalk(s.panel, s.crosswalk, s.inputs.area_population,
+                                           s.inputs.county_shape_versions)
+
+
+def panel_from_archives(spark: SparkSession, archives: str, patches: DataFrame | None = None,
+                        rules: DataFrame | None = None, backfill: DataFrame | None = None,
+                        manifest=None) -> DataFrame:
+    """From the published yearly archives to the stable-unit panel.
+
+    ``archives`` is their folder and ``manifest`` names them (see
+    :func:`geopanel.sources.archives.read_annual_archives`).  Patches, rules and
+    backfill ranges that are not given are the built-in US county ones.  Writes
+    ``clean_facts_csv``, ``presence_grid_csv`` (in code order),
+    ``crosswalk_csv`` and ``panel_csv`` as headed CSV for use with other data.
+    """
+    checkpoint_dir(spark)
+    given = (rules, backfill, patches)
+    rules, backfill, patches = (own if table is None else table for table, own in
+                                zip(given, preset.us_county_tables(spark), strict=True))
+    facts = clean.clean_facts(read_annual_archives(spark, archives, manifest), patches).checkpoint()
+    xw = crosswalk.build_crosswalk(facts, rules, backfill).checkpoint()
+    result = panel.panel_from_facts(facts, xw).checkpoint()
+    for name, table in (("clean_facts", facts), ("crosswalk", xw),
+                        ("presence_grid", coverage.presence_grid(facts).orderBy("fips"))):
+        csv_io.write_headed_csv(table, output_path(spark, f"{name}_csv"))
+    csv_io.export_panel_csv(result, spark, "panel_csv")
+    return result

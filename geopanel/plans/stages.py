@@ -6,13 +6,18 @@ and checkpointed to the session's reliable checkpoint folder when first
 built, so later reads use stored rows instead of re-running the raw scan,
 and the lineage stays short when an executor is lost.  The facts feed both
 the crosswalk and the panel, so they are kept by default.
+
+A job about some years only names them.  Every key on the way to the panel
+holds the year, so the raw scan is filtered to them and no other year is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopanel.operators.clean import clean_facts
 from geopanel.operators.crosswalk import build_crosswalk
@@ -25,25 +30,30 @@ class Stages:
     """Clean facts, crosswalk and panel of the tables in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str,
-                 keep: tuple[str, ...] = ("facts",)):
+                 keep: tuple[str, ...] = ("facts",), years: Iterable[str] | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.keep = set(keep)
+        self.years = None if years is None else list(years)
         if self.keep:
             checkpoint_dir(spark)
 
+    def _of_years(self, df: DataFrame) -> DataFrame:
+        return df if self.years is None else df.where(F.col("year").isin(self.years))
+
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
         return df.checkpoint() if name in self.keep else df
 
     @cached_property
     def facts(self) -> DataFrame:
         t = self.inputs
-        return self._kept("facts", clean_facts(t.qcew_annual, t.row_patches))
+        return self._kept("facts", clean_facts(self._of_years(t.qcew_annual), t.row_patches))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
         t = self.inputs
-        return self._kept("crosswalk", build_crosswalk(self.facts, t.unit_rules, t.backfill_ranges))
+        return self._kept("crosswalk", self._of_years(
+            build_crosswalk(self.facts, t.unit_rules, t.backfill_ranges)))
 
     @cached_property
     def panel(self) -> DataFrame:

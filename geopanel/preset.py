@@ -153,6 +153,9 @@ US_COUNTY_PATCHES = (
     ("55901", "1983", "recode", "55078"),
 )
 
+# The reason given for rules that join an independent city with the county around it.
+CITY_REASON = "independent city combined with surrounding county"
+
 
 def us_county_tables(spark):
     """The preset's rules, backfill ranges and patches as DataFrames."""

@@ -16,6 +16,8 @@ field is null and a quoted empty field is the empty string.
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import zipfile
 from collections.abc import Iterable, Iterator
@@ -58,6 +60,14 @@ def period_manifest(spark: SparkSession, first: int = preset.FIRST_YEAR,
                                  "year int, archive string, member string")
 
 
+def _check_header(stream, columns: list[str], optional: list[str], where: str) -> None:
+    """Fails when the member lacks a column that must be there."""
+    header = next(csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")), [])
+    missing = [c for c in columns if c not in header and c not in optional]
+    if missing:
+        raise ValueError(f"{where} has no column {', '.join(missing)}")
+
+
 def _member_batches(stream, columns: list[str], block_size: int) -> Iterator[pa.RecordBatch]:
     """Arrow batches of one CSV member, columns matched by header name."""
     reader = pacsv.open_csv(
@@ -95,6 +105,7 @@ class _ArchiveReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.entries = json.loads(options["entries"])
         self.columns = json.loads(options["columns"])
+        self.optional = json.loads(options.get("optional", "[]"))
         self.block_size = int(options.get("block_size", 8 << 20))
 
     def partitions(self):
@@ -102,6 +113,9 @@ class _ArchiveReader(DataSourceReader):
 
     def read(self, partition):
         with _open_archive(partition.path) as f, zipfile.ZipFile(f) as zf:
+            with zf.open(partition.member) as stream:
+                _check_header(stream, self.columns, self.optional,
+                              f"{partition.member} in {partition.path}")
             with zf.open(partition.member) as stream:
                 yield from _member_batches(stream, self.columns, self.block_size)
 
@@ -110,7 +124,8 @@ class YearlyArchiveSource(DataSource):
     """Spark data source ``yearly_zip_csv``: one partition per (archive, member).
 
     Options: ``entries`` (JSON list of [archive path, member]), ``columns``
-    (JSON list of the text columns to return) and ``block_size``.
+    (JSON list of the text columns to return), ``optional`` (JSON list of
+    those that may be missing) and ``block_size``.
     """
 
     @classmethod
@@ -127,13 +142,15 @@ class YearlyArchiveSource(DataSource):
 def read_annual_archives(spark: SparkSession, folder: str,
                          manifest: Iterable[tuple[int, str, str]] | None = None,
                          columns: Iterable[str] = RAW_TEXT_COLUMNS,
+                         optional: Iterable[str] = (),
                          block_size: int = 8 << 20) -> DataFrame:
     """Reads the manifest's member of each archive in ``folder`` into one text table.
 
     ``manifest`` rows are (year, archive file name, member path); by default
     the US county layout of 1983-2009.  The result has ``columns``, all text,
     one row per data line of the wanted members.  Each archive is one
-    partition, opened where the task runs; a missing archive fails the job.
+    partition, opened where the task runs; a missing archive fails the job, and
+    so does a missing column unless ``optional`` names it (it is then null).
     """
     ship_package(spark)
     spark.dataSource.register(YearlyArchiveSource)
@@ -143,5 +160,6 @@ def read_annual_archives(spark: SparkSession, folder: str,
     return (spark.read.format(YearlyArchiveSource.name())
             .option("entries", json.dumps(entries))
             .option("columns", json.dumps(list(columns)))
+            .option("optional", json.dumps(list(optional)))
             .option("block_size", str(block_size))
             .load())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("qcew_annual", "unit_rules", "backfill_ranges", "row_patches",
-          "change_notices", "county_shapes", "area_population")
+          "change_notices", "county_shapes", "county_shape_versions", "area_population")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
