@@ -148,7 +148,9 @@ def train(docs: DataFrame, ratings: DataFrame, top_grade: int,
     """Fits a model on about ``per_grade`` texts of each grade.
 
     ``docs`` has ``doc_id`` and ``text``; ``ratings`` has ``doc_id`` and
-    ``grade`` from 0 to ``top_grade``.  Nulls on either side are left out.
+    ``grade`` from 0 to ``top_grade``.  Nulls on either side are left out.  The
+    sampled ids are few, whatever the size of the tables, and are sent to the
+    documents instead of moving texts.
     Without ratings every weight is 0 and each grade is as likely as before.
     """
     ship_package(docs.sparkSession)
@@ -156,7 +158,7 @@ def train(docs: DataFrame, ratings: DataFrame, top_grade: int,
                              .select("doc_id", F.col("grade").cast("int")), "doc_id", "grade",
                              per_grade)
     rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.col("text").cast("string")) \
-        .join(rated, "doc_id").select("grade", "text") \
+        .join(F.broadcast(rated), "doc_id").select("grade", "text") \
         .mapInArrow(_feature_rows, "grade int, slots binary").collect()
     if not rows:
         return QualityModel(np.zeros(N_SLOTS, np.float32), np.zeros(top_grade))
