@@ -139,3 +139,52 @@ def rule_report(rules: DataFrame, raw: DataFrame) -> DataFrame:
     return (r.join(a, "fips", "left").join(b, "new_fips", "left")
             .select("fips", "fips_name", "new_fips", "new_name", "reason"))
 
+
+
+def gap_links(facts: DataFrame, gaps: DataFrame, edges: DataFrame, borders: DataFrame) -> DataFrame:
+    """For each code with a gap that no notice explains, the neighbour to merge it into.
+
+    Of the neighbours with facts in every year the code lacks, it is the one with
+    the longest shared border; ties take the smallest code.  ``borders`` has
+    ``fips, neighbour, metres``.  Returns ``a`` (the code) and ``b``.
+    """
+    lacking = unexplained_gaps(gaps, edges).select(
+        "fips", F.explode(F.sequence("first", "last")).alias("y"))
+    wanted = lacking.groupBy("fips").agg(F.count("*").alias("wanted"))
+    present = facts.select(F.col("fips").alias("neighbour"),
+                           F.col("year").try_cast("int").alias("y")).distinct()
+    covered = lacking.join(borders, "fips").join(present, ["neighbour", "y"]) \
+        .groupBy("fips", "neighbour").agg(F.count("*").alias("n"), F.first("metres").alias("metres"))
+    return covered.join(wanted, "fips").where("n = wanted") \
+        .groupBy("fips").agg(F.min_by("neighbour", F.struct(-F.col("metres"), "neighbour")).alias("b")) \
+        .select(F.col("fips").alias("a"), "b")
+
+
+def unexplained_gaps(gaps: DataFrame, edges: DataFrame) -> DataFrame:
+    """The gaps of codes that no change notice names together with another."""
+    return gaps.join(_linked_codes(edges), "fips", "left_anti")
+
+
+def _linked_codes(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("a", "b")).alias("fips")).distinct()
+
+
+def draft_rules(facts: DataFrame, gaps: DataFrame, edges: DataFrame, links: DataFrame) -> DataFrame:
+    """Remap rules for every group of codes linked by notices or by gaps.
+
+    Each group keeps the code with facts in most years (ties: the smallest).
+    Returns ``fips, new_fips, reason`` for its other members.
+    """
+    group = connected_components(edges.select("a", "b").unionByName(links)) \
+        .select(F.col("node").alias("fips"), "component")
+    years = facts.groupBy("fips").agg(F.count_distinct("year").alias("years"))
+    member = group.join(years, "fips", "left").fillna(0, ["years"])
+    kept = member.groupBy("component").agg(
+        F.min_by("fips", F.struct(-F.col("years"), "fips")).alias("new_fips"))
+    noticed = _linked_codes(edges).withColumn("_noticed", F.lit(True))
+    gapped = gaps.select("fips").distinct().withColumn("_gapped", F.lit(True))
+    reason = F.when(F.col("_noticed"), "change notice").when(F.col("_gapped"), "gap") \
+        .otherwise("neighbour")
+    return member.join(kept, "component").where("fips <> new_fips") \
+        .join(noticed, "fips", "left").join(gapped, "fips", "left") \
+        .select("fips", "new_fips", reason.alias("reason"))

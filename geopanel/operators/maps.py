@@ -282,6 +282,22 @@ def outline_rings(segments: np.ndarray) -> list[np.ndarray]:
     return _oriented(rings)
 
 
+def shared_borders(versions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Length of the border between each code in ``codes`` and each of its neighbours.
+
+    A stretch counts once when boundaries of both codes have it, in any years
+    and either direction.  Returns ``fips, neighbour, metres``.
+    """
+    drawn = versions.select(code_concat("state", "county").alias("geo_id"),
+                            project_geometry("geometry").alias("geometry"))
+    seg = _segments(drawn).distinct().withColumnRenamed("geo_id", "neighbour")
+    own = seg.withColumnRenamed("neighbour", "fips").join(codes.select("fips").distinct(), "fips",
+                                                          "left_semi")
+    length = F.hypot(F.col("lo.x") - F.col("hi.x"), F.col("lo.y") - F.col("hi.y"))
+    return own.join(seg, ["lo", "hi"]).where("fips <> neighbour") \
+        .groupBy("fips", "neighbour").agg(F.sum(length).alias("metres"))
+
+
 def _merged_outline(pdf):
     """One merged unit's outline as a geometry value."""
     import pandas as pd

@@ -571,3 +571,21 @@ def panel_from_archives(spark: SparkSession, archives: str, patches: DataFrame |
         csv_io.write_headed_csv(table, output_path(spark, f"{name}_csv"))
     csv_io.export_panel_csv(result, spark, "panel_csv")
     return result
+
+
+def draft_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Remap rules drafted from change notices, unexplained gaps and shared borders.
+
+    Codes with such a gap and no neighbour to merge into go to
+    ``gaps_without_link``, for review.
+    """
+    s = Stages(spark, folder)
+    facts = s.facts.where(F.col("year").isin(preset.year_labels(preset.YEARS)))
+    gaps = coverage.coverage_gaps(s.facts).checkpoint()
+    edges = lineage.change_edges(s.inputs.change_notices).checkpoint()
+    unexplained = lineage.unexplained_gaps(gaps, edges)
+    borders = maps.shared_borders(s.inputs.county_shape_versions, unexplained)
+    links = lineage.gap_links(facts, gaps, edges, borders).checkpoint()
+    write_output(spark, unexplained.join(links.select(F.col("a").alias("fips")), "fips", "left_anti"),
+                 "gaps_without_link")
+    return lineage.draft_rules(facts, gaps, edges, links)

@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.operators import clean, coverage, crosswalk, industry, maps, panel, quality, series
+from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, panel, quality,
+                                series)
 from geopanel.plans import county
 from geopanel.plans.stages import Stages
 from geopanel.sources.archives import RAW_TEXT_COLUMNS, read_annual_archives
@@ -220,3 +221,24 @@ def test_shares_of_members_add_up_to_the_unit(spark):
     assert got["a", "1990"]["geometry"] is not None and got["a", "1991"]["geometry"] is None
     assert rows_of(maps.boundaries_by_year(versions).where("fips = 'a' and year = '1990'")) \
         == [("a", "1990", "v0")]
+
+
+def test_rules_drafted_from_notices_gaps_and_borders(spark):
+    def square(x, width=1.0):
+        return [[(x, 0.0), (x, 1.0), (x + width, 1.0), (x + width, 0.0), (x, 0.0)]]
+
+    years = [1983, 1984, 1985]
+    observed = {"a": years, "b": years, "c": [1983], "d": years, "e": [1984], "f": years, "g": [1985]}
+    facts = spark.createDataFrame([(c, str(y)) for c, ys in observed.items() for y in ys], KEYS)
+    gaps = coverage.coverage_gaps(facts, years)
+    edges = spark.createDataFrame([("f", "g")], "a string, b string")
+    # c lies between b and d; e borders nothing.
+    versions = spark.createDataFrame(
+        [("", c, square(x)) for c, x in (("b", 0.0), ("c", 1.0), ("d", 2.0), ("e", 9.0))]
+        + [("", "b", [[(0.0, 1.0), (0.0, 2.0), (2.0, 2.0), (2.0, 1.0), (1.0, 1.0), (0.0, 1.0)]])],
+        "state string, county string, geometry array<array<struct<x:double,y:double>>>")
+    borders = maps.shared_borders(versions, lineage.unexplained_gaps(gaps, edges))
+    links = lineage.gap_links(facts, gaps, edges, borders)
+    assert rows_of(links) == [("c", "b")]
+    assert set(rows_of(lineage.draft_rules(facts, gaps, edges, links))) \
+        == {("c", "b", "gap"), ("g", "f", "change notice")}
