@@ -170,7 +170,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80,
         "doc_id long, n_shingles long, digest binary, bands array<long>").checkpoint()
 
     alike = described.where("n_shingles > 0").groupBy("n_shingles", "digest") \
-        .agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")) \
+        .checkpoint()
     banded = alike.select("first_id", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.min("first_id").alias("a"), F.max("first_id").alias("z")) \
         .where("a < z").select("band", "a")
