@@ -237,8 +237,8 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _marked(rows: DataFrame, items: Callable, exact: bool, choose: Callable) -> DataFrame:
     """Places of each document's items that ``choose`` picks by comparing all equal hashes."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.mapInArrow(_spread(2 * n, exact, items), _PACKED) \
-        .repartition(n, "bucket").sortWithinPartitions("bucket") \
+    return rows.mapInArrow(_spread(n, exact, items), _PACKED) \
+        .repartitionById(n, "bucket").sortWithinPartitions("bucket") \
         .mapInArrow(_decide(choose), "batch long, documents binary, high binary, low binary") \
         .repartition(n, "batch").sortWithinPartitions("batch") \
         .mapInArrow(_by_document, "doc_id long, text_key long, places binary")
