@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, panel,
-                                quality, series)
+from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, overlap,
+                                panel, quality, series)
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
@@ -589,3 +589,9 @@ def draft_rules(spark: SparkSession, folder: str) -> DataFrame:
     write_output(spark, unexplained.join(links.select(F.col("a").alias("fips")), "fips", "left_anti"),
                  "gaps_without_link")
     return lineage.draft_rules(facts, gaps, edges, links)
+
+
+def boundary_overlap_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Land that moved between codes over the period, found from the boundaries alone."""
+    return overlap.overlap_shares(Inputs(spark, folder).county_shape_versions, preset.FIRST_YEAR,
+                                  preset.LAST_YEAR)

@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, panel, quality,
-                                series)
+from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, overlap, panel,
+                                quality, series)
 from geopanel.plans import county
 from geopanel.plans.stages import Stages
 from geopanel.sources.archives import RAW_TEXT_COLUMNS, read_annual_archives
@@ -242,3 +242,38 @@ def test_rules_drafted_from_notices_gaps_and_borders(spark):
     assert rows_of(links) == [("c", "b")]
     assert set(rows_of(lineage.draft_rules(facts, gaps, edges, links))) \
         == {("c", "b", "gap"), ("g", "f", "change notice")}
+
+
+def box(x0, y0, x1, y1, clockwise=True):
+    ring = [(x0, y0), (x0, y1), (x1, y1), (x1, y0), (x0, y0)]
+    return [{"x": float(x), "y": float(y)} for x, y in (ring if clockwise else ring[::-1])]
+
+
+@pytest.mark.parametrize(("a", "b", "area"), [
+    ([box(0, 0, 4, 4)], [box(0, 0, 4, 4)], 16),
+    ([box(0, 0, 4, 4)], [box(4, 0, 8, 4)], 0),
+    ([box(0, 0, 4, 4)], [box(2, 2, 6, 6)], 4),
+    ([box(0, 0, 4, 4), box(1, 1, 3, 3, clockwise=False)], [box(0, 0, 2, 4)], 6),
+    ([box(0, 0, 4, 4), box(4, 0, 6, 4)], [box(3, 1, 5, 2)], 2),
+    ([[{"x": x, "y": y} for x, y in ((0., 0.), (2., 4.), (4., 0.), (0., 0.))]],
+     [[{"x": x, "y": y} for x, y in ((0., 4.), (4., 4.), (2., 0.), (0., 4.))]], 4),
+])
+def test_common_area(a, b, area):
+    assert overlap.common_area(overlap._edges(a), overlap._edges(b)) == pytest.approx(area)
+
+
+def test_land_that_moved(spark):
+    def ring(x0, x1):
+        return [[(x0, 40.0), (x0, 41.0), (x1, 41.0), (x1, 40.0), (x0, 40.0)]]
+
+    versions = spark.createDataFrame(
+        [("a1", "", "a", 1983, 1990, ring(-95.0, -93.0)), ("a2", "", "a", 1991, 2009, ring(-95.0, -94.0)),
+         ("b1", "", "b", 1991, 2009, ring(-94.0, -93.0)), ("c1", "", "c", 1983, 2009, ring(-93.0, -92.0)),
+         ("d1", "", "d", 1983, 2009, None)],
+        "version_id string, state string, county string, first_year int, last_year int, "
+        "geometry array<array<struct<x:double,y:double>>>")
+    got = {(r["from_fips"], r["to_fips"]): r["share"] for r in
+           overlap.overlap_shares(versions, 1983, 2009).collect()}
+    assert set(got) == {("a", "a"), ("a", "b"), ("c", "c")} and got["c", "c"] == 1
+    assert got["a", "a"] == pytest.approx(0.5, abs=0.01)
+    assert got["a", "a"] + got["a", "b"] == pytest.approx(1, abs=0.005)
