@@ -186,7 +186,7 @@ def neighbour_comparison(docs: DataFrame, gram: int = GRAM_BYTES,
         .otherwise(F.array(F.struct(F.col("block"), F.lit(False).alias("guest"))))
     sent = placed.select("doc_id", "text", F.explode(copies).alias("to")) \
         .select("to.block", "doc_id", "text", "to.guest")
-    return sent.repartition(n, "block") \
+    return sent.repartitionById(n, "block") \
         .sortWithinPartitions("block", "guest", F.desc("doc_id"), "text") \
         .mapInArrow(_compare(gram, window), _spark_columns())
 
