@@ -27,8 +27,8 @@ from geopanel.session import ship_package
 SLOTS = 1 << 14
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-# Texts in more than one language score around 0.5; below this, a text is in none.
-LEAST_SCORE = 0.4
+# Texts in several languages, or with little but names in them, score around 0.5.
+LEAST_SCORE = 0.25
 _SEGMENT = 1 << 20
 _TEXTS_AT_ONCE = 256
 
