@@ -91,7 +91,8 @@ def test_from_archives_to_panel_with_the_built_in_rules(spark, tmp_path):
     got = county.panel_from_archives(spark, str(tmp_path), manifest=manifest)
     by_key = {(r["year"], r["fips"]): r["tot_wages"] for r in got.collect()}
     assert by_key["1990", "51005"] == 107 and ("1990", "51560") not in by_key
-    manifest.append(write_archive(tmp_path, 1991, [raw_row(year="1991"), raw_row(year="1991", wages="1")]))
+    later = [raw_row(year="1991"), raw_row(year="1991", wages="1")]
+    manifest.append(write_archive(tmp_path, 1991, later))
     with pytest.raises(PySparkException, match="two different rows"):
         county.panel_from_archives(spark, str(tmp_path), manifest=manifest)
 
