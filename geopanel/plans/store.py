@@ -73,7 +73,7 @@ class PanelStore:
         self.years = list(years)
         self.files = SharedFiles(spark)
         checkpoint_dir(spark)
-        self.state = self._published()
+        self.state = self._latest = self._published()
         self.buckets = self.state.get("buckets") or buckets or 1
         self._wanted_buckets = buckets
         self._made: set[str] = set()
@@ -89,11 +89,11 @@ class PanelStore:
 
     def _publish(self, tables: dict) -> None:
         """Puts ``tables`` (folders by table and split) in use, all at once."""
-        before, number = self.state, self.state["number"] + 1
+        number = self._latest["number"] + 1
         state = {"number": number, "buckets": self.buckets, "tables": tables}
         path = f"{self.root}/published/{number:012d}.json"
         self.files.publish_text(path, json.dumps(state))
-        self.state = state
+        before, self._latest, self.state = self._latest, state, state
         self._tidy(before)
 
     def _folders(self, state: dict) -> set[str]:

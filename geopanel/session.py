@@ -75,7 +75,8 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}"
 
 
-_SHIPPED: set[int] = set()
+# Spark applications that have the package.
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -86,7 +87,7 @@ def ship_package(spark: SparkSession) -> None:
     hands it to ``addPyFile``, which Spark distributes to every executor.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     import os
     import zipfile
@@ -104,4 +105,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)

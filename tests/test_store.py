@@ -206,3 +206,11 @@ def test_an_unreadable_store_is_not_taken_for_an_empty_one(spark, monkeypatch):
         PanelStore(spark, store.root)
     monkeypatch.undo()
     assert PanelStore(spark, store.root).buckets == 3
+
+
+def test_tables_read_before_an_update_stay_readable(spark):
+    store, raw, patches, rules, backfill = _built(spark)
+    panel, before = store.table("panel"), _sorted(store.table("panel"))
+    store.build(raw.limit(0), patches, rules, backfill)
+    assert _sorted(panel) == before
+    assert {r["tot_wages"] for r in store.table("panel").collect()} == {0}
