@@ -27,8 +27,9 @@ from geopanel.session import ship_package
 SLOTS = 1 << 14
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-# Texts in several languages, or with little but names in them, score around 0.5.
-LEAST_SCORE = 0.25
+# With three or more languages, texts in none of them and random letters score up to
+# about 0.55; held-out texts of a few words or with much markup are lost first.
+LEAST_SCORE = 0.55
 _SEGMENT = 1 << 20
 _TEXTS_AT_ONCE = 256
 
@@ -157,8 +158,8 @@ def _select(shared, least: float, text: int):
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every text, a row per input row.
 
-    The score runs from 0 to 1; below 0.5 no language claims the text.  Null
-    texts and texts without a letter are ``und`` with score 0.
+    The score runs from 0 to 1; below ``LEAST_SCORE`` no language claims the
+    text.  Null texts and texts without a letter are ``und`` with score 0.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -168,7 +169,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def select(docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text some language claims with ``least`` or more."""
+    """The rows of ``docs``, unchanged, whose text some language claims with ``least`` or more.
+
+    The default suits models of three or more languages.  With two, texts in
+    other languages score up to about 0.6; with one, the scores do not tell
+    them apart.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(_select(shared, least, docs.columns.index("text")), docs.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 
@@ -42,6 +43,21 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert not ids & {1, 2, 3, 12} and len(ids & set(truth)) >= 0.98 * len(truth)
 
 
+def test_texts_in_no_learned_language_are_left_out(spark):
+    model = language.train(spark.createDataFrame(labelled(300), DOCUMENT_COLUMNS))
+    # Made up for the test: two more languages, and letters in random order.
+    rnd = random.Random(5)
+    foreign = [" ".join("".join(rnd.choices(syllables, k=3)) for _ in range(12))
+               for syllables in (["pek", "vud", "hyt", "gof"], ["жи", "ру", "ты", "де"])
+               for _ in range(20)]
+    foreign += ["".join(rnd.choices(string.ascii_lowercase + " ", k=200)) for _ in range(20)]
+    known = [text_in(t, 1000 + k) for k in range(20) for t in TONGUES]
+    df = spark.createDataFrame([document(k, text) for k, text in enumerate(known + foreign)],
+                               DOCUMENT_COLUMNS)
+    kept = {r["doc_id"] for r in language.select(df, model).collect()}
+    assert kept == set(range(len(known)))
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     df = spark.createDataFrame([document(1, "some words", None)], DOCUMENT_COLUMNS)
     model = language.train(df)
