@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    return near_dedup.without_near_duplicates(docs)
+    """The first document of every group that shares most of its runs of five words."""
+    return near_dedup.without_near_duplicates(docs, shingle_words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -204,10 +204,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80,
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """The rows of ``docs``, unchanged, that are the first of their group of near duplicates.
 
     Rows that repeat a doc_id stay or go together; rows without one stay.
     """
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    gone = near_duplicates(docs, shingle_words).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

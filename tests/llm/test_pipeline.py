@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from geopanel.llm import near_dedup
 from tests.llm.rows import DOCUMENT_COLUMNS, document, odd_documents, prose
 
 
@@ -28,6 +29,16 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r["doc_id"] for r in result.collect()} == set(seen["repeated_passages"])
 
 
+def test_near_duplicates_are_told_by_runs_of_five_words(spark):
+    words = prose(3, 42).split()
+    edited = [*words[:20], "edited", *words[21:]]
+    # 35 of 43 runs of four words are common to both texts, but 33 of 43 runs of five.
+    docs = spark.createDataFrame([document(1, " ".join(words)), document(2, " ".join(edited))],
+                                 DOCUMENT_COLUMNS)
+    assert near_dedup.without_near_duplicates(docs).count() == 1
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], DOCUMENT_COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int") \
