@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from geopanel.llm import hashing
 from geopanel.session import checkpoint_dir, ship_package
 
-GRAM_BYTES = 24
-WINDOW = 64
+# A shared passage of 11 bytes is always found, so half of a text of 22 bytes is.
+GRAM_BYTES = 8
+WINDOW = 4
+_HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
+_ROWS_CHARS = 1 << 24
 _SEGMENT = 1 << 19
 _POSITION_BITS = np.uint64(20)
 
@@ -75,7 +78,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 def as_text(hashes: np.ndarray) -> str:
     """A fingerprint as text: 11 hex digits per chosen hash, in order of position."""
-    return np.char.mod("%011x", hashes).astype(object).sum() if len(hashes) else ""
+    data = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:]
+    digits = np.stack([_HEX[data >> 4], _HEX[data & 15]], axis=2).reshape(-1, 12)
+    return digits[:, 1:].tobytes().decode()
 
 
 def _fingerprint_rows(gram: int, window: int):
@@ -124,11 +129,16 @@ def _compare(gram: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, before_block = None, None
         for batch in batches:
-            rows = []
+            rows, chars = [], 0
             for block, doc_id, text, guest in zip(*batch.columns, strict=True):
                 this = described(doc_id.as_py(), text.as_py() or "")
                 if before is not None and before_block == block.as_py():
                     rows.append(row(before, this))
+                    chars += len(rows[-1]["fingerprint"]) + len(rows[-1]["edited_fingerprint"])
+                    # Fingerprints are longer than their texts; few are held at once.
+                    if chars >= _ROWS_CHARS:
+                        yield pa.RecordBatch.from_pylist(rows, schema=_COMPARED)
+                        rows, chars = [], 0
                 before = None if guest.as_py() else this
                 before_block = block.as_py()
             if rows:

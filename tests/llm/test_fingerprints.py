@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from geopanel.llm import fingerprints, hashing
-from tests.llm.rows import DOCUMENT_COLUMNS, odd_documents, prose
+from tests.llm.rows import DOCUMENT_COLUMNS, document, odd_documents, prose
 
 
 def positions_by_definition(data: np.ndarray, gram: int, window: int) -> list[int]:
@@ -51,6 +51,18 @@ def test_a_shared_passage_of_the_guaranteed_length_is_found():
     assert set(fingerprints.winnow(a)[0]) & set(fingerprints.winnow(b)[0])
 
 
+def test_short_half_edited_texts_are_near(spark):
+    docs = [document(k, prose(k, 40)[:22 + 2 * k]) for k in range(60)]
+    rows = fingerprints.neighbour_comparison(spark.createDataFrame(docs, DOCUMENT_COLUMNS)).collect()
+    assert len(rows) == 60 and all(r["near_edited"] > 0 for r in rows)
+
+
+def test_fingerprint_text_has_eleven_digits_a_hash():
+    hashes = np.array([0, 1, 0xABC, (1 << 44) - 1], np.uint64)
+    assert fingerprints.as_text(hashes) == "".join(f"{int(h):011x}" for h in hashes)
+    assert fingerprints.as_text(hashes[:0]) == ""
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 12])
 def test_neighbours(spark, n):
     docs = odd_documents()[:n]
