@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.llm import (bpe, fingerprints, language, near_dedup, packing, quality,
-                          substring_dedup, token_counts, topk, warc)
+from geopanel.llm import (bpe, fingerprints, language, lexical_search, near_dedup, packing, quality,
+                          simhash, substring_dedup, token_counts, topk, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,13 @@ def web_archive_derivatives(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 20 repeated words are removed."""
     return substring_dedup.kept_word_digests(_table(spark, folder, "documents"))
+
+
+def passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for every benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near duplicates."""
+    return simhash.simhash_groups(_table(spark, folder, "documents"))
