@@ -121,12 +121,12 @@ def read_vocabulary(model_file: str) -> tuple[list[tuple[str, float]], bool]:
     return [(model.id_to_piece(i), s) for i, s in zip(usual, scores, strict=True)], by_bytes
 
 
-_counters: dict[int, PieceCounter] = {}
+_counters: dict[tuple, PieceCounter] = {}
 
 
 def _count(shared, byte_fallback: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash((shared.value[:50], len(shared.value), byte_fallback))
+        key = (shared.value, byte_fallback)
         if key not in _counters:
             _counters.clear()
             _counters[key] = PieceCounter(list(shared.value), byte_fallback)

@@ -44,3 +44,11 @@ def test_a_whole_vocabulary(spark):
     assert {r["doc_id"]: r["n_tokens"] for r in rows} \
         == {i: len(expected.encode(t).ids) for i, t in texts.items()}
     assert token_counts.token_counts(df.limit(0), vocabulary, by_bytes).collect() == []
+
+
+def test_vocabularies_with_a_common_beginning_are_told_apart(spark):
+    shared = [(f"<{k}>", -9.0) for k in range(60)] + [(c, -5.0) for c in "▁abcdef"]
+    docs = spark.createDataFrame([(1, "abcdef")], "doc_id long, text string").coalesce(1)
+    counts = [token_counts.token_counts(docs, [*shared, last], False).first()["n_tokens"]
+              for last in (("▁abcdef", -1.0), ("zzz", -1.0))]
+    assert counts == [1, 7]
