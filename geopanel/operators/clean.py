@@ -70,14 +70,13 @@ def sole_records(raw: DataFrame, key: Iterable[str], columns: Iterable[str]) ->
     since nothing tells which is the later.
     """
     key, columns = list(key), list(columns)
-    content = F.xxhash64(*[c for c in raw.columns if c not in key])
-    rows = raw.groupBy(*key).agg(F.min(F.struct(*columns)).alias("_v"), F.min(content).alias("_lo"),
-                                 F.max(content).alias("_hi"))
+    content = F.struct(*[c for c in raw.columns if c not in key])
+    rows = raw.groupBy(*key).agg(F.min(content).alias("_v"), F.max(content).alias("_other"))
     clash = F.raise_error(F.concat(F.lit("two different rows for record "),
                                    F.concat_ws(" ", *key))).cast("string")
     first, *rest = key
-    return rows.select(F.when(F.col("_lo") != F.col("_hi"), clash).otherwise(F.col(first)).alias(first),
-                       *rest, *[F.col("_v")[c].alias(c) for c in columns])
+    sole = F.when(F.col("_v").eqNullSafe(F.col("_other")), F.col(first)).otherwise(clash)
+    return rows.select(sole.alias(first), *rest, *[F.col("_v")[c].alias(c) for c in columns])
 
 
 def patch_actions(patches: DataFrame) -> DataFrame:

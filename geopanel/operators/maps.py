@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel import preset
 from geopanel.functions import (classify_by_limits, code_concat, has_any_prefix,
                                 project_geometry, ratio_whole, ring_signed_area, year_text)
+from geopanel.operators.outlines import union_outline
 from geopanel.operators.panel import period_slice, reverse_crosswalk
 from geopanel.session import ship_package
 
@@ -204,84 +204,6 @@ def boundary_adjacency(shapes: DataFrame) -> DataFrame:
                         F.element_at("ids", F.col("j") + 1).alias("b")).distinct()
 
 
-def _split_at_vertices(segments: np.ndarray) -> np.ndarray:
-    """Cuts every segment at the vertices that lie on it.
-
-    ``segments`` has rows (px, py, qx, qy).  Neighbours then meet in equal
-    segments even where only one of them has a vertex.
-    """
-    points = np.unique(np.concatenate([segments[:, :2], segments[:, 2:]]), axis=0)
-    out = []
-    for px, py, qx, qy in segments:
-        # Points are sorted by x, so only those between the two ends are looked at.
-        a = np.searchsorted(points[:, 0], min(px, qx))
-        b = np.searchsorted(points[:, 0], max(px, qx), side="right")
-        x, y = points[a:b, 0], points[a:b, 1]
-        dx, dy = qx - px, qy - py
-        length = dx * dx + dy * dy
-        along = ((x - px) * dx + (y - py) * dy) / length
-        off = np.abs((x - px) * dy - (y - py) * dx)
-        on = (along > 0) & (along < 1) & (off <= 1e-9 * length)
-        stops = points[a:b][on][np.argsort(along[on])]
-        chain = np.vstack([[px, py], stops, [qx, qy]])
-        out.append(np.hstack([chain[:-1], chain[1:]]))
-    return np.concatenate(out)
-
-
-def _inside(x: float, y: float, ring: np.ndarray) -> bool:
-    """Whether a point lies in a closed ring (crossings of a ray to the right)."""
-    (ax, ay), (bx, by) = ring[:-1].T, ring[1:].T
-    crosses = (ay > y) != (by > y)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        at = ax + (y - ay) * (bx - ax) / (by - ay)
-    return bool(np.count_nonzero(crosses & (at > x)) % 2)
-
-
-def _oriented(rings: list[np.ndarray]) -> list[np.ndarray]:
-    """Outer rings clockwise, holes counter-clockwise, whatever way they were chained."""
-    out = []
-    for k, ring in enumerate(rings):
-        mid = (ring[0] + ring[1]) / 2
-        hole = sum(_inside(*mid, other) for j, other in enumerate(rings) if j != k) % 2
-        area = np.sum(ring[:-1, 0] * ring[1:, 1] - ring[1:, 0] * ring[:-1, 1])
-        out.append(ring if (area > 0) == bool(hole) else ring[::-1])
-    return out
-
-
-def outline_rings(segments: np.ndarray) -> list[np.ndarray]:
-    """Closed rings around the area that the boundaries in ``segments`` cover together.
-
-    A stretch that two boundaries share is interior and cancels, in whatever
-    direction each runs.  Raises an error when the rest doesn't close.
-    """
-    cut = _split_at_vertices(segments)
-    ends = np.sort(np.ascontiguousarray(cut).view([("x", "f8"), ("y", "f8")]).reshape(-1, 2), axis=1)
-    pairs, times = np.unique(ends.view("f8").reshape(-1, 4), axis=0, return_counts=True)
-    left = pairs[times % 2 == 1]
-    at: dict[tuple[float, float], list[int]] = {}
-    for i, (px, py, qx, qy) in enumerate(left.tolist()):
-        at.setdefault((px, py), []).append(i)
-        at.setdefault((qx, qy), []).append(i)
-    used = np.zeros(len(left), dtype=bool)
-    rings = []
-    for first in range(len(left)):
-        if used[first]:
-            continue
-        start, end = tuple(left[first, :2].tolist()), tuple(left[first, 2:].tolist())
-        used[first] = True
-        ring = [start, end]
-        while end != start:
-            i = next((i for i in at[end] if not used[i]), None)
-            if i is None:
-                raise ValueError(f"the outline is open at {end}")
-            used[i] = True
-            p, q = tuple(left[i, :2].tolist()), tuple(left[i, 2:].tolist())
-            end = q if p == end else p
-            ring.append(end)
-        rings.append(np.array(ring))
-    return _oriented(rings)
-
-
 def shared_borders(versions: DataFrame, codes: DataFrame) -> DataFrame:
     """Length of the border between each code in ``codes`` and each of its neighbours.
 
@@ -302,7 +224,7 @@ def _merged_outline(pdf):
     """One merged unit's outline as a geometry value."""
     import pandas as pd
 
-    rings = outline_rings(pdf[["px", "py", "qx", "qy"]].to_numpy())
+    rings = union_outline(pdf[["px", "py", "qx", "qy"]].to_numpy(), pdf["n"].to_numpy())
     return pd.DataFrame({"new_fips": [pdf["new_fips"].iloc[0]], "geometry": [
         [[{"x": x, "y": y} for x, y in ring.tolist()] for ring in rings]]})
 
@@ -310,10 +232,15 @@ def _merged_outline(pdf):
 def dissolve_members(shapes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One outline per stable unit: the union of its member codes' boundaries.
 
-    A unit with one boundary keeps it as it is.  The boundaries of merged units
-    are cut into segments.  Those that two members share exactly cancel in a
-    group-by; what is left of each unit is merged in a task of its own (see
-    :func:`outline_rings`).  Returns ``new_fips, members, member_count, geometry``.
+    A unit with one boundary keeps it as it is.  Members may border, overlap or
+    contain each other; a hole stays only where a member's own ring cuts it and no
+    other member covers it.  A boundary whose rings all run counter-clockwise is
+    read the other way round.
+
+    The boundaries of merged units are cut into edges.  Those that two members have
+    in opposite directions cancel in a group-by; what is left of each unit is merged
+    in a task of its own (see :func:`geopanel.operators.outlines.union_outline`).
+    Returns ``new_fips, members, member_count, geometry``.
     """
     ship_package(shapes.sparkSession)
     members = crosswalk.select("fips", "new_fips").distinct()
@@ -323,16 +250,19 @@ def dissolve_members(shapes: DataFrame, crosswalk: DataFrame) -> DataFrame:
                                       F.count("*").alias("boundaries"))
     alone = s.join(units.where("boundaries = 1").select("new_fips"), "new_fips", "left_semi")
     several = s.join(units.where("boundaries > 1").select("new_fips"), "new_fips", "left_semi")
-    rings = several.select("new_fips", F.explode("geometry").alias("ring"))
+    area = F.aggregate(F.transform("geometry", ring_signed_area), F.lit(0.0), lambda acc, a: acc + a)
+    rings = several.select("new_fips", F.when(area < 0, -1).otherwise(1).alias("way"),
+                           F.explode("geometry").alias("ring"))
     n = F.size("ring")
     pairs = F.arrays_zip(F.slice("ring", 1, F.greatest(n - 1, F.lit(0))).alias("p"),
                          F.slice("ring", 2, F.greatest(n - 1, F.lit(0))).alias("q"))
-    seg = rings.select("new_fips", F.explode(pairs).alias("s")).where("s.p <> s.q")
+    seg = rings.select("new_fips", "way", F.explode(pairs).alias("s")).where("s.p <> s.q")
     left = seg.groupBy("new_fips", F.least("s.p", "s.q").alias("lo"),
                        F.greatest("s.p", "s.q").alias("hi")) \
-        .agg(F.count("*").alias("n")).where("n % 2 = 1") \
+        .agg(F.sum(F.when(F.col("s.p") < F.col("s.q"), F.col("way")).otherwise(-F.col("way"))).alias("n")) \
+        .where("n <> 0") \
         .select("new_fips", F.col("lo.x").alias("px"), F.col("lo.y").alias("py"),
-                F.col("hi.x").alias("qx"), F.col("hi.y").alias("qy"))
+                F.col("hi.x").alias("qx"), F.col("hi.y").alias("qy"), "n")
     merged = left.groupBy("new_fips").applyInPandas(
         _merged_outline, "new_fips string, geometry array<array<struct<x:double,y:double>>>")
     outlines = alone.select("new_fips", "geometry").unionByName(merged)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions import code_concat, project_geometry, year_text
 from geopanel.operators.maps import boundaries_by_year
+from geopanel.operators.outlines import crossings
 from geopanel.session import ship_package
 
 # Side of a grid cell in metres, about the size of a county.
@@ -30,19 +31,6 @@ def _edges(geometry: list) -> np.ndarray:
     return e[e[:, 1] != e[:, 3]]
 
 
-def _crossing_heights(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Heights at which an edge of ``a`` crosses one of ``b``."""
-    p, r = a[:, None, :2], (a[:, 2:] - a[:, :2])[:, None]
-    q, s = b[None, :, :2], (b[:, 2:] - b[:, :2])[None]
-    turn = r[..., 0] * s[..., 1] - r[..., 1] * s[..., 0]
-    gap = q - p
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = (gap[..., 0] * s[..., 1] - gap[..., 1] * s[..., 0]) / turn
-        u = (gap[..., 0] * r[..., 1] - gap[..., 1] * r[..., 0]) / turn
-    met = (turn != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
-    return (p[..., 1] + t * r[..., 1])[met]
-
-
 def common_area(a: np.ndarray, b: np.ndarray) -> float:
     """Area that two boundaries share; clockwise rings enclose land, others cut holes.
 
@@ -53,7 +41,7 @@ def common_area(a: np.ndarray, b: np.ndarray) -> float:
     if not len(a) or not len(b):
         return 0.0
     edges = np.concatenate([a, b])
-    levels = np.unique(np.concatenate([edges[:, 1], edges[:, 3], _crossing_heights(a, b)]))
+    levels = np.unique(np.concatenate([edges[:, 1], edges[:, 3], crossings(a, b)[2][:, 1]]))
     middle, height = (levels[1:] + levels[:-1]) / 2, np.diff(levels)
     # A clockwise ring runs up on its left side and down on its right.
     step = np.where(edges[:, 3] > edges[:, 1], 1, -1)

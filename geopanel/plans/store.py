@@ -65,15 +65,18 @@ _SPLIT_TABLES = ("records", "facts")
 class PanelStore:
     """The stored tables of one pipeline under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, years: Iterable[int] = preset.YEARS,
+    def __init__(self, spark: SparkSession, root: str, years: Iterable[int] | None = None,
                  buckets: int | None = None):
-        """``years`` are the grid's columns; ``buckets`` applies when the store is built anew."""
+        """``years`` are the grid's columns, by default those the store was last updated with.
+
+        ``buckets`` applies when the store is built anew.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.years = list(years)
         self.files = SharedFiles(spark)
         checkpoint_dir(spark)
         self.state = self._latest = self._published()
+        self.years = list(years or self.state.get("years") or preset.YEARS)
         self.buckets = self.state.get("buckets") or buckets or 1
         self._wanted_buckets = buckets
         self._made: set[str] = set()
@@ -90,7 +93,7 @@ class PanelStore:
     def _publish(self, tables: dict) -> None:
         """Puts ``tables`` (folders by table and split) in use, all at once."""
         number = self._latest["number"] + 1
-        state = {"number": number, "buckets": self.buckets, "tables": tables}
+        state = {"number": number, "buckets": self.buckets, "years": self.years, "tables": tables}
         path = f"{self.root}/published/{number:012d}.json"
         self.files.publish_text(path, json.dumps(state))
         before, self._latest, self.state = self._latest, state, state

@@ -6,7 +6,6 @@ import csv
 import io
 import zipfile
 
-import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -97,6 +96,15 @@ def test_from_archives_to_panel_with_the_built_in_rules(spark, tmp_path):
         county.panel_from_archives(spark, str(tmp_path), manifest=manifest)
 
 
+def test_rows_that_differ_in_where_a_value_is_missing_are_two_rows(spark):
+    rows = spark.createDataFrame([("a", "5", None), ("a", None, "5"), ("b", None, "5"), ("b", None, "5")],
+                                 "code string, one string, two string")
+    alike = clean.sole_records(rows.where("code = 'b'"), ["code"], ["two"])
+    assert rows_of(alike) == [("b", "5")]
+    with pytest.raises(PySparkException, match="two different rows for record a"):
+        clean.sole_records(rows, ["code"], ["two"]).collect()
+
+
 def test_an_archive_must_have_every_column(spark, tmp_path):
     fewer = [c for c in RAW_TEXT_COLUMNS if c != "own_code"]
     manifest = [write_archive(tmp_path, 1990, [raw_row()], fewer)]
@@ -149,28 +157,6 @@ def test_class_limits_never_move_geometry_by_year(spark):
     assert "geo_id" in next(line for line in plan.splitlines() if "Join" in line)
 
 
-def segments(*rings):
-    return np.vstack([np.hstack([np.array(r[:-1], float), np.array(r[1:], float)]) for r in rings])
-
-
-def signed_area(ring):
-    return np.sum(ring[:-1, 0] * ring[1:, 1] - ring[1:, 0] * ring[:-1, 1]) / 2
-
-
-def test_outlines_close_whatever_way_their_rings_run():
-    left = [(0, 0), (0, 1), (1, 1), (1, 0), (0, 0)]
-    right = [(1, 0), (1, 1), (2, 1), (2, 0), (1, 0)]
-    extra_vertex = [(1, 0), (1, 0.5), (1, 1), (2, 1), (2, 0), (1, 0)]
-    for other in (right, right[::-1], extra_vertex):
-        rings = maps.outline_rings(segments(left, other))
-        assert [signed_area(r) for r in rings] == [-2.0]
-    around = [(0, 0), (0, 3), (3, 3), (3, 0), (0, 0)]
-    hole = [(1, 1), (1, 2), (2, 2), (2, 1), (1, 1)]
-    assert sorted(signed_area(r) for r in maps.outline_rings(segments(around, hole))) == [-9.0, 1.0]
-    with pytest.raises(ValueError, match="open"):
-        maps.outline_rings(segments(left[:-1]))
-
-
 def test_any_series_on_stable_codes(spark):
     rows = spark.createDataFrame(
         [("a", "1990", "5", "10.5", "1"), ("b", "1990", None, "20", "3"), ("b", "1990", "1", None, "9"),

@@ -214,3 +214,12 @@ def test_tables_read_before_an_update_stay_readable(spark):
     store.build(raw.limit(0), patches, rules, backfill)
     assert _sorted(panel) == before
     assert {r["tot_wages"] for r in store.table("panel").collect()} == {0}
+
+
+def test_a_store_keeps_its_years_when_opened_without_them(spark):
+    store, raw, patches, rules, backfill = _built(spark)
+    years = [*store.years, 2002]
+    PanelStore(spark, store.root, years).merge(raw, patches)
+    again = PanelStore(spark, store.root)
+    again.merge(raw, patches)
+    assert again.years == years and "fips_2002" in again.table("grid").columns
