@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,18 @@ from geopanel.session import ship_package
 
 SLOTS = 1 << 14
 LONGEST_GRAM = 4
+PIECE_BYTES = 1 << 14
 UNDETERMINED = "und"
 # With three or more languages, texts in none of them and random letters score up to
 # about 0.55; held-out texts of a few words or with much markup are lost first.
 LEAST_SCORE = 0.55
 _SEGMENT = 1 << 20
-_TEXTS_AT_ONCE = 256
+_PIECES_AT_ONCE = 256
 
 
-def gram_presence(text: str) -> np.ndarray:
-    """Which n-gram slots occur in the lower-cased text, as booleans."""
+def _presence(data: np.ndarray) -> np.ndarray:
+    """Which n-gram slots occur in the bytes, as booleans."""
     present = np.zeros(SLOTS, dtype=bool)
-    data = np.frombuffer(text.lower().encode(), dtype=np.uint8)
     for start in range(0, len(data), _SEGMENT):
         part = data[start:start + _SEGMENT + LONGEST_GRAM - 1].astype(np.uint32)
         gram = part
@@ -50,6 +51,21 @@ def gram_presence(text: str) -> np.ndarray:
     return present
 
 
+def gram_presence(text: str) -> np.ndarray:
+    """Which n-gram slots occur in the lower-cased text, as booleans."""
+    return _presence(np.frombuffer(text.lower().encode(), dtype=np.uint8))
+
+
+def pieces(text: str) -> list[np.ndarray]:
+    """The lower-cased text in equal pieces of at most ``PIECE_BYTES``.
+
+    A long text fills ever more slots, whatever its language, so that it would be
+    less and less like any other; pieces keep its score from falling with length.
+    """
+    data = np.frombuffer(text.lower().encode(), dtype=np.uint8)
+    return np.array_split(data, -(-len(data) // PIECE_BYTES)) if len(data) else []
+
+
 def has_letter(text: str | None) -> bool:
     """Whether any character is a letter."""
     return text is not None and any(map(str.isalpha, text))
@@ -122,18 +138,19 @@ def train(labelled: DataFrame, per_language: int = 300, landmarks: int = 256) ->
 
 
 def _languages(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """The language and score of each text."""
-    found = [UNDETERMINED] * len(texts)
-    scores = np.zeros(len(texts))
-    for start in range(0, len(texts), _TEXTS_AT_ONCE):
-        part = [k for k in range(start, min(start + _TEXTS_AT_ONCE, len(texts)))
-                if model.languages and has_letter(texts[k])]
-        if part:
-            s = model.scores(np.array([gram_presence(texts[k]) for k in part], dtype=np.float32))
-            for k, best in zip(part, s.argmax(axis=1), strict=True):
-                found[k] = model.languages[best]
-            scores[part] = np.clip((s.max(axis=1) + 1) / 2, 0, 1)
-    return found, scores
+    """The language and score of each text; a long text has the mean scores of its pieces."""
+    total = np.zeros((len(texts), max(1, len(model.languages))))
+    parts = np.zeros(len(texts), dtype=np.int64)
+    known = [k for k, t in enumerate(texts) if model.languages and has_letter(t)]
+    of_texts = ((k, piece) for k in known for piece in pieces(texts[k]))
+    while group := list(islice(of_texts, _PIECES_AT_ONCE)):
+        owner = np.array([k for k, _ in group])
+        np.add.at(total, owner, model.scores(np.array([_presence(p) for _, p in group], dtype=np.float32)))
+        np.add.at(parts, owner, 1)
+    mean = total / np.maximum(parts, 1)[:, None]
+    found = [model.languages[best] if n else UNDETERMINED
+             for best, n in zip(mean.argmax(axis=1), parts, strict=True)]
+    return found, np.where(parts > 0, np.clip((mean.max(axis=1) + 1) / 2, 0, 1), 0.0)
 
 
 def _predict(shared):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+import zlib
 
 import numpy as np
 
@@ -65,9 +66,43 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert language.identify(df.limit(0), model).collect() == []
 
 
-def test_folded_weights_equal_kernel_scores():
+def grams(text: str) -> set[bytes]:
+    data = text.lower().encode()
+    return {data[i:i + n] for n in range(1, 5) for i in range(len(data) - n + 1)}
+
+
+def test_folded_weights_equal_kernel_ridge_regression():
     texts = [text_in(t, k) for k in range(20) for t in TONGUES]
-    presence = np.array([language.gram_presence(t) for t in texts])
-    model = language.fit(presence, [t for _ in range(20) for t in TONGUES], landmarks=60)
-    own = model.scores(presence.astype(np.float32)).argmax(axis=1)
-    assert (own == np.tile(np.arange(3), 20)).all()
+    others = [text_in(t, 100 + k) for k in range(5) for t in TONGUES]
+    truth = [t for _ in range(20) for t in TONGUES]
+    model = language.fit(np.array([language.gram_presence(t) for t in texts]), truth, landmarks=60)
+
+    def kernel(a: str, b: str) -> float:
+        x, y = grams(a), grams(b)
+        return len(x & y) / (len(x) * len(y)) ** 0.5
+
+    # With every text a landmark the regression is exact; each text weighs 1/20, each language 1.
+    own = np.array([[kernel(a, b) for b in texts] for a in texts])
+    targets = np.array([[1.0 if name == t else -1.0 for name in model.languages] for t in truth])
+    expected = np.array([[kernel(a, b) for b in texts] for a in others]) \
+        @ np.linalg.solve(own + 20 * 1e-3 * np.eye(60), targets)
+    got = model.scores(np.array([language.gram_presence(t) for t in others], dtype=np.float32))
+    # Two n-grams can share a slot, which changes a kernel value by little.
+    assert np.abs(got - expected).max() < 0.02
+
+
+def test_length_changes_neither_language_nor_selection(spark):
+    model = language.train(spark.createDataFrame(labelled(300), DOCUMENT_COLUMNS))
+    joined = [" ".join(text_in(t, 2000 + k) for k in range(n)) for t in TONGUES for n in (1, 30, 3000)]
+    assert max(map(len, joined)) > 500_000
+    # Made up for the test: a language that was never learned.
+    foreign = ["".join(random.Random(n).choices("pek vud hyt gof ", k=n)) for n in (300, 30_000, 600_000)]
+    df = spark.createDataFrame([document(k, t) for k, t in enumerate(joined + foreign)], DOCUMENT_COLUMNS)
+    assert {r["doc_id"] for r in language.select(df, model).collect()} == set(range(len(joined)))
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(df, model).collect()}
+    assert [found[k] for k in range(len(joined))] == [t for t in TONGUES for _ in range(3)]
+
+
+def test_held_out_documents_by_their_checksum(spark):
+    held = {r["id"] for r in spark.range(300).where(language.is_held_out("id")).collect()}
+    assert held == {i for i in range(300) if zlib.crc32(str(i).encode()) % 5 == 0}
