@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, overlap,
-                                panel, quality, series)
+from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, notices,
+                                overlap, panel, quality, series)
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
@@ -595,3 +595,28 @@ def boundary_overlap_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Land that moved between codes over the period, found from the boundaries alone."""
     return overlap.overlap_shares(Inputs(spark, folder).county_shape_versions, preset.FIRST_YEAR,
                                   preset.LAST_YEAR)
+
+
+# Changes over time ----------------------------------------------------------
+
+def dated_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed, dated event per change in the change log, with the residents moved.
+
+    Statements that give no event go to ``statements_without_event``, for review.
+    """
+    said = notices.statements(Inputs(spark, folder).change_notices)
+    write_output(spark, notices.statements_without_event(said), "statements_without_event")
+    return notices.change_events(said)
+
+
+def stable_groups_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """For every possible period, the codes that changes within it force together.
+
+    Writes ``period_groups``, from which
+    :func:`geopanel.operators.notices.groups_of_period` reads any one period.
+    """
+    t = Inputs(spark, folder)
+    events = notices.change_events(notices.statements(t.change_notices))
+    known = maps.shapes_with_fips(t.county_shapes, None)
+    index = write_output(spark, notices.groups_by_period(events, known, preset.YEARS), "period_groups")
+    return notices.every_period(index)
