@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geopanel import preset
 from geopanel.functions import ratio_whole, strict_whole_number
 from geopanel.operators.clean import exclude_codes, latest_records, patch_keyed_rows
+from geopanel.operators.quantiles import exact_quantiles
 
 _MEASURES = {"annual_avg_estabs_count": "estabs", "annual_avg_emplvl": "emp",
              "total_annual_wages": "tot_wages"}
@@ -136,3 +137,21 @@ def impute_withheld(records: DataFrame) -> DataFrame:
                             F.col("tot_wages").alias("wages_estimate"),
                             F.lit("reported").alias("method"))
     return kept.unionByName(est)
+
+
+def pay_inequality(ind_panel: DataFrame, sector_digits: int = 2) -> DataFrame:
+    """How far apart places are in average pay, per year and industry.
+
+    Percentiles of pay (wages per job, unrounded) over stable units, weighted by jobs;
+    ``gap`` is the ninetieth over the tenth, null when that is 0.  Rows without an
+    industry code are over all sectors of the year.  Units without jobs don't count.
+    """
+    rows = ind_panel.where("emp > 0").select(
+        "year", "industry_code", "emp", (F.col("tot_wages") / F.col("emp")).alias("pay"))
+    sectors = rows.where(F.length("industry_code") == sector_digits)
+    # Keys can't be null, so the rows over all sectors have an empty code until the end.
+    groups = rows.unionByName(sectors.withColumn("industry_code", F.lit("")))
+    q = exact_quantiles(groups, ["year", "industry_code"], "pay", "emp", [10, 50, 90])
+    return q.select("year", F.nullif("industry_code", F.lit("")).alias("industry_code"),
+                    F.col("total").alias("jobs"), "p10", "p50", "p90",
+                    F.when(F.col("p10") != 0, F.col("p90") / F.col("p10")).alias("gap"))

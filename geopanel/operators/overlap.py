@@ -22,7 +22,7 @@ from geopanel.session import ship_package
 CELL_METRES = 50_000.0
 
 
-def _edges(geometry: list) -> np.ndarray:
+def edges_of(geometry: list) -> np.ndarray:
     """Rows (px, py, qx, qy) of all ring segments that aren't level."""
     rings = [np.array([[p["x"], p["y"]] for p in ring]) for ring in geometry if len(ring) > 1]
     if not rings:
@@ -64,7 +64,7 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
-            a, b = _edges(row["from_geometry"]), _edges(row["to_geometry"])
+            a, b = edges_of(row["from_geometry"]), edges_of(row["to_geometry"])
             if row["from_fips"] != measured:
                 measured, whole = row["from_fips"], common_area(a, a)
             rows.append(common_area(a, b) / whole if whole else 0.0)

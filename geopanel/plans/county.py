@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geopanel import preset
 from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, notices,
-                                overlap, panel, quality, series)
+                                overlap, panel, quality, series, shifts, surroundings)
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
@@ -620,3 +620,30 @@ def stable_groups_any_period(spark: SparkSession, folder: str) -> DataFrame:
     known = maps.shapes_with_fips(t.county_shapes, None)
     index = write_output(spark, notices.groups_by_period(events, known, preset.YEARS), "period_groups")
     return notices.every_period(index)
+
+
+def silent_changes(spark: SparkSession, population: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Land that moved between neighbours, seen in ``population`` (``fips, year, population``).
+
+    Returns ``from_fips, to_fips, year``, the first year with the new boundary, and writes
+    ``silent_change_error_rate``, the estimated rate of false alarms.
+    """
+    checkpoint_dir(spark)
+    steps = shifts.level_steps(population, preset.YEARS).checkpoint()
+    drawn = maps.shapes_with_fips(shapes, None).select(F.col("fips").alias("geo_id"), "geometry")
+    matches = shifts.matched_steps(steps, maps.boundary_adjacency(drawn)).checkpoint()
+    write_output(spark, shifts.false_alarm_rate(matches), "silent_change_error_rate")
+    return matches.where("rises").drop("rises")
+
+
+def neighbour_density_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each code's job density against that of the codes around it, per year."""
+    s = Stages(spark, folder, keep=())
+    checkpoint_dir(spark)
+    facts = s.facts.where(F.col("year").isin(preset.year_labels(preset.YEARS)))
+    return surroundings.neighbour_density(facts, s.inputs.county_shape_versions)
+
+
+def pay_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact job-weighted percentiles of average pay over stable units, per year and industry."""
+    return industry.pay_inequality(industry_detail_panel(spark, folder))

@@ -246,7 +246,7 @@ def box(x0, y0, x1, y1, clockwise=True):
      [[{"x": x, "y": y} for x, y in ((0., 4.), (4., 4.), (2., 0.), (0., 4.))]], 4),
 ])
 def test_common_area(a, b, area):
-    assert overlap.common_area(overlap._edges(a), overlap._edges(b)) == pytest.approx(area)
+    assert overlap.common_area(overlap.edges_of(a), overlap.edges_of(b)) == pytest.approx(area)
 
 
 def test_land_that_moved(spark):
