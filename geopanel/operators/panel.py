@@ -158,3 +158,42 @@ def panel_balance(facts: DataFrame, crosswalk: DataFrame, panel: DataFrame,
     with_data = F.coalesce(F.col("years_with_data"), F.lit(0)).cast("int")
     return j.select("fips", "years_present", with_data.alias("years_with_data"),
                     (with_data == n_years).alias("balanced"))
+
+
+def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that differ between two panels: ``year, fips, change`` and old and new values.
+
+    ``change`` is ``added``, ``removed`` or ``changed``.  A row that only one panel has
+    has nulls for the other.
+    """
+    names = [*preset.PANEL_SUMS, "avg_annual_pay"]
+    sums = F.struct(*preset.PANEL_SUMS)
+    before = old.select("year", "fips", F.struct(*names).alias("o"), sums.alias("old_sums"))
+    after = new.select("year", "fips", F.struct(*names).alias("n"), sums.alias("new_sums"))
+    change = F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed").otherwise("changed")
+    return before.join(after, ["year", "fips"], "full").where("not old_sums <=> new_sums").select(
+        "year", "fips", change.alias("change"),
+        *[F.col(side)[n].alias(f"{name}_{n}") for n in names for side, name in (("o", "old"), ("n", "new"))])
+
+
+def split_share_drift(facts: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """How far a merged unit, split by an earlier year's shares, is from its members' real jobs.
+
+    Every earlier year is tried for every later one in which a unit has the same two or
+    more members with jobs known, and totals above 0.  Returns ``fips, years_apart,
+    pairs`` (of years) and ``error``: misplaced jobs over all jobs of the later years,
+    0 when shares never change and 2 at most.
+    """
+    jobs = facts.select("fips", "year", strict_whole_number("emp", "emp").alias("emp")).where("emp is not null") \
+        .groupBy("fips", "year").agg(F.sum("emp").alias("emp"))
+    members = crosswalk.join(jobs, ["fips", "year"]).select("new_fips", "fips", F.col("year").cast("int"), "emp")
+    units = members.groupBy("new_fips", "year").agg(F.sort_array(F.collect_list("fips")).alias("codes"),
+                                                    F.sum("emp").alias("total")) \
+        .where((F.size("codes") > 1) & (F.col("total") > 0))
+    known = members.join(units, ["new_fips", "year"])
+    early = known.select("new_fips", "fips", "codes", F.col("year").alias("first"),
+                         (F.col("emp") / F.col("total")).alias("share"))
+    both = known.join(early, ["new_fips", "fips", "codes"]).where("first < year")
+    return both.groupBy(F.col("new_fips").alias("fips"), (F.col("year") - F.col("first")).alias("years_apart")) \
+        .agg(F.count_if(F.col("fips") == F.col("codes")[0]).alias("pairs"),
+             (F.sum(F.abs(F.col("total") * F.col("share") - F.col("emp"))) / F.sum("emp")).alias("error"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geopanel import preset
 from geopanel.functions import strict_whole_number, year_text
+from geopanel.operators.crosswalk import distinct_rules
 
 
 def series_in_period(series: DataFrame, years: Iterable[int] = preset.YEARS) -> DataFrame:
@@ -117,3 +118,33 @@ def harmonize(series: DataFrame, crosswalk: DataFrame, sums: Iterable[str],
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums],
         *[weighted_mean(v, w).alias(name) for v, w, name, _ in pairs])
     return merged, series.join(x, matches, "left_anti")
+
+
+def partly_mapped_units(series: DataFrame, crosswalk: DataFrame, rules: DataFrame, value: str,
+                        code: str = "fips", year: str = "year",
+                        years: Iterable[int] = preset.YEARS) -> DataFrame:
+    """Stable units for which the crosswalk maps only some of the codes a series has.
+
+    Their sums through the crosswalk are silently too low.  The other rows belong to the
+    unit by the rules alone.  Exact repeats count once.  Returns ``year, fips`` (the
+    stable code), ``mapped_codes, missing_codes, mapped_value, missing_value``; codes
+    without a row in the series that year are on neither side.
+    """
+    rows = series_in_period(series.select(F.col(code).alias("fips"), F.col(year).alias("year"),
+                                          F.col(value).alias("value")), years)
+    targets = distinct_rules(rules).withColumnRenamed("new_fips", "target")
+    placed = rows.join(crosswalk.select("fips", "year", "new_fips"), ["fips", "year"], "left") \
+        .join(targets, "fips", "left")
+    mapped = F.col("new_fips").isNotNull()
+
+    def codes(side: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(side, F.col("code"))))
+
+    def total(side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col("value"))), F.lit(0)).cast("long")
+
+    units = placed.withColumnRenamed("fips", "code") \
+        .groupBy("year", F.coalesce("new_fips", "target", "code").alias("fips")) \
+        .agg(codes(mapped).alias("mapped_codes"), codes(~mapped).alias("missing_codes"),
+             total(mapped).alias("mapped_value"), total(~mapped).alias("missing_value"))
+    return units.where((F.size("mapped_codes") > 0) & (F.size("missing_codes") > 0))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.operators import (clean, coverage, crosswalk, industry, lineage, maps, notices,
-                                overlap, panel, quality, series, shifts, surroundings)
+from geopanel.operators import (clean, coverage, crosswalk, history, industry, lineage, maps,
+                                notices, overlap, panel, quality, series, shifts, surroundings)
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
@@ -647,3 +647,36 @@ def neighbour_density_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def pay_inequality(spark: SparkSession, folder: str) -> DataFrame:
     """Exact job-weighted percentiles of average pay over stable units, per year and industry."""
     return industry.pay_inequality(industry_detail_panel(spark, folder))
+
+
+def split_share_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How wrong it is to split merged units by an earlier year's shares, by years apart."""
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
+    of_period = F.col("year").isin(preset.year_labels(preset.YEARS))
+    return panel.split_share_drift(s.facts.where(of_period), s.crosswalk)
+
+
+def series_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Years and stable units in which the crosswalk maps only part of the population series."""
+    s = Stages(spark, folder, keep=())
+    return series.partly_mapped_units(s.inputs.area_population, s.crosswalk, s.inputs.unit_rules, "population")
+
+
+def panel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value the panel ever had and when it held; written as ``panel_history``.
+
+    :func:`geopanel.operators.history.as_known` reads the panel of any date from it.
+    """
+    checkpoint_dir(spark)
+    t = Inputs(spark, folder)
+    return write_output(spark, history.panel_history(t.qcew_annual, t.row_patches, t.unit_rules,
+                                                     t.backfill_ranges), "panel_history")
+
+
+def stored_panel_changes(store: PanelStore, from_state: int, to_state: int) -> DataFrame:
+    """Panel rows that differ between two published states of a store.
+
+    The store must have been updated with ``keep_earlier``.
+    """
+    changes = panel.panel_changes(store.at(from_state).table("panel"), store.at(to_state).table("panel"))
+    return changes.select(F.lit(from_state).alias("from_state"), F.lit(to_state).alias("to_state"), "*")

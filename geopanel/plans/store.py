@@ -25,6 +25,7 @@ covers changed rules, and merging the same batch twice changes nothing.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Iterable
@@ -66,10 +67,12 @@ class PanelStore:
     """The stored tables of one pipeline under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, years: Iterable[int] | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, keep_earlier: bool = False):
         """``years`` are the grid's columns, by default those the store was last updated with.
 
-        ``buckets`` applies when the store is built anew.
+        ``buckets`` applies when the store is built anew.  With ``keep_earlier`` the tables
+        of every state published from now on stay readable (see :meth:`at`); otherwise only
+        the latest two are kept.
         """
         self.spark = spark
         self.root = root.rstrip("/")
@@ -80,6 +83,7 @@ class PanelStore:
         self.buckets = self.state.get("buckets") or buckets or 1
         self._wanted_buckets = buckets
         self._made: set[str] = set()
+        self._keep_earlier = keep_earlier
 
     # what is published -----------------------------------------------------
 
@@ -108,6 +112,17 @@ class PanelStore:
         for folder in self._made - self._folders(before) - self._folders(self.state):
             self.files.remove(folder)
             self._made.discard(folder)
+        if self._keep_earlier:
+            self._made -= self._folders(self.state)
+
+    def at(self, number: int) -> PanelStore:
+        """The store as published under ``number`` (1 for the first state), for reading."""
+        path = f"{self.root}/published/{number:012d}.json"
+        if path.rsplit("/", 1)[1] not in self.files.names(f"{self.root}/published"):
+            raise ValueError(f"state {number} was never published; the latest is {self._latest['number']}")
+        earlier = copy.copy(self)
+        earlier.state = json.loads(self.files.read_text(path))
+        return earlier
 
     def has(self, name: str) -> bool:
         """Whether the store keeps this table."""
