@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import preset
-from geopanel.operators import (clean, coverage, crosswalk, history, industry, lineage, maps,
+from geopanel.operators import (breaks, clean, coverage, crosswalk, history, industry, lineage, maps,
                                 notices, overlap, panel, quality, series, shifts, surroundings)
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
@@ -680,3 +680,15 @@ def stored_panel_changes(store: PanelStore, from_state: int, to_state: int) -> D
     """
     changes = panel.panel_changes(store.at(from_state).table("panel"), store.at(to_state).table("panel"))
     return changes.select(F.lit(from_state).alias("from_state"), F.lit(to_state).alias("to_state"), "*")
+
+
+def shared_legend_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """The filled maps of all years classed by one legend with natural breaks."""
+    s = Stages(spark, folder, keep=("facts", "crosswalk"))
+    units = panel.with_avg_size(s.panel).select("year", F.col("fips").alias("new_fips"), "avg_size_estabs")
+    drawn = maps.shapes_with_fips(s.inputs.county_shapes).select("fips")
+    layers = s.crosswalk.where(F.col("year").isin(preset.year_labels(preset.YEARS))) \
+        .join(units, ["year", "new_fips"]).join(drawn, "fips") \
+        .select("year", "fips", "avg_size_estabs").checkpoint()
+    return breaks.classify_by_breaks(layers, "avg_size_estabs", preset.MAP_CLASSES) \
+        .select("year", "fips", "avg_size_estabs", "class", "lower", "upper")
