@@ -25,24 +25,97 @@ from geopanel.session import ship_package
 VERSION = b"WARC/1.1\r\n"
 _IDS = uuid.uuid5(uuid.NAMESPACE_URL, "urn:geopanel:web-archive")
 
-# A whole tag, with quoted attribute values that may hold ">".
-_TAG = r"""<[a-zA-Z/!?](?:[^>"']|"[^"]*"|'[^']*')*+>|<[a-zA-Z/!?][^>]*>"""
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head|nav)\b[^>]*>.*?</\1\s*>",
-                     re.S | re.I)
+_TAG_START = re.compile(r"<(?=[a-zA-Z/!?])")
+_TAG_STOP = re.compile(r"""[>"']""")
+_HIDDEN = re.compile(r"<(script|style|noscript|template|head|nav)\b", re.I)
+_HIDDEN_ENDS = {name: re.compile(rf"</{name}\s*>", re.I)
+                for name in ("script", "style", "noscript", "template", "head", "nav")}
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|aside"
-                    r"|blockquote|pre|title|body|main|figure|form|dl|dt|dd|hr)\b[^>]*>", re.I)
-_ANY_TAG = re.compile(_TAG)
+                    r"|blockquote|pre|title|body|main|figure|form|dl|dt|dd|hr)\b", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"""<a\s(?:[^>"']|"[^"]*"|'[^']*')*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_TITLE = re.compile(r"<title\b", re.I)
+_TITLE_END = re.compile(r"</title\s*>", re.I)
+_LINK = re.compile(r"<a(?=\s)", re.I)
+_HREF = re.compile(r"""<a(?:[^>"']|"[^"]*"|'[^']*')*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+
+
+class _Tags:
+    """Finds where tags end, in time that grows with the page even if none is closed."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.last = page.rfind(">")
+        self._last_quotes = {quote: page.rfind(quote) for quote in "\"'"}
+        # Places behind a quoted value from which a quote is left open.
+        self._open: set[int] = set()
+
+    def end(self, start: int) -> int | None:
+        """The place behind the tag at ``start``; a ">" in a quoted value doesn't close it.
+
+        Where a quote is never closed, the first ">" counts.  None without any.
+        """
+        if start > self.last:
+            return None
+        at, passed = start, []
+        while at <= self.last and at not in self._open:
+            stop = _TAG_STOP.search(self.page, at)
+            if stop[0] == ">":
+                return stop.end()
+            if stop.start() == self._last_quotes[stop[0]]:
+                break
+            at = self.page.index(stop[0], stop.end()) + 1
+            passed.append(at)
+        self._open.update(passed)
+        return self.page.index(">", start) + 1
 
 
 def plain_text(page: str) -> str:
     """The text a reader sees: a line per block, without scripts, styles or navigation."""
-    text = _HIDDEN.sub(" ", page)
-    text = _ANY_TAG.sub("", _BREAK.sub("\n", text.replace("\n", " ")))
-    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
+    tags, out, at, unclosed = _Tags(page), [], 0, set()
+    while tag := _TAG_START.search(page, at):
+        start = tag.start()
+        out.append(page[at:start].replace("\n", " "))
+        hidden = _HIDDEN.match(page, start)
+        name = hidden[1].lower() if hidden else "!--" if page.startswith("<!--", start) else None
+        at = start
+        if start > tags.last:
+            break
+        if name and name not in unclosed:
+            if name == "!--":
+                stop = page.find("-->", start + 4) + 3
+            else:
+                close = _HIDDEN_ENDS[name].search(page, page.index(">", start) + 1)
+                stop = close.end() if close else 2
+            if stop > 2:
+                at = stop
+                out.append(" ")
+                continue
+            # Without an end from here on, no later one has an end either.
+            unclosed.add(name)
+        if _BREAK.match(page, start):
+            out.append("\n")
+        at = tags.end(start)
+    out.append(page[at:].replace("\n", " "))
+    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape("".join(out)))).strip()
+
+
+def page_title(page: str) -> str:
+    """The text of the first title element, empty without one."""
+    start = _TITLE.search(page)
+    opened = page.find(">", start.end()) + 1 if start else 0
+    end = _TITLE_END.search(page, opened) if opened else None
+    return html.unescape(page[opened:end.start()]) if end else ""
+
+
+def page_links(page: str) -> list[str]:
+    """The addresses that the page links to, in order."""
+    tags, found, at = _Tags(page), [], 0
+    while link := _LINK.search(page, at):
+        at = tags.end(link.start()) or len(page)
+        if href := _HREF.match(page, link.start(), at):
+            found.append(html.unescape(href[1] or href[2] or href[3] or ""))
+    return found
 
 
 def digest(data: bytes) -> str:
@@ -95,13 +168,10 @@ def derivatives(response: bytes) -> list[dict]:
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *http = head.decode("utf-8", "replace").split("\r\n")
     page = payload.decode("utf-8", "replace")
-    title = _TITLE.search(page)
-    links = [html.unescape(a or b or c) for a, b, c in _LINK.findall(page)]
     origin = source.get("warc-record-id", "")
     payload_digest = source.get("warc-payload-digest") or digest(payload)
     fields = [("http-status", status), *(("http-header", h) for h in http if h),
-              ("title", html.unescape(title[1]) if title else ""),
-              *(("outlink", link) for link in links)]
+              ("title", page_title(page)), *(("outlink", link) for link in page_links(page))]
     about = "".join(f"{k}: {_one_line(v)}\r\n" for k, v in fields if v).encode()
     made = []
     for kind, mime, data in (("metadata", "application/warc-fields", about),
