@@ -91,7 +91,9 @@ class _Spreader:
         bucket = ((h >> np.uint64(32)) % np.uint64(self.buckets)).astype(np.uint32)
         order = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
-        rows = [(self.number % self.buckets, self.number, documents.tobytes(), None, None, None)]
+        # Batches of different tasks differ only in the upper half of their number.
+        home = ((self.number >> 32) + self.number) % self.buckets
+        rows = [(home, self.number, documents.tobytes(), None, None, None)]
         for b in np.flatnonzero(edges[1:] > edges[:-1]):
             own = order[edges[b]:edges[b + 1]]
             high, low = _split_positions(at[own])

@@ -83,3 +83,25 @@ def test_neighbours(spark, n):
         if a[1] == b[1]:
             assert got[a[0]]["fingerprint"] == got[b[0]]["fingerprint"]
             assert got[a[0]]["near_next"] == 1
+
+
+def test_likeness_is_that_of_the_sets_of_chosen_grams(spark):
+    texts = {k: prose(k // 2, 30 + k) for k in range(9)}
+    rows = fingerprints.neighbour_comparison(
+        spark.createDataFrame([document(k, t) for k, t in texts.items()], DOCUMENT_COLUMNS)).collect()
+
+    def chosen(text: str) -> set[str]:
+        # The invented words are ASCII, so bytes are characters.
+        at = positions_by_definition(np.frombuffer(text.encode(), np.uint8), fingerprints.GRAM_BYTES,
+                                     fingerprints.WINDOW)
+        return {text[i:i + fingerprints.GRAM_BYTES] for i in at}
+
+    def alike(a: str, b: str) -> float:
+        return len(chosen(a) & chosen(b)) / len(chosen(a) | chosen(b))
+
+    for r in rows:
+        text, following = texts[r["doc_id"]], texts[(r["doc_id"] - 1) % 9]
+        half = len(text) // 2
+        assert r["near_edited"] == pytest.approx(alike(text, text[:len(text) - half] + following[:half]))
+        assert r["near_next"] == pytest.approx(alike(text, following))
+    assert 0.2 < sum(r["near_edited"] for r in rows) / 9 < 0.9

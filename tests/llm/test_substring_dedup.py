@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from geopanel.llm import substring_dedup
@@ -76,3 +79,28 @@ def test_repeated_ids_missing_ids_and_clashing_columns(spark):
     got = {r["text_key"]: r["text"] for r in substring_dedup.without_repeats(df).collect()}
     assert got == {1: text, 2: text, 3: "", 4: text}
     assert substring_dedup.kept_word_digests(df.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("buckets", [200, 211, 256])
+def test_document_lists_of_all_tasks_spread_over_the_buckets(monkeypatch, buckets):
+    homes = []
+    for task in range(buckets):
+        monkeypatch.setattr(substring_dedup.TaskContext, "get",
+                            lambda task=task: SimpleNamespace(partitionId=lambda: task))
+        spreader = substring_dedup._Spreader(buckets, True)
+        spreader.add(1, 1, 1, np.array([0]), np.array([5], np.uint64))
+        homes.append(spreader.packed().to_pylist()[0]["bucket"])
+    assert max(Counter(homes).values()) <= 3
+
+
+def test_one_passage_in_every_document_and_many_partitions(spark):
+    docs = [document(k, f"{prose(k, 12)} {prose(0, 30)} {prose(k + 500, 12)}") for k in range(200)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = substring_dedup.kept_word_digests(spark.createDataFrame(docs, DOCUMENT_COLUMNS)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = without_repeats(docs, 20)
+    assert {r["doc_id"]: r["n_removed"] for r in rows} == {k: gone for k, (_, gone) in expected.items()}
+    assert sum(r["n_removed"] > 0 for r in rows) == 199
