@@ -33,8 +33,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that repeat earlier text; ``n_chars`` follows."""
-    return substring_dedup.without_repeats(docs).withColumn(
+    """Documents without the passages that repeat earlier text; ``n_chars`` follows.
+
+    Documents of which nothing is left go.
+    """
+    return substring_dedup.without_repeats(docs).where(F.length(F.trim("text")) > 0).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
