@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from geopanel import preset
 from geopanel.operators import (breaks, clean, coverage, crosswalk, history, industry, lineage, maps,
-                                notices, overlap, panel, quality, series, shifts, surroundings)
+                                notices, overlap, panel, quality, series, shifts, simplify,
+                                surroundings)
 from geopanel.plans.outputs import write_output, write_sorted_output
 from geopanel.plans.stages import Stages
 from geopanel.plans.store import PanelStore
@@ -348,6 +349,11 @@ def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     return maps.boundary_adjacency(Inputs(spark, folder).county_shapes)
 
 
+def simplified_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundaries light enough for web maps, within 500 metres, that still fit together."""
+    return simplify.simplified_boundaries(Inputs(spark, folder).county_shapes, 500.0)
+
+
 # Raw-data checks and reports ------------------------------------------------
 
 def validate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
