@@ -2,11 +2,13 @@
 
 A block of candidate vectors is a set of lists, one per component, sorted by
 value.  A query reads each list from the end that helps it: from the top where
-its own component is positive, from the bottom where it is negative.  What has
-been read gives every candidate a lower and an upper bound on its score.  Once
-no outsider's upper bound reaches the k-th best lower bound, reading stops and
-the scores of the candidates left are resolved.  A block of queries reads
-together, so the bounds of all its pairs are a few matrix products.
+its own component is positive, from the bottom where it is negative.  Lists that
+can change its scores most are read whole, the others in part.  What has been read
+gives every candidate an upper bound on its score, and the best candidates so far a
+lower bound on the k-th best.  Once few outsiders can still reach that, reading
+stops and their scores are resolved.  A block of queries reads together, so the
+bounds of all its pairs are a few matrix products, and what a query has found in
+one block of candidates is its lower bound in the next.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ from geopanel.session import ship_package
 CANDIDATE_BLOCK = 16_384
 QUERY_BLOCK = 1_024
 _QUERIES_AT_ONCE = 128
+_BLOCKS_IN_A_ROW = 8
+# Share of the lists that is read whole, and how far the others are read, step by step.
+_STEPS = ((0.25, 0.125), (0.5, 0.25), (0.75, 0.5))
+# Reading stops when this share of the candidates is left to resolve.
+_FEW = 1 / 6
 _EXACT_IN_DOUBLES = 1 << 53
 
 
@@ -62,77 +69,82 @@ def _unpacked(ids: bytes, components: bytes, width: int) -> tuple[np.ndarray, np
     return names, values.reshape(len(names), width)
 
 
-def _best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, the columns of the k highest scores; the leftmost first among equals."""
-    n = scores.shape[1]
-    key = scores.astype(np.int64) * n - np.arange(n)
-    if k < n:
-        part = np.argpartition(key, n - k, axis=1)[:, n - k:]
-        order = np.take_along_axis(key, part, axis=1).argsort(axis=1)[:, ::-1]
-        return np.take_along_axis(part, order, axis=1)
-    return key.argsort(axis=1)[:, ::-1]
+def _best(scores: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores and their rows, best first; the first row among equals."""
+    if len(rows) > k:
+        high = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
+        scores, rows = scores[high], rows[high]
+    order = np.lexsort((rows, -scores))[:k]
+    return rows[order], scores[order].astype(np.int64)
 
 
-def top_in_block(queries: np.ndarray, vectors: np.ndarray, k: int,
-                 first_depth: float = 0.25) -> list[tuple[np.ndarray, np.ndarray]]:
+def top_in_block(queries: np.ndarray, vectors: np.ndarray, k: int, bars: np.ndarray | None = None
+                 ) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """For each query, the rows of its ``k`` best vectors and their scores, best first.
 
-    Rows are in order of preference for ties.  The share of each list that is
-    read starts at ``first_depth`` and doubles for the queries that need more.
+    Rows are in order of preference for ties.  Scores under a query's ``bars`` are of no
+    use to it and may be missing.  Also returns which queries stopped before they had
+    read all lists to the end.
     """
     n, width = vectors.shape
+    early = np.zeros(len(queries), dtype=bool)
     reach = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * width
-    if reach * n >= _EXACT_IN_DOUBLES:
+    if reach >= _EXACT_IN_DOUBLES:
         scores = queries.astype(object) @ vectors.T.astype(object)
         ranked = [sorted(range(n), key=lambda i, s=s: (-s[i], i))[:k] for s in scores]
-        return [(np.array(r), s[r]) for r, s in zip(ranked, scores, strict=True)]
+        return [(np.array(r), s[r]) for r, s in zip(ranked, scores, strict=True)], early
     kind = np.float32 if reach < 1 << 24 else np.float64
-    x = vectors.astype(kind)
-    gain, loss = np.maximum(queries, 0).astype(kind), np.minimum(queries, 0).astype(kind)
+    x, q = vectors.astype(kind), queries.astype(kind)
+    bars = np.full(len(q), -np.inf) if bars is None else bars.astype(np.float64)
     lists = np.sort(x, axis=0)
-    found: list = [None] * len(queries)
-    open_ = np.arange(len(queries))
-    depth = max(k, int(first_depth * n))
-    while len(open_):
-        if depth >= n:
-            scores = (gain[open_] + loss[open_]) @ x.T
-            best = _best(scores, k)
-            for q, rows, s in zip(open_, best, scores, strict=True):
-                found[q] = rows, s[rows].astype(np.int64)
-            break
-        top, bottom = lists[n - depth], lists[depth - 1]
-        upper = gain[open_] @ np.maximum(x, top).T + loss[open_] @ np.minimum(x, bottom).T
-        lower = gain[open_] @ np.where(x >= top, x, lists[0]).T \
-            + loss[open_] @ np.where(x <= bottom, x, lists[-1]).T
-        bar = np.partition(lower, n - k, axis=1)[:, n - k]
-        inside = upper >= bar[:, None]
-        settled = inside.sum(axis=1) <= 8 * k
-        for q, rows in zip(open_[settled], inside[settled], strict=True):
+    # A list matters as much as the scores can differ by it.
+    place = (-np.abs(q) * (lists[-1] - lists[0])).argsort(axis=1).argsort(axis=1)
+    found: list = [None] * len(q)
+    open_ = np.arange(len(q))
+    for whole, part in _STEPS if n > k else ():
+        depth = max(1, int(part * n))
+        read = np.where(place[open_] < whole * width, q[open_], 0)
+        rest = q[open_] - read
+        # Below the depth reached, a value is at most the last one read.
+        upper = read @ x.T + np.maximum(rest, 0) @ np.maximum(x, lists[n - depth]).T \
+            + np.minimum(rest, 0) @ np.minimum(x, lists[depth - 1]).T
+        leaders = np.argpartition(upper, n - k, axis=1)[:, n - k:]
+        reached = np.einsum("qkw,qw->qk", x[leaders], q[open_]).min(axis=1)
+        bars[open_] = np.maximum(bars[open_], reached)
+        inside = upper >= bars[open_, None]
+        stop = inside.sum(axis=1) <= max(k, _FEW * n)
+        for i, rows in zip(open_[stop], inside[stop], strict=True):
             left = np.flatnonzero(rows)
-            scores = x[left] @ (gain[q] + loss[q])
-            order = np.lexsort((left, -scores))[:k]
-            found[q] = left[order], scores[order].astype(np.int64)
-        open_ = open_[~settled]
-        depth *= 2
-    return found
+            found[i] = _best(x[left] @ q[i], left, k)
+        early[open_[stop]] = True
+        open_ = open_[~stop]
+        if not len(open_):
+            return found, early
+    for i, scores in zip(open_, q[open_] @ x.T, strict=True):
+        found[i] = _best(scores, np.arange(n), k)
+    return found, early
 
 
 def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The best scores so far of the queries that this task has seen.  A query can find
+        # itself, so one more than asked for is looked for.
+        best: dict[bytes, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 if row["width"] != row["q_width"]:
                     continue
                 ids, x = _unpacked(row["ids"], row["components"], row["width"])
                 q_ids, q = _unpacked(row["q_ids"], row["q_components"], row["q_width"])
+                known = best.setdefault(row["q_ids"], np.full((len(q), k + 1), -np.inf))
                 for start in range(0, len(q), _QUERIES_AT_ONCE):
                     part = slice(start, start + _QUERIES_AT_ONCE)
-                    # One more than asked for, since a query can find itself.
-                    found = top_in_block(q[part], x, min(k + 1, len(x)))
+                    found, _ = top_in_block(q[part], x, k + 1, known[part, 0])
                     names, hits, scores = [], [], []
-                    for name, (rows, s) in zip(q_ids[part], found, strict=True):
-                        other = np.flatnonzero(ids[rows] != name)[:k]
-                        names.append(np.full(len(other), name))
+                    for i, (rows, s) in enumerate(found, start):
+                        known[i] = np.sort(np.concatenate([known[i], s.astype(np.float64)]))[-k - 1:]
+                        other = np.flatnonzero(ids[rows] != q_ids[i])[:k]
+                        names.append(np.full(len(other), q_ids[i]))
                         hits.append(ids[rows][other])
                         scores.append(s[other].astype(np.int64))
                     yield pa.RecordBatch.from_arrays(
@@ -164,12 +176,15 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 20, scale: int = 64)
         .groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("wanted").alias("wanted"))
     size = rows.agg(F.count("*").alias("all"), F.count_if("wanted").alias("wanted")).first()
 
-    def blocks(part: DataFrame, n: int, block: int) -> DataFrame:
-        return part.select("vec_id", "embedding").repartition(max(1, -(-n // block))) \
+    def blocks(part: DataFrame, block: int, tasks: int) -> DataFrame:
+        return part.select("vec_id", "embedding").repartition(max(1, tasks)) \
             .mapInArrow(_pack(scale, block), "width int, ids binary, components binary")
 
-    candidates = blocks(rows, size["all"], CANDIDATE_BLOCK)
-    queries = blocks(rows.where("wanted"), size["wanted"], QUERY_BLOCK) \
+    # Once there is work for all tasks, each goes through several blocks of candidates.
+    n = -(-size["all"] // CANDIDATE_BLOCK)
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    candidates = blocks(rows, CANDIDATE_BLOCK, max(-(-n // _BLOCKS_IN_A_ROW), min(n, spread)))
+    queries = blocks(rows.where("wanted"), QUERY_BLOCK, -(-size["wanted"] // QUERY_BLOCK)) \
         .toDF("q_width", "q_ids", "q_components")
     # Blocks of the stated queries against blocks of all rows.
     hits = candidates.crossJoin(queries) \
