@@ -9,6 +9,7 @@ least ``gram + window - 1`` bytes share a chosen hash, and shorter matches than
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -23,7 +24,6 @@ from geopanel.session import checkpoint_dir, ship_package
 # A shared passage of 11 bytes is always found, so half of a text of 22 bytes is.
 GRAM_BYTES = 8
 WINDOW = 4
-_HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 _ROWS_CHARS = 1 << 24
 _SEGMENT = 1 << 19
 _POSITION_BITS = np.uint64(20)
@@ -76,11 +76,24 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(a) + len(b) - common)
 
 
-def as_text(hashes: np.ndarray) -> str:
-    """A fingerprint as text: 11 hex digits per chosen hash, in order of position."""
-    data = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:]
-    digits = np.stack([_HEX[data >> 4], _HEX[data & 15]], axis=2).reshape(-1, 12)
-    return digits[:, 1:].tobytes().decode()
+def as_text(hashes: np.ndarray, positions: np.ndarray) -> str:
+    """A fingerprint as text: 8 characters for each chosen hash, in order of position.
+
+    They are base64 for the 44 bits of the hash and 4 bits that say how many bytes
+    its position is after the one before, which a window bounds.
+    """
+    steps = np.diff(positions, prepend=-1)
+    if len(steps) and steps.max() > 15:
+        raise ValueError("fingerprints with windows of over 15 hashes have no text form")
+    entries = (hashes << np.uint64(4)) | steps.astype(np.uint64)
+    return base64.b64encode(entries.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()).decode()
+
+
+def from_text(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen hashes and their positions that :func:`as_text` wrote."""
+    data = np.frombuffer(base64.b64decode(fingerprint), np.uint8).reshape(-1, 6)
+    entries = np.pad(data, ((0, 0), (2, 0))).view(">u8").reshape(-1).astype(np.uint64)
+    return entries >> np.uint64(4), np.cumsum((entries & np.uint64(15)).astype(np.int64)) - 1
 
 
 def _fingerprint_rows(gram: int, window: int):
@@ -113,17 +126,18 @@ def half_replaced(text: str, other: str) -> str:
 
 
 def _compare(gram: int, window: int):
-    def described(doc_id: int, text: str) -> tuple[int, str, np.ndarray]:
-        return doc_id, text, winnow(np.frombuffer(text.encode(), np.uint8), gram, window)[0]
+    def described(doc_id: int, text: str) -> tuple[int, str, np.ndarray, np.ndarray]:
+        return doc_id, text, *winnow(np.frombuffer(text.encode(), np.uint8), gram, window)
 
     def row(this, following) -> dict:
-        doc_id, text, own = this
+        doc_id, text, own, places = this
         edited = half_replaced(text, following[1])
         data = edited.encode()
-        changed = winnow(np.frombuffer(data, np.uint8), gram, window)[0]
+        changed, changed_places = winnow(np.frombuffer(data, np.uint8), gram, window)
         return {"doc_id": doc_id, "n_chars": len(text),
                 "edited_sha256": hashlib.sha256(data).hexdigest(),
-                "fingerprint": as_text(own), "edited_fingerprint": as_text(changed),
+                "fingerprint": as_text(own, places),
+                "edited_fingerprint": as_text(changed, changed_places),
                 "near_edited": likeness(own, changed), "near_next": likeness(own, following[2])}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

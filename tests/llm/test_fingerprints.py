@@ -57,10 +57,17 @@ def test_short_half_edited_texts_are_near(spark):
     assert len(rows) == 60 and all(r["near_edited"] > 0 for r in rows)
 
 
-def test_fingerprint_text_has_eleven_digits_a_hash():
-    hashes = np.array([0, 1, 0xABC, (1 << 44) - 1], np.uint64)
-    assert fingerprints.as_text(hashes) == "".join(f"{int(h):011x}" for h in hashes)
-    assert fingerprints.as_text(hashes[:0]) == ""
+@pytest.mark.parametrize("text", ["", "a", "short", prose(3, 400)])
+def test_fingerprint_text_keeps_hashes_and_positions(text):
+    hashes, positions = fingerprints.winnow(np.frombuffer(text.encode(), np.uint8))
+    written = fingerprints.as_text(hashes, positions)
+    assert len(written) == 8 * len(hashes)
+    read = fingerprints.from_text(written)
+    assert read[0].tolist() == hashes.tolist() and read[1].tolist() == positions.tolist()
+    ends = np.array([0, (1 << 44) - 1], np.uint64)
+    assert fingerprints.from_text(fingerprints.as_text(ends, np.array([0, 15])))[0].tolist() == ends.tolist()
+    with pytest.raises(ValueError, match="windows of over 15"):
+        fingerprints.as_text(ends, np.array([0, 16]))
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 12])
