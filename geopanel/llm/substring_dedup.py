@@ -16,6 +16,7 @@ one entry per document to its bucket; no step forms pairs of documents.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from itertools import compress
 
@@ -31,6 +32,10 @@ from geopanel.session import checkpoint_dir, ship_package
 
 PASSAGE_WORDS = 20
 _BATCH_ITEMS = 1 << 20
+# Each bucket is compared in memory, so there are more of them than partitions.  Passages
+# are far fewer than anchors, and every bucket of theirs repeats its list of documents.
+_ANCHOR_BUCKETS = 1024
+_PASSAGE_BUCKETS = 256
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i8")])
 _PACKED = ("bucket int, batch long, documents binary, high binary, low binary, hashes binary")
 _PACKED_NAMES = ["bucket", "batch", "documents", "high", "low", "hashes"]
@@ -239,7 +244,8 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _marked(rows: DataFrame, items: Callable, exact: bool, choose: Callable) -> DataFrame:
     """Places of each document's items that ``choose`` picks by comparing all equal hashes."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.mapInArrow(_spread(n, exact, items), _PACKED) \
+    buckets = n * math.ceil((_PASSAGE_BUCKETS if exact else _ANCHOR_BUCKETS) / n)
+    return rows.mapInArrow(_spread(buckets, exact, items), _PACKED) \
         .repartitionById(n, "bucket").sortWithinPartitions("bucket") \
         .mapInArrow(_decide(choose), "batch long, documents binary, high binary, low binary") \
         .repartition(n, "batch").sortWithinPartitions("batch") \

@@ -104,3 +104,23 @@ def test_one_passage_in_every_document_and_many_partitions(spark):
     expected = without_repeats(docs, 20)
     assert {r["doc_id"]: r["n_removed"] for r in rows} == {k: gone for k, (_, gone) in expected.items()}
     assert sum(r["n_removed"] > 0 for r in rows) == 199
+
+
+def test_few_partitions_do_not_make_large_buckets(spark):
+    docs = [document(k, prose(k, 200)) for k in range(200)]
+
+    def choose(blobs):
+        items = sum(len(b["low"]) // 2 for b in blobs)
+        if items > 1000:
+            raise ValueError(f"{items} items are compared at once")
+        return np.zeros(items, dtype=bool)
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        texts = spark.createDataFrame(docs, DOCUMENT_COLUMNS) \
+            .selectExpr("doc_id", "xxhash64(text) text_key", "text")
+        marked = substring_dedup._marked(texts, substring_dedup._anchors(10, 20), False, choose)
+        assert marked.count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
