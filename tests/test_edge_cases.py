@@ -264,3 +264,15 @@ def test_land_that_moved(spark):
     assert set(got) == {("a", "a"), ("a", "b"), ("c", "c")} and got["c", "c"] == 1
     assert got["a", "a"] == pytest.approx(0.5, abs=0.01)
     assert got["a", "a"] + got["a", "b"] == pytest.approx(1, abs=0.005)
+
+
+def test_boundaries_apart_are_not_measured(spark):
+    def ring(x):
+        return [[(x, 40.0), (x, 40.05), (x + 0.05, 40.05), (x + 0.05, 40.0), (x, 40.0)]]
+
+    versions = spark.createDataFrame(
+        [(name, "", name, 1983, 2009, ring(-95.0 + 0.1 * k)) for k, name in enumerate("abc")],
+        "version_id string, state string, county string, first_year int, last_year int, "
+        "geometry array<array<struct<x:double,y:double>>>")
+    got = rows_of(overlap.overlap_shares(versions, 1983, 2009, least=0.0))
+    assert sorted(got) == [("a", "a", 1.0), ("b", "b", 1.0), ("c", "c", 1.0)]
