@@ -13,6 +13,7 @@ holds the year, so the raw scan is filtered to them and no other year is read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -25,6 +26,14 @@ from geopanel.operators.panel import panel_from_facts
 from geopanel.session import checkpoint_dir
 from geopanel.sources.tables import Inputs
 
+# A task that sorts so many raw records takes about 100 MB.
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(raw: DataFrame) -> int:
+    """Tasks that share a raw extract: one per core, or more to keep each at :data:`ROWS_PER_TASK`."""
+    return max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / ROWS_PER_TASK))
+
 
 class Stages:
     """Clean facts, crosswalk and panel of the tables in one folder."""
