pay_inequality: sort the values of a group at once

Symptom: pay_inequality shuffled all pay values again in every round of its percentile search, and that search was the step with the largest tasks.
Evidence: on 0.04 GB it wrote 240 MB of shuffle data, 32 MB of them in each of two rounds, and one task took up to 412 MB.
Fix: groups of up to 100,000 different values are sorted and summed up in one pass. Only larger groups are narrowed down first, and only until few enough values are left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 765 s, shuffle 2.40 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 1612 -> 236 MB; at 6 GB of input CPU 3411 -> 2523 s, shuffle 16.41 -> 9.75 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 2249 -> 570 MB; with hot keys, at 1 GB of input CPU 955 -> 549 s, shuffle 2.40 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1612 -> 236 MB.

@@ -1,23 +1,28 @@
 """Exact quantiles of any measure, in memory that doesn't grow with the data.
 
-Sorting a large group or counting its distinct values takes memory with its size.
-Here each quantile is narrowed down instead: the range it lies in is divided into
-equal parts, the weight in each part is summed, and the part that holds the quantile
-is the next range.  The range shrinks to the values that are there, so it ends at a
-single value, mostly after three to five rounds.
+The values of a group are sorted and their weights summed up to each of them.  A group
+with very many values would take memory with its size, so the ranges its quantiles lie
+in are narrowed down first: a range is divided into equal parts, the weight in each part
+is summed, and the parts that hold a quantile are the next ranges.  This ends once a
+range has few enough values to be sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.session import checkpoint_dir
 
 PARTS = 4096
 
+# Sorting so many values of a group takes about 10 MB.
+SORTED_VALUES = 100_000
+
 
 def exact_quantiles(rows: DataFrame, keys: Iterable[str], value: str, weight: str,
                     percents: Iterable[int]) -> DataFrame:
@@ -30,30 +35,40 @@ def exact_quantiles(rows: DataFrame, keys: Iterable[str], value: str, weight: st
     """
     checkpoint_dir(rows.sparkSession)
     keys, percents = list(keys), list(percents)
-    # Rows of one value count as one, which also makes every later round cheaper.
+    # Rows of one value count as one, which also makes every later step cheaper.
     weighed = rows.where((F.col(weight) > 0) & F.col(value).isNotNull() & ~F.isnan(value)) \
         .groupBy(*keys, F.col(value).cast("double").alias("v")) \
         .agg(F.sum(weight).cast("decimal(38,0)").alias("w")).checkpoint()
-    whole = weighed.groupBy(*keys).agg(F.sum("w").cast("decimal(38,0)").alias("total"),
-                                       F.min("v").alias("lo"), F.max("v").alias("hi"))
-    ranges = whole.select("*", F.lit(0).cast("decimal(38,0)").alias("below"),
-                          F.explode(F.array(*map(F.lit, percents))).alias("percent")).checkpoint()
+    # A range has the group's weight below it and up to its end; the first is the whole group.
+    ranges = weighed.groupBy(*keys).agg(
+        F.sum("w").cast("decimal(38,0)").alias("total"), F.count("*").alias("values"),
+        F.min("v").alias("lo"), F.max("v").alias("hi")) \
+        .select("*", F.lit(0).cast("decimal(38,0)").alias("below"), F.col("total").alias("upto")).checkpoint()
     columns = ranges.columns
-    done = ranges.where("lo = hi")
-    left = ranges.where("lo < hi")
-    so_far = Window.partitionBy(*keys, "percent").orderBy("part")
+    few = (F.col("values") <= SORTED_VALUES) | (F.col("lo") == F.col("hi"))
+    ready, left = ranges.where(few), ranges.where(~few)
+
+    def reaches(sum_of_weight: str, percent: int) -> Column:
+        upto = F.col(sum_of_weight)
+        return (upto > 0) & (upto * 100 >= F.col("total") * percent)
+
+    holds_quantile = reduce(or_, [reaches("upto", p) & ~reaches("below", p) for p in percents])
     while not left.isEmpty():
         part = F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * PARTS),
                        F.lit(PARTS - 1))
         parts = weighed.join(left, keys).where("v between lo and hi") \
-            .groupBy(*keys, "percent", "total", "below", part.alias("part")) \
-            .agg(F.sum("w").alias("w"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        reached = parts.withColumn("upto", F.col("below") + F.sum("w").over(so_far)) \
-            .where(F.col("upto") * 100 >= F.col("total") * F.col("percent"))
-        found = reached.groupBy(*keys, "percent").agg(F.min_by(
-            F.struct("total", "lo", "hi", (F.col("upto") - F.col("w")).cast("decimal(38,0)").alias("below")),
-            "part").alias("r")).select(*keys, "percent", "r.*").select(*columns).checkpoint()
-        done, left = done.unionByName(found.where("lo = hi")), found.where("lo < hi")
-    return done.groupBy(*keys).agg(
+            .groupBy(*keys, "total", F.col("below").alias("start"), part.alias("part")) \
+            .agg(F.sum("w").alias("w"), F.count("*").alias("values"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        so_far = Window.partitionBy(*keys, "start").orderBy("part")
+        found = parts.withColumn("upto", (F.col("start") + F.sum("w").over(so_far)).cast("decimal(38,0)")) \
+            .withColumn("below", (F.col("upto") - F.col("w")).cast("decimal(38,0)")) \
+            .where(holds_quantile).select(*columns).checkpoint()
+        ready, left = ready.unionByName(found.where(few)), found.where(~few)
+
+    so_far = Window.partitionBy(*keys, "below").orderBy("v")
+    values = weighed.join(ready.where("lo < hi"), keys).where("v between lo and hi") \
+        .select(*keys, "total", "v", (F.col("below") + F.sum("w").over(so_far)).alias("upto"))
+    single = ready.where("lo = hi").select(*keys, "total", F.col("lo").alias("v"), "upto")
+    return values.unionByName(single).groupBy(*keys).agg(
         F.first("total").cast("long").alias("total"),
-        *[F.max(F.when(F.col("percent") == p, F.col("lo"))).alias(f"p{p}") for p in percents])
+        *[F.min(F.when(reaches("upto", p), F.col("v"))).alias(f"p{p}") for p in percents])

@@ -54,8 +54,10 @@ def smallest_with_share(pairs, percent):
             return value
 
 
-def test_quantiles_equal_those_of_sorted_rows(spark, monkeypatch):
+@pytest.mark.parametrize("sorted_values", [1, 40, 1000])
+def test_quantiles_equal_those_of_sorted_rows(spark, monkeypatch, sorted_values):
     monkeypatch.setattr(quantiles, "PARTS", 7)
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", sorted_values)
     rnd = random.Random(6)
     groups = {"even": [(rnd.random(), rnd.randint(1, 9)) for _ in range(900)],
               "far apart": [(10.0 ** rnd.uniform(-9, 9), 1) for _ in range(300)],
@@ -69,3 +71,24 @@ def test_quantiles_equal_those_of_sorted_rows(spark, monkeypatch):
         g: (sum(w for _, w in own), *[smallest_with_share(own, p) for p in (1, 10, 50, 90, 100)])
         for g, own in groups.items()}
     assert rows_of(quantiles.exact_quantiles(table.where(F.lit(False)), ["g"], "v", "w", [50])) == []
+
+
+def test_groups_of_few_values_are_sorted_without_narrowing(spark, monkeypatch):
+    table = spark.range(5000).select((F.col("id") % 2).alias("g"), (F.col("id") ** 3).alias("v"), F.lit(1).alias("w"))
+    stored, checkpoint = [], type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    got = quantiles.exact_quantiles(table, ["g"], "v", "w", [10, 50, 90])
+    assert {tuple(r) for r in got.collect()} == {
+        (g, 2500, *[float((2 * (25 * p - 1) + g) ** 3) for p in (10, 50, 90)]) for g in (0, 1)}
+    # The values and the totals of their groups; narrowing would store each further round.
+    assert len(stored) == 2
+
+
+@pytest.mark.parametrize("sorted_values", [1, 1000])
+def test_rows_without_a_key_count_only_if_their_values_are_one(spark, monkeypatch, sorted_values):
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", sorted_values)
+    table = spark.createDataFrame([("a", None, 2.0, 1), ("a", None, 2.0, 3), ("b", None, 2.0, 1), ("b", None, 3.0, 1),
+                                   ("b", "x", -0.0, 1), ("b", "x", 0.0, 2), ("b", "x", 5.0, 1)],
+                                  "g string, h string, v double, w long")
+    got = rows_of(quantiles.exact_quantiles(table, ["g", "h"], "v", "w", [0, 50, 100]))
+    assert sorted(got) == [("a", None, 4, 2.0, 2.0, 2.0), ("b", "x", 4, 0.0, 0.0, 5.0)]
